@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainscope.plans import activity
+from chainscope.plans import activity, contracts, miners, quality, scams, storage
 from chainscope.sources.tables import read_blocks, read_contracts, read_scam_listings, read_transactions
 
 
@@ -78,3 +78,171 @@ def top_senders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.sample_by_month(_txs(spark, data_dir))
+
+
+def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    readers = {"txs": read_transactions, "blocks": read_blocks, "contracts": read_contracts,
+               "scams": read_scam_listings}
+    return [readers[n](spark, data_dir) for n in names]
+
+
+# Contracts and gas
+
+def top_contracts_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.top_contracts_by_value(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def contract_leaderboard_ether(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.contract_leaderboard_ether(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def monthly_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.monthly_contract_gas(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def avg_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.avg_contract_gas(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def watchlist_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist: the ten recipients with the most rows (the published list was such a top ten)."""
+    txs, cons = _tables(spark, data_dir, "txs", "contracts")
+    return contracts.watchlist_contract_gas(txs, cons, contracts.busiest_recipients(txs, 10))
+
+
+def top_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.top_contract_gas(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def top_contract_gas_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.top_contract_gas_vs_average(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def monthly_gas_price_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.monthly_gas_price_sum(_txs(spark, data_dir))
+
+
+def monthly_avg_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.monthly_avg_gas_price(_txs(spark, data_dir))
+
+
+def monthly_gas_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.monthly_gas_summary(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def contract_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.contract_monthly_usage(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def contract_value_by_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.contract_value_by_standard(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def gas_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.gas_price_outliers(_txs(spark, data_dir))
+
+
+# Blocks and miners
+
+def top_miners_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return miners.top_miners_by_size(read_blocks(spark, data_dir))
+
+
+def miner_leaderboard_gb(spark: SparkSession, data_dir: str) -> DataFrame:
+    return miners.miner_leaderboard_gb(read_blocks(spark, data_dir))
+
+
+def miner_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return miners.miner_ranking_full(read_blocks(spark, data_dir))
+
+
+def miner_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return miners.miner_share_by_month(read_blocks(spark, data_dir))
+
+
+def block_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return miners.block_size_by_month(read_blocks(spark, data_dir))
+
+
+# Scams
+
+def scam_value_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.scam_value_by_address(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def top_scams_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.top_scams_by_value(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def monthly_scam_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.monthly_scam_value(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def monthly_scam_value_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.monthly_scam_value_dedup(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def top_scams_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.top_scams_dedup(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def join_tx_to_scams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.join_tx_to_scams(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def scam_address_activity_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.scam_address_activity_window(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def scam_value_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.scam_value_by_category(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def scam_victims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scams.scam_victims(*_tables(spark, data_dir, "txs", "scams"))
+
+
+# Storage
+
+def block_hex_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.block_hex_overhead(read_blocks(spark, data_dir))
+
+
+def hex_payload_bits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.hex_payload_bits_per_block(read_blocks(spark, data_dir))
+
+
+def hex_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.hex_field_audit(read_blocks(spark, data_dir))
+
+
+def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hex overhead of the blocks against the byte size of the transactions export text."""
+    txs, blocks = _tables(spark, data_dir, "txs", "blocks")
+    return storage.storage_savings(storage.block_hex_overhead(blocks), storage.export_text_bytes(txs))
+
+
+# Data quality
+
+def address_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.address_case_conflicts(*_tables(spark, data_dir, "txs", "blocks", "contracts", "scams"))
+
+
+def duplicate_contract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_contract_rows(read_contracts(spark, data_dir))
+
+
+def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_transactions(_txs(spark, data_dir))
+
+
+def canonical_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.canonical_transactions(*_tables(spark, data_dir, "txs", "blocks"))
+
+
+def orphaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphaned_transactions(*_tables(spark, data_dir, "txs", "blocks"))
+
+
+def reconcile_block_tx_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reconcile_block_tx_counts(*_tables(spark, data_dir, "blocks", "txs"))

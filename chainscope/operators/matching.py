@@ -46,3 +46,13 @@ def weighted_sum(c, weight: str = "weight") -> Column:
     """Sum over pairs: each row's amount times the number of listings it pairs with."""
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col * F.col(weight))
+
+
+def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of `df`.
+
+    The one-row side is broadcast and matched on a constant key, so `df` is never shuffled.
+    When `one_row` is empty the result is empty.
+    """
+    key = "_scalar_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
