@@ -28,7 +28,8 @@ def format_two_decimals(x) -> Column:
 
 def hex_payload_bits(hex_text) -> Column:
     """4 bits per character after dropping the first two, never below 0; NULL stays NULL."""
-    return (F.greatest(F.length(_col(hex_text)) - 2, F.lit(0)) * 4).cast("bigint")
+    c = _col(hex_text)
+    return F.when(c.isNotNull(), (F.greatest(F.length(c) - 2, F.lit(0)) * 4).cast("bigint"))
 
 
 def ascii_lower(text) -> Column:

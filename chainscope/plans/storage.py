@@ -34,7 +34,7 @@ def hex_payload_bits_per_block(blocks: DataFrame) -> DataFrame:
 
 
 HEX_PAYLOAD_BITS_SQL = "SELECT number, " + ", ".join(
-    f"CAST(greatest(length({c}) - 2, 0) * 4 AS BIGINT) AS {c}" for c in HEX_FIELDS) + \
+    f"CAST(CASE WHEN {c} IS NOT NULL THEN greatest(length({c}) - 2, 0) * 4 END AS BIGINT) AS {c}" for c in HEX_FIELDS) + \
     " FROM (SELECT DISTINCT ON (number) * FROM ledger_blocks)"
 
 _HEX_BODY = r"^(0x)?[0-9a-fA-F]*$"
