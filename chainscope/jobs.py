@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainscope.plans import activity, contracts, miners, quality, scams, storage
+from chainscope.plans import activity, contracts, miners, network, quality, scams, storage
 from chainscope.sources.tables import read_blocks, read_contracts, read_scam_listings, read_transactions
 
 
@@ -246,3 +246,17 @@ def orphaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_block_tx_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_block_tx_counts(*_tables(spark, data_dir, "blocks", "txs"))
+
+
+# Transfer graph
+
+def scam_fund_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.scam_fund_trace(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.address_pagerank(_txs(spark, data_dir))
+
+
+def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.wallet_components(_txs(spark, data_dir))
