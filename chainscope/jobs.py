@@ -8,9 +8,14 @@ fresh folder inside the session's shared working folder (`spark.checkpoint.dir`)
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from chainscope.plans import activity, contracts, miners, network, quality, scams, storage
+from chainscope.plans import activity, contracts, miners, network, quality, reports, scams, storage
+from chainscope.session import fresh_dir
+from chainscope.sinks import json_result, run_folder
 from chainscope.sources.tables import read_blocks, read_contracts, read_scam_listings, read_transactions
 
 
@@ -260,3 +265,66 @@ def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.wallet_components(_txs(spark, data_dir))
+
+
+# Report jobs: results go under a fresh folder in the shared working folder, stamped with the
+# job's start time.
+
+def _report_target(spark: SparkSession, label: str) -> tuple[str, datetime.datetime]:
+    return fresh_dir(spark, label), datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+
+
+def time_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, run_time = _report_target(spark, "time-analysis")
+    return reports.publish(spark, reports.time_analysis(_txs(spark, data_dir)), root, run_time)
+
+
+def popular_contracts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, run_time = _report_target(spark, "popular-contracts")
+    return reports.publish(spark, reports.popular_contracts(*_tables(spark, data_dir, "txs", "contracts")),
+                           root, run_time)
+
+
+def active_miners_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, run_time = _report_target(spark, "active-miners")
+    return reports.publish(spark, reports.active_miners(read_blocks(spark, data_dir)), root, run_time)
+
+
+def scam_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, run_time = _report_target(spark, "scam-analysis")
+    return reports.publish(spark, reports.scam_analysis(*_tables(spark, data_dir, "txs", "scams")), root, run_time)
+
+
+def gas_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, run_time = _report_target(spark, "gas-analysis")
+    return reports.publish(spark, reports.gas_analysis(*_tables(spark, data_dir, "txs", "contracts")),
+                           root, run_time)
+
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, run_time = _report_target(spark, "reports")
+    return reports.run_all_reports(spark, *_tables(spark, data_dir, "txs", "blocks", "contracts", "scams"),
+                                   root, run_time)
+
+
+def write_run_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly counts and value ratios written as two named results of one run folder."""
+    root, run_time = _report_target(spark, "run-folder")
+    report = reports.time_analysis(_txs(spark, data_dir))
+    try:
+        return run_folder.write_run_folder(spark, root, run_time, {
+            "monthly_transactions": report.results["monthly_transactions"],
+            "average_transactions": run_folder.NamedResult(
+                report.results["monthly_transactions"].frame, "month_start", ["month", "value_ratio"]),
+        })
+    finally:
+        report.release()
+
+
+def write_json_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top contracts written as one JSON document and read back with their positions."""
+    path = fresh_dir(spark, "json-result")
+    top = contracts.top_contracts_by_value(*_tables(spark, data_dir, "txs", "contracts"))
+    json_result.write_json_result(top, path, "rank", ["address", "total_wei"])
+    return json_result.read_json_result(spark, path, T.StructType([
+        T.StructField("address", T.StringType()), T.StructField("total_wei", T.DecimalType(38, 0))]))
