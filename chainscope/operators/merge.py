@@ -1,0 +1,78 @@
+"""Merging batches into a Parquet table with atomic, recorded commits.
+
+Without a table format on the classpath, a merge writes the changed data to a new version
+folder and then publishes it with a one-row commit record naming the version, the batch and
+the partitions it replaced. Readers only see versions that have a commit record, so a merge
+interrupted before its record is invisible; the batch ids in the records let a restarted
+producer skip batches that were already merged. A partitioned table rewrites only the
+partitions a batch touches (copy-on-write per partition), not the whole table.
+
+    root/data/version=<n>/[<partition column>=<value>/]part-*.parquet
+    root/commits/version=<n>/part-*.json      {"batch_id": ..., "parts": [...]}
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
+
+from chainscope.sources.files import path_exists
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("parts", T.ArrayType(T.StringType())),
+    T.StructField("version", T.LongType()),
+])
+
+
+class CommittedTable:
+    """A table of Parquet versions published by commit records; see the module docstring."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: str | None = None):
+        self.spark, self.root, self.schema, self.partition_by = spark, root.rstrip("/"), schema, partition_by
+
+    def _commits(self) -> DataFrame | None:
+        path = f"{self.root}/commits"
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(path)
+
+    def merged_batches(self) -> set[str]:
+        """Ids of the batches already merged (one small row per commit)."""
+        commits = self._commits()
+        return set() if commits is None else {r.batch_id for r in commits.select("batch_id").collect()}
+
+    def _latest_version(self) -> int:
+        commits = self._commits()
+        if commits is None:
+            return -1
+        v = commits.agg(F.max("version")).first()[0]
+        return -1 if v is None else int(v)
+
+    def read(self) -> DataFrame:
+        """The current table: for each partition, the rows of the newest version that wrote it."""
+        commits = self._commits()
+        empty = self.spark.createDataFrame([], self.schema)
+        if commits is None:
+            return empty
+        if self.partition_by is None:
+            latest = commits.agg(F.max("version")).first()[0]
+            return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/version={latest}")
+        owners = commits.select("version", F.explode("parts").alias("part")) \
+            .groupBy("part").agg(F.max("version").alias("version")).collect()
+        if not owners:
+            return empty
+        paths = [f"{self.root}/data/version={r.version}/{self.partition_by}={r.part}" for r in owners]
+        rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def commit(self, df: DataFrame, batch_id: str, parts: list[str] | None = None) -> int:
+        """Write `df` as the next version and publish it; returns the version number."""
+        version = self._latest_version() + 1
+        writer = df.select(*self.schema.fieldNames()).write
+        if self.partition_by is not None:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(f"{self.root}/data/version={version}")
+        record = self.spark.createDataFrame([(batch_id, parts or [])], "batch_id string, parts array<string>")
+        record.coalesce(1).write.json(f"{self.root}/commits/version={version}")
+        return version
