@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from chainscope.plans import activity, contracts, miners, network, quality, reports, scams, storage
+from chainscope.plans import activity, contracts, miners, models, network, quality, reports, scams, storage
 from chainscope.session import fresh_dir
 from chainscope.sinks import json_result, run_folder
 from chainscope.sources.tables import read_blocks, read_contracts, read_scam_listings, read_transactions
@@ -328,3 +328,13 @@ def write_json_result(spark: SparkSession, data_dir: str) -> DataFrame:
     json_result.write_json_result(top, path, "rank", ["address", "total_wei"])
     return json_result.read_json_result(spark, path, T.StructType([
         T.StructField("address", T.StringType()), T.StructField("total_wei", T.DecimalType(38, 0))]))
+
+
+# Models
+
+def scam_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.scam_address_classifier(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def monthly_tx_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.monthly_tx_forecast(_txs(spark, data_dir))
