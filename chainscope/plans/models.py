@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.text import is_present
@@ -29,7 +29,7 @@ FEATURES = [
 ]
 
 
-def _log(c) -> F.Column:
+def _log(c) -> Column:
     return F.log1p(F.coalesce(c.cast("double"), F.lit(0.0)))
 
 
