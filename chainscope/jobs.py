@@ -81,6 +81,10 @@ def top_senders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.top_senders_by_value(_txs(spark, data_dir))
 
 
+def approx_heavy_hitter_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_heavy_hitter_recipients(_txs(spark, data_dir))
+
+
 def sample_transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.sample_by_month(_txs(spark, data_dir))
 

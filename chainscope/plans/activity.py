@@ -14,6 +14,7 @@ from chainscope.functions.text import format_two_decimals, is_present
 from chainscope.functions import time as timefn
 from chainscope.functions.time import month_label, month_start
 from chainscope.operators.ranking import top_k
+from chainscope.operators.sketches import heavy_hitters
 
 # DuckDB spellings of the month label and the exact wei amount, for the reference SQL below.
 DUCKDB_MONTH = "strftime(make_timestamp(block_timestamp * 1000000), '%m/%Y')"
@@ -229,3 +230,9 @@ def sample_by_month(txs: DataFrame, fraction: float = 0.01, seed: int = 17) -> D
     """
     return txs.sample(withReplacement=False, fraction=fraction, seed=seed) \
         .withColumn("month", timefn.epoch_to_month("block_timestamp"))
+
+
+def approx_heavy_hitter_recipients(txs: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Recipients taking at least `support` of all rows, found in one pass with mergeable
+    heavy-hitter summaries; estimates are within `error` of the row count."""
+    return heavy_hitters(txs, "to_address", support, error).withColumnRenamed("to_address", "address")
