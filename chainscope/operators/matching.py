@@ -2,21 +2,26 @@
 
 Listings (contracts, scam reports) may repeat an address, and the analyses count a transaction
 once per listing row. Instead of emitting every (transaction, listing) pair, the listings are
-reduced to one row per address with its number of rows (`weight`), the transactions are joined
-to that table (one output row per transaction) and sums are multiplied by the weight. Totals are
-exactly those over all pairs.
-
-Join strategy is left to the planner and to adaptive execution: a listing table that measures
-below the broadcast threshold is broadcast (no shuffle of transactions at all); a larger one is a
-sort-merge join whose skewed partitions, such as one popular contract taking a tenth of all
-rows, are split by AQE. Aggregations after the join combine map-side, so a hot address
-becomes one partial row per task before any shuffle.
+reduced to one row per address with its number of rows (`weight`), and sums are multiplied by
+the weight. Totals are exactly those over all pairs.
+
+The analyses aggregate transactions to the (address[, month]) grain before joining: partial
+aggregation collapses a hot address (one contract takes a tenth of all rows) map-side, and the
+join then meets one row per key on each side, so no join partition is skewed.
+
+`restrict_to_listed` adds a map-side filter in front of that aggregation when, and only when,
+the listed addresses are counted and found small enough to broadcast. Above that bound the
+transactions are aggregated unfiltered and the small-per-key join does the matching.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+# Largest number of listed addresses broadcast to every task as a semi-join filter (about
+# 100 bytes each, so well under the memory of a task).
+MAX_BROADCAST_ADDRESSES = 2_000_000
+
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import month_start
 
@@ -30,6 +35,15 @@ def distinct_addresses(listings: DataFrame, key: str = "address") -> DataFrame:
     return listings.where(F.col(key).isNotNull()).select(key).distinct()
 
 
+def restrict_to_listed(txs: DataFrame, addresses: DataFrame, key: str = "address",
+                       max_rows: int = MAX_BROADCAST_ADDRESSES) -> DataFrame:
+    """`txs` limited to rows sent to a listed address when the listed addresses are few
+    enough to broadcast (counted first); otherwise `txs` unchanged."""
+    if addresses.count() > max_rows:
+        return txs
+    return txs.join(F.broadcast(addresses.select(key)), txs["to_address"] == F.col(key), "left_semi")
+
+
 def match_recipients(txs: DataFrame, keyed: DataFrame, key: str = "address") -> DataFrame:
     """Transactions whose `to_address` equals a `key` of `keyed` (one row per key), with its
     columns added. Exact, case-sensitive text; '' matches ''; NULL matches nothing."""

@@ -1,9 +1,11 @@
 """Contracts and gas: value and gas received by contracts, monthly gas price, outliers.
 
 Contract membership is an inner match on the exact address text, and a contract listed twice
-counts twice, as the published analyses do. Transactions are joined to one row per listed
-address carrying its number of listing rows (`weight`), so repeated listings multiply sums
-without multiplying rows; see `chainscope.operators.matching`.
+counts twice, as the published analyses do. Transactions are first aggregated per recipient
+(and month), then joined to one row per listed address carrying its number of listing rows
+(`weight`), so repeated listings multiply sums without multiplying rows and the hottest
+contract is one row per month by the time it meets the join; see
+`chainscope.operators.matching`.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from chainscope.functions.amounts import exact_decimal, parse_wei, ratio, wei_to_ether
 from chainscope.functions.text import is_present
 from chainscope.functions.time import month_label, month_start
-from chainscope.operators.matching import attach_scalar, listing_weights, match_recipients
+from chainscope.operators.matching import (
+    attach_scalar, distinct_addresses, listing_weights, restrict_to_listed,
+)
 from chainscope.operators.quantiles import exact_group_quantile
 from chainscope.operators.ranking import top_k
 from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
@@ -25,10 +29,19 @@ def _month():
     return month_start("block_timestamp").alias("month_start")
 
 
-def recipient_totals(txs: DataFrame) -> DataFrame:
-    """Exact sum of valid wei per recipient text; recipients with only invalid values absent."""
-    return txs.where(parse_wei("value").isNotNull()).groupBy("to_address") \
-        .agg(F.sum(parse_wei("value")).alias("total_wei"))
+def listed_rollup(txs: DataFrame, listings: DataFrame, *measures: Column, by_month: bool = False) -> DataFrame:
+    """`measures` per recipient (and month) over the transactions sent to listed addresses.
+
+    When the listed addresses are few enough to broadcast, other recipients are filtered out
+    map-side first; otherwise all recipients are aggregated and the later join matches them.
+    """
+    keys = [F.col("to_address")] + ([_month()] if by_month else [])
+    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), distinct_addresses(listings))
+    return sent.groupBy(*keys).agg(*measures)
+
+
+def _with_weights(rollup: DataFrame, listings: DataFrame) -> DataFrame:
+    return rollup.join(listing_weights(listings), rollup["to_address"] == F.col("address"))
 
 
 def top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
@@ -37,7 +50,8 @@ def top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int = 10) ->
     Values are summed per recipient before the join, so the join sees one row per recipient;
     a contract listed twice yields two candidate rows. Ties break by address.
     """
-    totals = recipient_totals(txs)
+    totals = listed_rollup(txs.where(parse_wei("value").isNotNull()), contracts,
+                           F.sum(parse_wei("value")).alias("total_wei"))
     candidates = totals.join(contracts.select("address"), totals["to_address"] == F.col("address")) \
         .select("address", "total_wei")
     return top_k(candidates, [F.desc("total_wei"), F.asc("address")], k)
@@ -63,14 +77,10 @@ FROM ({TOP_CONTRACTS_BY_VALUE_SQL})
 """
 
 
-def _contract_pairs(txs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Transactions sent to contracts, each with the number of listing rows it pairs with."""
-    return match_recipients(txs, listing_weights(contracts))
-
-
 def monthly_contract_gas(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Gas over (transaction, contract listing) pairs per month; a double listing doubles it."""
-    return _contract_pairs(txs, contracts).groupBy(_month()) \
+    rollup = listed_rollup(txs, contracts, F.sum("gas").alias("gas"), by_month=True)
+    return _with_weights(rollup, contracts).groupBy("month_start") \
         .agg(F.sum(F.col("gas") * F.col("weight")).alias("total_gas")) \
         .select(month_label("month_start").alias("month"), "total_gas")
 
@@ -85,8 +95,9 @@ SELECT {DUCKDB_MONTH} AS month, CAST(sum(gas * weight) AS BIGINT) AS total_gas F
 
 def avg_contract_gas(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Mean gas over all (transaction, contract listing) pairs; no row when there are none."""
-    return _contract_pairs(txs, contracts).agg(
-        F.sum(F.col("gas") * F.col("weight")).alias("gas"), F.sum("weight").alias("pairs")) \
+    rollup = listed_rollup(txs, contracts, F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"))
+    return _with_weights(rollup, contracts).agg(
+        F.sum(F.col("gas") * F.col("weight")).alias("gas"), F.sum(F.col("n") * F.col("weight")).alias("pairs")) \
         .where(F.col("pairs") > 0).select(ratio("gas", "pairs").alias("avg_gas"))
 
 
@@ -106,15 +117,22 @@ def busiest_recipients(txs: DataFrame, k: int = 10) -> DataFrame:
 def watchlist_contract_gas(txs: DataFrame, contracts: DataFrame, watchlist: DataFrame | Sequence[str]) -> DataFrame:
     """Gas over pairs for each watch-listed address that is a contract with transactions.
 
-    The watchlist (a list of addresses or a one-column DataFrame of `address`) is bounded by
-    its caller; it is broadcast, and Spark pushes the same `IN` filter to both scans.
+    The watchlist (a list of addresses or a one-column DataFrame of `address`) is a short list
+    chosen by its caller, so it is broadcast as a filter in front of both scans.
     """
     if not isinstance(watchlist, DataFrame):
-        watched = contracts.where(F.col("address").isin(list(watchlist)))
-    else:
-        watched = contracts.join(F.broadcast(watchlist.select("address").distinct()), "address", "left_semi")
-    return match_recipients(txs, listing_weights(watched)).groupBy("address") \
-        .agg(F.sum(F.col("gas") * F.col("weight")).alias("total_gas"))
+        watchlist = contracts.sparkSession.createDataFrame([(a,) for a in watchlist], "address string")
+    return _gas_of(txs, contracts, watchlist.select("address").distinct()).select("address", "total_gas")
+
+
+def _gas_of(txs: DataFrame, contracts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Gas and pair counts over contract pairs for a short list of addresses."""
+    chosen = F.broadcast(addresses)
+    watched = contracts.join(chosen, "address", "left_semi")
+    sent = txs.join(chosen, txs["to_address"] == chosen["address"], "left_semi") \
+        .groupBy("to_address").agg(F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"))
+    return _with_weights(sent, watched).groupBy("address").agg(
+        F.sum(F.col("gas") * F.col("weight")).alias("total_gas"), F.sum(F.col("n") * F.col("weight")).alias("pairs"))
 
 
 WATCHLIST_CONTRACT_GAS_SQL = f"""
@@ -128,10 +146,7 @@ FROM {_PAIRS_SQL} p WHERE to_address IN (SELECT address FROM w) GROUP BY 1
 def top_contract_gas(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """Total and per-pair mean gas for the distinct addresses of the top contracts by value."""
     top = top_contracts_by_value(txs, contracts, k).select("address").distinct()
-    weights = listing_weights(contracts.join(F.broadcast(top), "address", "left_semi"))
-    return match_recipients(txs, weights).groupBy("address").agg(
-        F.sum(F.col("gas") * F.col("weight")).alias("total_gas"), F.sum("weight").alias("pairs")) \
-        .select("address", "total_gas", ratio("total_gas", "pairs").alias("mean_gas"))
+    return _gas_of(txs, contracts, top).select("address", "total_gas", ratio("total_gas", "pairs").alias("mean_gas"))
 
 
 TOP_CONTRACT_GAS_SQL = f"""
@@ -184,16 +199,19 @@ FROM ledger_txs GROUP BY 1
 def monthly_gas_summary(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per month: rows, exact gas price sum and mean, and gas over contract pairs.
 
-    One scan: every transaction is left-joined to the one-row-per-address contract weights,
-    and all measures aggregate together.
+    One scan: transactions are rolled up per (recipient, month), the rollup is left-joined to
+    the one-row-per-address contract weights, and all measures aggregate together.
     """
+    rollup = txs.groupBy("to_address", _month()).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"),
+        F.sum(exact_decimal("gas_price")).alias("gas_price"))
     weights = listing_weights(contracts)
-    joined = txs.join(weights, txs["to_address"] == weights["address"], "left")
+    joined = rollup.join(weights, rollup["to_address"] == weights["address"], "left")
     w = F.coalesce(F.col("weight"), F.lit(0))
-    m = joined.groupBy(_month()).agg(
-        F.count(F.lit(1)).alias("tx_count"),
-        F.sum(exact_decimal("gas_price")).alias("gas_price_sum"),
-        F.sum(w).alias("contract_pairs"),
+    m = joined.groupBy("month_start").agg(
+        F.sum("n").alias("tx_count"),
+        F.sum("gas_price").alias("gas_price_sum"),
+        F.sum(F.col("n") * w).alias("contract_pairs"),
         F.sum(F.col("gas") * w).alias("contract_gas"))
     return m.select(
         month_label("month_start").alias("month"), "tx_count",
@@ -220,10 +238,10 @@ def contract_monthly_usage(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     A handful of contracts take most rows; grouping by (address, month) combines map-side,
     so the hottest contract is one partial row per task and month before the shuffle.
     """
-    addresses = contracts.where(F.col("address").isNotNull()).select("address").distinct()
-    return match_recipients(txs, addresses).groupBy("address", _month()).agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum("gas").alias("total_gas"),
-        F.coalesce(F.sum(parse_wei("value")), F.lit(0)).cast("decimal(38,0)").alias("total_wei")) \
+    rollup = listed_rollup(txs, contracts, F.count(F.lit(1)).alias("tx_count"), F.sum("gas").alias("total_gas"),
+                           F.coalesce(F.sum(parse_wei("value")), F.lit(0)).cast("decimal(38,0)").alias("total_wei"),
+                           by_month=True)
+    return rollup.join(distinct_addresses(contracts), rollup["to_address"] == F.col("address")) \
         .select("address", month_label("month_start").alias("month"), "tx_count", "total_gas", "total_wei")
 
 
@@ -249,9 +267,8 @@ def contract_value_by_standard(txs: DataFrame, contracts: DataFrame) -> DataFram
     """
     std = contracts.where(F.col("address").isNotNull()) \
         .select(contract_standard().alias("standard"), "address").distinct()
-    addresses = std.select("address").distinct()
-    per_address = match_recipients(txs, addresses).groupBy("address").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei"))
+    per_address = listed_rollup(txs, contracts, F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei")) \
+        .withColumnRenamed("to_address", "address")
     return std.join(per_address, "address", "left").groupBy("standard").agg(
         F.count(F.lit(1)).alias("contracts"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tx_count"),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from chainscope.functions.amounts import exact_decimal, parse_wei, ratio
 from chainscope.functions.text import format_two_decimals, is_present
 from chainscope.functions.time import month_label, month_start
-from chainscope.operators.matching import listing_weights, match_recipients
+from chainscope.operators.matching import listing_weights
 from chainscope.operators.ranking import top_k
 from chainscope.plans import contracts as contract_plans
 from chainscope.plans import miners as miner_plans
@@ -84,10 +84,11 @@ def active_miners(blocks: DataFrame, k: int = 10) -> Report:
 
 def scam_analysis(txs: DataFrame, scams: DataFrame, k: int = 10) -> Report:
     """Scam ids ranked and scam value per month, both from one rollup of matched payments."""
+    rollup = contract_plans.listed_rollup(txs.where(parse_wei("value").isNotNull()), scams,
+                                          F.sum(parse_wei("value")).alias("wei"), by_month=True)
     weights = listing_weights(scams)
-    paid = _keep(match_recipients(txs.where(parse_wei("value").isNotNull()), weights)
-                 .groupBy("address", month_start("block_timestamp").alias("month_start"))
-                 .agg(F.sum(parse_wei("value") * F.col("weight")).alias("wei")))
+    paid = _keep(rollup.join(weights, rollup["to_address"] == weights["address"])
+                 .select("address", "month_start", (F.col("wei") * F.col("weight")).alias("wei")))
     by_address = paid.groupBy("address").agg(F.sum("wei").alias("total_wei"))
     id_weights = scams.where(F.col("address").isNotNull()).groupBy("scam_id", "address") \
         .agg(F.count(F.lit(1)).alias("m"))

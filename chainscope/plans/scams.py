@@ -5,8 +5,9 @@ listing rows counts its received value r times, and an id holding m of those row
 m x r times. `scam_value_by_address`, `top_scams_by_value` and `monthly_scam_value` keep that
 arithmetic; the `_dedup` analyses count each transaction once.
 
-Listings are small next to the ledger, so transactions are matched against one row per listed
-address (with its listing count) and every sum is formed before any fan-out to ids.
+Transactions are aggregated per recipient (and month) before they meet the listings, filtered
+map-side first when the listed addresses are few enough to broadcast, and every sum is formed
+before any fan-out to ids.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import epoch_to_month, month_label, month_start
-from chainscope.operators.matching import distinct_addresses, listing_weights, match_recipients
+from chainscope.operators.matching import distinct_addresses, listing_weights, restrict_to_listed
+from chainscope.plans.contracts import listed_rollup
 from chainscope.operators.ranking import top_k
 from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
 
@@ -32,10 +34,16 @@ def _valid(txs: DataFrame) -> DataFrame:
     return txs.where(parse_wei("value").isNotNull())
 
 
+def _paid(rollup: DataFrame, keyed: DataFrame) -> DataFrame:
+    """A recipient rollup joined to one row per listed address."""
+    return rollup.join(keyed, rollup["to_address"] == keyed["address"])
+
+
 def scam_value_by_address(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Valid wei received by each listed address, times its number of listing rows."""
-    paid = match_recipients(_valid(txs), listing_weights(scams))
-    return paid.groupBy("address").agg(F.sum(parse_wei("value") * F.col("weight")).alias("total_wei"))
+    rollup = listed_rollup(_valid(txs), scams, F.sum(parse_wei("value")).alias("wei"))
+    return _paid(rollup, listing_weights(scams)).select(
+        "address", (F.col("wei") * F.col("weight")).cast("decimal(38,0)").alias("total_wei"))
 
 
 _LISTED_PAIRS_SQL = """(SELECT t.*, s.scam_id FROM ledger_txs t JOIN scam_listings s ON t.to_address = s.address)"""
@@ -66,8 +74,9 @@ ORDER BY total_wei DESC, scam_id LIMIT 10
 
 def monthly_scam_value(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Valid wei paid to listed addresses per month, once per listing row."""
-    paid = match_recipients(_valid(txs), listing_weights(scams))
-    return paid.groupBy(_month()).agg(F.sum(parse_wei("value") * F.col("weight")).alias("total_wei")) \
+    rollup = listed_rollup(_valid(txs), scams, F.sum(parse_wei("value")).alias("wei"), by_month=True)
+    return _paid(rollup, listing_weights(scams)).groupBy("month_start") \
+        .agg(F.sum(F.col("wei") * F.col("weight")).alias("total_wei")) \
         .select(month_label("month_start").alias("month"), "total_wei")
 
 
@@ -79,8 +88,9 @@ WHERE {DUCKDB_WEI} IS NOT NULL GROUP BY 1
 
 def monthly_scam_value_dedup(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Valid wei paid to listed addresses per month, each transaction row once."""
-    paid = match_recipients(_valid(txs), distinct_addresses(scams))
-    return paid.groupBy(_month()).agg(F.sum(parse_wei("value")).alias("total_wei")) \
+    rollup = listed_rollup(_valid(txs), scams, F.sum(parse_wei("value")).alias("wei"), by_month=True)
+    return _paid(rollup, distinct_addresses(scams)).groupBy("month_start") \
+        .agg(F.sum("wei").alias("total_wei")) \
         .select(month_label("month_start").alias("month"), "total_wei")
 
 
@@ -92,8 +102,8 @@ WHERE to_address IN (SELECT address FROM scam_listings) AND {DUCKDB_WEI} IS NOT
 
 def top_scams_dedup(txs: DataFrame, scams: DataFrame, k: int = 10) -> DataFrame:
     """Scam ids ranked by valid wei paid to their distinct addresses, each row once per id."""
-    per_address = match_recipients(_valid(txs), distinct_addresses(scams)).groupBy("address") \
-        .agg(F.sum(parse_wei("value")).alias("wei"))
+    rollup = listed_rollup(_valid(txs), scams, F.sum(parse_wei("value")).alias("wei"))
+    per_address = _paid(rollup, distinct_addresses(scams)).select("address", "wei")
     ids = scams.where(F.col("address").isNotNull()).select("scam_id", "address").distinct()
     totals = ids.join(per_address, "address").groupBy("scam_id").agg(F.sum("wei").alias("total_wei"))
     return top_k(totals, [F.desc("total_wei"), F.asc("scam_id")], k)
@@ -111,11 +121,13 @@ ORDER BY total_wei DESC, scam_id LIMIT 10
 def join_tx_to_scams(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Every (transaction row, listing row) pair with the recipient equal to the listed address.
 
-    The listing side is small and bounded by the reports it holds; the planner broadcasts it
-    when it measures below the threshold, so transactions stream through without a shuffle.
+    The pairs are the output, so raw rows must meet: when the listed addresses are few enough
+    (counted first) the transactions are filtered map-side and the listings broadcast;
+    otherwise it is a sort-merge join whose hot partitions AQE splits.
     """
     listings = scams.where(F.col("address").isNotNull()).select("address", "scam_id")
-    return txs.join(listings, txs["to_address"] == listings["address"]).select(
+    sent = restrict_to_listed(txs, distinct_addresses(scams))
+    return sent.join(listings, sent["to_address"] == listings["address"]).select(
         "hash", "block_hash", "address", epoch_to_month("block_timestamp").alias("month"),
         parse_wei("value").alias("wei"), "scam_id")
 
@@ -128,10 +140,10 @@ FROM {_LISTED_PAIRS_SQL}
 
 def scam_address_activity_window(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """For each listed address that was paid: first and last payment time, payments, value, ids."""
-    paid = match_recipients(txs, distinct_addresses(scams)).groupBy("address").agg(
-        F.min("block_timestamp").alias("first_ts"), F.max("block_timestamp").alias("last_ts"),
-        F.count(F.lit(1)).alias("payments"),
-        F.coalesce(F.sum(parse_wei("value")), _zero_wei()).cast("decimal(38,0)").alias("total_wei"))
+    rollup = listed_rollup(txs, scams, F.min("block_timestamp").alias("first_ts"),
+                           F.max("block_timestamp").alias("last_ts"), F.count(F.lit(1)).alias("payments"),
+                           F.coalesce(F.sum(parse_wei("value")), _zero_wei()).cast("decimal(38,0)").alias("total_wei"))
+    paid = _paid(rollup, distinct_addresses(scams)).drop("to_address")
     ids = scams.where(F.col("address").isNotNull()).groupBy("address") \
         .agg(F.count_distinct("scam_id").alias("scam_ids"))
     return paid.join(ids, "address")
@@ -147,8 +159,8 @@ SELECT p.*, i.scam_ids FROM
 
 
 def _paid_per_address(txs: DataFrame, scams: DataFrame) -> DataFrame:
-    return match_recipients(txs, distinct_addresses(scams)).groupBy("address").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei"))
+    rollup = listed_rollup(txs, scams, F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei"))
+    return _paid(rollup, distinct_addresses(scams)).drop("to_address")
 
 
 def scam_value_by_category(txs: DataFrame, scams: DataFrame) -> DataFrame:
@@ -176,8 +188,10 @@ FROM (SELECT category, count(DISTINCT scam_id) AS scam_ids FROM scam_listings GR
 
 def scam_victims(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Senders who paid listed addresses: payments, exact value and distinct scam ids paid."""
-    pairs = match_recipients(txs, distinct_addresses(scams)).groupBy("from_address", "address").agg(
+    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), distinct_addresses(scams))
+    by_pair = sent.groupBy("from_address", "to_address").agg(
         F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei"))
+    pairs = _paid(by_pair, distinct_addresses(scams)).drop("to_address")
     ids = scams.where(F.col("address").isNotNull()).select("address", "scam_id").distinct()
     scam_counts = pairs.select("from_address", "address").join(ids, "address") \
         .groupBy("from_address").agg(F.count_distinct("scam_id").alias("scams"))
