@@ -114,7 +114,7 @@ def avg_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watchlist: the ten recipients with the most rows (the published list was such a top ten)."""
+    """Watchlist: the ten recipients with the most rows."""
     txs, cons = _tables(spark, data_dir, "txs", "contracts")
     return contracts.watchlist_contract_gas(txs, cons, contracts.busiest_recipients(txs, 10))
 

@@ -50,7 +50,7 @@ def monthly_totals(txs: DataFrame) -> DataFrame:
 def monthly_value_over_total_count(txs: DataFrame) -> DataFrame:
     """Each month's exact valid wei over the row count of the whole table, as a double.
 
-    The ratios add up to the overall mean; this is the published monthly 'average'. The
+    The ratios add up to the overall mean; this is the report's monthly 'average'. The
     whole-table count is the sum of the monthly counts (a window over one row per month).
     """
     m = txs.groupBy(_month(txs)).agg(F.sum(parse_wei("value")).alias("wei_sum"),
@@ -67,7 +67,7 @@ FROM (SELECT {DUCKDB_MONTH} AS month, sum({DUCKDB_WEI}) AS s FROM ledger_txs GRO
 
 
 def format_value_ratios(ratios: DataFrame) -> DataFrame:
-    """The monthly value ratios with their two-decimal text, as the published result shows them."""
+    """The monthly value ratios with their two-decimal text, as the time-analysis report writes them."""
     return ratios.select("month", "value_ratio", format_two_decimals("value_ratio").alias("text"))
 
 

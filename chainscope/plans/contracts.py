@@ -1,7 +1,7 @@
 """Contracts and gas: value and gas received by contracts, monthly gas price, outliers.
 
 Contract membership is an inner match on the exact address text, and a contract listed twice
-counts twice, as the published analyses do. Transactions are first aggregated per recipient
+counts twice, as the report jobs count it. Transactions are first aggregated per recipient
 (and month), then joined to one row per listed address carrying its number of listing rows
 (`weight`), so repeated listings multiply sums without multiplying rows and the hottest
 contract is one row per month by the time it meets the join; see
@@ -173,7 +173,7 @@ FROM ({TOP_CONTRACT_GAS_SQL}) g CROSS JOIN ({AVG_CONTRACT_GAS_SQL}) a
 
 
 def monthly_gas_price_sum(txs: DataFrame) -> DataFrame:
-    """Exact sum of gas price per month over all rows (the published 'gas price over time')."""
+    """Exact sum of gas price per month over all rows (the gas report's 'gas price over time')."""
     return txs.groupBy(_month()).agg(F.sum(exact_decimal("gas_price")).alias("gas_price_sum")) \
         .select(month_label("month_start").alias("month"),
                 F.col("gas_price_sum").cast("decimal(38,0)").alias("gas_price_sum"))

@@ -1,6 +1,6 @@
 """Scam analyses: value paid to listed scam addresses, by address, id, month, category, sender.
 
-The published scam job joins the listings twice and never removes repeats: an address with r
+The scam report joins the listings twice and never removes repeats: an address with r
 listing rows counts its received value r times, and an id holding m of those rows is credited
 m x r times. `scam_value_by_address`, `top_scams_by_value` and `monthly_scam_value` keep that
 arithmetic; the `_dedup` analyses count each transaction once.

@@ -1,4 +1,4 @@
-"""Published results: one JSON document per result, an array of arrays with exact integers.
+"""Report results: one JSON document per result, an array of arrays with exact integers.
 
 Each row becomes an inner array of its values cast to `variant`, so `decimal(38,0)` totals
 are written as JSON integers with every digit and texts as JSON strings. The rows are gathered

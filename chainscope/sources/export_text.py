@@ -50,7 +50,7 @@ def project_by_position(lines: DataFrame, positions: Mapping[str, int]) -> DataF
     return lines.select(*[F.get(fields, i).alias(name) for name, i in positions.items()])
 
 
-# Positions of the transaction fields the published analyses read.
+# Positions of the transaction fields the monthly, contract, scam and gas analyses read.
 ANALYSIS_POSITIONS = {"to_address": 6, "value": 7, "gas": 8, "gas_price": 9, "block_timestamp": 11}
 
 
