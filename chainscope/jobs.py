@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chainscope.plans import activity, contracts, miners, models, network, quality, reports, scams, storage
+from chainscope.operators.lineage import write_and_reread
 from chainscope.session import fresh_dir
 from chainscope.sinks import json_result, run_folder
 from chainscope.sources.tables import read_blocks, read_contracts, read_scam_listings, read_transactions
@@ -242,11 +243,17 @@ def duplicate_contract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_transactions(_txs(spark, data_dir))
+    """Rows passing every check are written on unchanged; failures go to a quarantine table,
+    which is returned."""
+    clean, quarantine = quality.split_valid_transactions(_txs(spark, data_dir))
+    clean.write.parquet(fresh_dir(spark, "validated-transactions"))
+    return write_and_reread(quarantine, "transaction-quarantine")
 
 
 def canonical_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.canonical_transactions(*_tables(spark, data_dir, "txs", "blocks"))
+    """The deduplicated transactions, written as a table and read back."""
+    return write_and_reread(quality.canonical_transactions(*_tables(spark, data_dir, "txs", "blocks")),
+                            "canonical-transactions")
 
 
 def orphaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

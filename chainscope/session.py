@@ -64,3 +64,19 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared working folder."""
     return f"{shared_dir(spark)}/chainscope/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def object_store_settings(endpoint: str, access_key: str, secret_key: str, path_style: bool = True,
+                          ssl: bool = True) -> dict[str, str]:
+    """Session settings for an S3-compatible object store read through `s3a://` URIs.
+
+    Pass the result as `extra` to `build_session`; credentials come from the caller, never
+    from the environment. TLS stays on unless the store is known to run without it.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+    }

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -18,6 +19,8 @@ from chainscope.sinks.json_result import count_json_rows, write_json_result
 from chainscope.sources.files import write_committed
 
 STAMP_FORMAT = "%d-%m-%Y_%H-%M-%S"
+# Results written at the same time by one run.
+WRITERS = 4
 
 
 @dataclass(frozen=True)
@@ -46,12 +49,16 @@ def write_run_folder(spark: SparkSession, root: str, run_time: datetime.datetime
     """Write the results under the stamped folder and describe what the folder holds.
 
     With `only_missing`, results whose earlier write committed are left as they are and only
-    missing or half-written ones are (re)written. Returns `relative_path` and `row_count`.
+    missing or half-written ones are (re)written. The results are independent jobs, submitted
+    concurrently so small ones share the cluster instead of queueing. Returns
+    `relative_path` and `row_count`.
     """
-    for name, result in results.items():
-        if only_missing and write_committed(spark, result_path(root, run_time, name)):
-            continue
-        write_result(spark, root, run_time, name, result)
+    todo = [(name, result) for name, result in results.items()
+            if not (only_missing and write_committed(spark, result_path(root, run_time, name)))]
+    if todo:
+        with ThreadPoolExecutor(max_workers=min(WRITERS, len(todo))) as pool:
+            for done in [pool.submit(write_result, spark, root, run_time, n, r) for n, r in todo]:
+                done.result()
     return describe_run_folder(spark, root, run_time, list(results))
 
 

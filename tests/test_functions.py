@@ -55,3 +55,10 @@ def test_ether_is_the_nearest_double(spark):
     wei = Decimal("19110713823161336892288")
     got = spark.range(1).select(wei_to_ether(F.lit(wei).cast("decimal(38,0)")).alias("e")).first().e
     assert got == float("19110.713823161336892288")
+
+
+def test_object_store_settings_keep_tls_on_by_default():
+    from chainscope.session import object_store_settings
+    conf = object_store_settings("http://store:9000", "made-up-key", "made-up-secret")
+    assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
