@@ -18,13 +18,18 @@ from chainscope.operators.lineage import cut_lineage
 from chainscope.operators.matching import attach_scalar
 
 
+def _by_source(edges: DataFrame) -> DataFrame:
+    """Distinct edges, checkpointed once and reused by every round."""
+    return cut_lineage(edges.select("src", "dst").distinct())
+
+
 def bounded_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     """Shortest hop count (1..max_hops) from any source to every reachable non-source node.
 
     `edges` has columns `src`, `dst`; `sources` has `node`. The frontier of each round joins
     the edges on `src`; nodes already reached are removed with an anti join.
     """
-    edges = cut_lineage(edges.select("src", "dst").distinct())
+    edges = _by_source(edges)
     visited = cut_lineage(sources.select("node").distinct().withColumn("hops", F.lit(0)))
     frontier = visited.select("node")
     for hop in range(1, max_hops + 1):
@@ -88,8 +93,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     raises rather than returning an unconverged result.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
-    edges = cut_lineage(edges.select("src", "dst").distinct())
-    out_degree = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+    edges = _by_source(edges)
+    out_degree = cut_lineage(edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg")))
     count = nodes.agg(F.count(F.lit(1)).cast("double").alias("n"))
     ranks = cut_lineage(attach_scalar(nodes, count).select("node", (F.lit(1.0) / F.col("n")).alias("rank")))
     for _ in range(max_rounds):
