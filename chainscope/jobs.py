@@ -148,6 +148,14 @@ def contract_value_by_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.contract_value_by_standard(*_tables(spark, data_dir, "txs", "contracts"))
 
 
+def monthly_top_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.monthly_top_contract(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def block_gas_utilization_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return miners.block_gas_utilization_by_month(read_blocks(spark, data_dir))
+
+
 def gas_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.gas_price_outliers(_txs(spark, data_dir))
 

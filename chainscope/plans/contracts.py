@@ -309,3 +309,32 @@ SELECT hash, block_hash, m.month, gas_price, month_median, CAST(gas_price AS DOU
 FROM m JOIN med USING (month) WHERE gas_price > 20 * month_median
 """
 
+
+
+def monthly_top_contract(txs: DataFrame, contracts: DataFrame) -> DataFrame:
+    """For each month, the contract address that received the most valid wei (ties by address)
+    and its share of all value received by contracts that month.
+
+    The per-month winner is an aggregate (`min_by` over (-total, address)), which combines
+    map-side, instead of a window that would hold every contract of a month in one task.
+    """
+    rollup = listed_rollup(txs.where(parse_wei("value").isNotNull()), contracts,
+                           F.sum(parse_wei("value")).alias("wei"), by_month=True)
+    per_contract = rollup.join(distinct_addresses(contracts), rollup["to_address"] == F.col("address"))
+    best = per_contract.groupBy("month_start").agg(
+        F.min_by(F.struct("address", "wei"), F.struct((-F.col("wei")).alias("neg"), F.col("address"))).alias("top"),
+        F.sum("wei").alias("month_wei"))
+    return best.select(month_label("month_start").alias("month"), F.col("top.address").alias("address"),
+                       F.col("top.wei").cast("decimal(38,0)").alias("total_wei"),
+                       ratio("top.wei", "month_wei").alias("share"))
+
+
+MONTHLY_TOP_CONTRACT_SQL = f"""
+WITH p AS (SELECT {DUCKDB_MONTH} AS month, to_address AS address, sum({DUCKDB_WEI}) AS wei FROM ledger_txs
+           WHERE {DUCKDB_WEI} IS NOT NULL AND to_address IN (SELECT address FROM ledger_contracts) GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY wei DESC, address) AS k,
+                  sum(wei) OVER (PARTITION BY month) AS month_wei FROM p)
+SELECT month, address, CAST(wei AS DECIMAL(38,0)) AS total_wei,
+       CAST(CAST(wei AS VARCHAR) AS DOUBLE) / CAST(CAST(month_wei AS VARCHAR) AS DOUBLE) AS share
+FROM r WHERE k = 1
+"""

@@ -6,7 +6,7 @@ included, except where an analysis says each block number counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from chainscope.functions.amounts import bytes_to_gigabytes, ratio
 from chainscope.functions.time import month_label, month_start
@@ -62,14 +62,15 @@ FROM (SELECT miner, CAST(sum(size) AS BIGINT) AS total_bytes, count(*) AS block_
 def miner_share_by_month(blocks: DataFrame) -> DataFrame:
     """Each miner's blocks, bytes and share of the month's bytes; shares add up to 1.
 
-    The month totals come from a window over the (month, miner) aggregate, partitioned by
-    month; one month holds one row per active miner, not per block.
+    The month totals are a second aggregate (one row per month) joined back by broadcast, so
+    no task ever holds all miners of a month.
     """
     m = blocks.groupBy(month_start("timestamp").alias("month_start"), "miner").agg(
         F.count(F.lit(1)).alias("blocks"), F.sum("size").alias("bytes"))
-    return m.select(
+    totals = m.groupBy("month_start").agg(F.sum("bytes").alias("month_bytes"))
+    return m.join(F.broadcast(totals), "month_start").select(
         month_label("month_start").alias("month"), "miner", "blocks", "bytes",
-        ratio("bytes", F.sum("bytes").over(Window.partitionBy("month_start"))).alias("share"))
+        ratio("bytes", "month_bytes").alias("share"))
 
 
 MINER_SHARE_BY_MONTH_SQL = f"""
@@ -100,3 +101,19 @@ SELECT {DUCKDB_BLOCK_MONTH} AS month, count(*) AS blocks, CAST(sum(size) AS BIGI
        CAST(sum(size) AS DOUBLE) / count(*) AS avg_size, count(*) FILTER (WHERE transaction_count = 0) AS empty_blocks
 FROM (SELECT DISTINCT number, timestamp, size, transaction_count FROM ledger_blocks) GROUP BY 1
 """
+
+
+def block_gas_utilization_by_month(blocks: DataFrame) -> DataFrame:
+    """Gas used against gas allowed by the blocks of each month, each block number once."""
+    b = distinct_blocks(blocks, "timestamp", "gas_used", "gas_limit")
+    m = b.groupBy(month_start("timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("gas_used").alias("gas_used"), F.sum("gas_limit").alias("gas_limit"))
+    return m.select(month_label("month_start").alias("month"), "blocks", "gas_used", "gas_limit",
+                    ratio("gas_used", "gas_limit").alias("utilization"))
+
+
+BLOCK_GAS_UTILIZATION_BY_MONTH_SQL = f"""
+SELECT {DUCKDB_BLOCK_MONTH} AS month, count(*) AS blocks, CAST(sum(gas_used) AS BIGINT) AS gas_used,
+       CAST(sum(gas_limit) AS BIGINT) AS gas_limit, CAST(sum(gas_used) AS DOUBLE) / sum(gas_limit) AS utilization
+FROM (SELECT DISTINCT ON (number) * FROM ledger_blocks) GROUP BY 1
+"""
