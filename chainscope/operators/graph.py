@@ -3,7 +3,8 @@
 Each algorithm is a loop of joins and aggregations whose state is a DataFrame, checkpointed to
 the shared folder every round so that neither the plan nor the lineage grows with the number
 of rounds, and a lost executor recomputes at most one round. Nothing is collected except one
-scalar per round for the stopping test.
+scalar per round for the stopping test. Edges that every round joins on their source are
+written once as a table bucketed by source, so rounds do not shuffle them again.
 
 Hub addresses (exchanges) have huge degree. Every per-node step is an aggregation, which
 combines map-side, and every edge-to-node join has one row per node on the node side, so AQE
@@ -12,15 +13,27 @@ can split a hub's skewed partition of edges without multiplying rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
 from chainscope.operators.lineage import cut_lineage
+from chainscope.session import fresh_dir
 from chainscope.operators.matching import attach_scalar
 
 
 def _by_source(edges: DataFrame) -> DataFrame:
-    """Distinct edges, checkpointed once and reused by every round."""
-    return cut_lineage(edges.select("src", "dst").distinct())
+    """Distinct edges stored once as a table bucketed by `src` in the shared folder.
+
+    Every round joins the edges on `src`; with the edges bucketed, only the round's per-node
+    side is shuffled, never the edges themselves.
+    """
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"chainscope_edges_{uuid.uuid4().hex[:12]}"
+    edges.select("src", "dst").distinct().write.bucketBy(buckets, "src").sortBy("src") \
+        .option("path", fresh_dir(spark, "edges")).saveAsTable(name)
+    return spark.table(name)
 
 
 def bounded_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
