@@ -31,44 +31,39 @@ class CommittedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: str | None = None):
         self.spark, self.root, self.schema, self.partition_by = spark, root.rstrip("/"), schema, partition_by
 
-    def _commits(self) -> DataFrame | None:
+    def commit_log(self) -> list:
+        """The commit records (one small row per merged batch), read once per operation."""
         path = f"{self.root}/commits"
         if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.schema(_COMMIT_SCHEMA).json(path)
+            return []
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(path).collect()
 
     def merged_batches(self) -> set[str]:
-        """Ids of the batches already merged (one small row per commit)."""
-        commits = self._commits()
-        return set() if commits is None else {r.batch_id for r in commits.select("batch_id").collect()}
+        """Ids of the batches already merged."""
+        return {r.batch_id for r in self.commit_log()}
 
-    def _latest_version(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return -1
-        v = commits.agg(F.max("version")).first()[0]
-        return -1 if v is None else int(v)
-
-    def read(self) -> DataFrame:
+    def read(self, log: list | None = None) -> DataFrame:
         """The current table: for each partition, the rows of the newest version that wrote it."""
-        commits = self._commits()
-        empty = self.spark.createDataFrame([], self.schema)
-        if commits is None:
-            return empty
+        log = self.commit_log() if log is None else log
+        if not log:
+            return self.spark.createDataFrame([], self.schema)
         if self.partition_by is None:
-            latest = commits.agg(F.max("version")).first()[0]
+            latest = max(r.version for r in log)
             return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/version={latest}")
-        owners = commits.select("version", F.explode("parts").alias("part")) \
-            .groupBy("part").agg(F.max("version").alias("version")).collect()
+        owners: dict[str, int] = {}
+        for r in log:
+            for part in r.parts:
+                owners[part] = max(owners.get(part, -1), r.version)
         if not owners:
-            return empty
-        paths = [f"{self.root}/data/version={r.version}/{self.partition_by}={r.part}" for r in owners]
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/data/version={v}/{self.partition_by}={p}" for p, v in owners.items()]
         rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
-    def commit(self, df: DataFrame, batch_id: str, parts: list[str] | None = None) -> int:
+    def commit(self, df: DataFrame, batch_id: str, parts: list[str] | None = None, log: list | None = None) -> int:
         """Write `df` as the next version and publish it; returns the version number."""
-        version = self._latest_version() + 1
+        log = self.commit_log() if log is None else log
+        version = max((r.version for r in log), default=-1) + 1
         writer = df.select(*self.schema.fieldNames()).write
         if self.partition_by is not None:
             writer = writer.partitionBy(self.partition_by)

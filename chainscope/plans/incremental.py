@@ -29,14 +29,15 @@ def monthly_totals_table(spark: SparkSession, root: str) -> CommittedTable:
 def merge_monthly_totals(table: CommittedTable, batch_id: str, batch: DataFrame) -> bool:
     """Add a batch's monthly row counts and exact valid wei to the table; False if the batch
     was merged before. The table holds one row per month, so each merge rewrites it whole."""
-    if batch_id in table.merged_batches():
+    log = table.commit_log()
+    if batch_id in {r.batch_id for r in log}:
         return False
     delta = batch.groupBy(month_start("block_timestamp").alias("month_start")).agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.coalesce(F.sum(parse_wei("value")), F.lit(0)).cast(schemas.WEI).alias("total_wei"))
-    merged = table.read().unionByName(delta).groupBy("month_start").agg(
+    merged = table.read(log).unionByName(delta).groupBy("month_start").agg(
         F.sum("tx_count").cast("bigint").alias("tx_count"), F.sum("total_wei").cast(schemas.WEI).alias("total_wei"))
-    table.commit(merged, batch_id)
+    table.commit(merged, batch_id, log=log)
     return True
 
 
@@ -59,14 +60,15 @@ def upsert_transactions(table: CommittedTable, batch_id: str, batch: DataFrame,
     Only the block-number ranges the batch touches are rewritten; rows of other ranges stay in
     the versions that wrote them. Returns False if the batch was merged before.
     """
-    if batch_id in table.merged_batches():
+    log = table.commit_log()
+    if batch_id in {r.batch_id for r in log}:
         return False
     keyed = batch.withColumn(BLOCK_GROUP, F.floor(F.col("block_number") / F.lit(group_width)).cast("bigint")) \
         .dropDuplicates(["hash", "block_hash"])
     groups = [r[0] for r in keyed.select(BLOCK_GROUP).distinct().collect()]
-    current = table.read().where(F.col(BLOCK_GROUP).isin(groups))
+    current = table.read(log).where(F.col(BLOCK_GROUP).isin(groups))
     kept = current.join(keyed.select("hash", "block_hash"), ["hash", "block_hash"], "left_anti")
-    table.commit(kept.unionByName(keyed), batch_id, [str(g) for g in groups])
+    table.commit(kept.unionByName(keyed), batch_id, [str(g) for g in groups], log=log)
     return True
 
 
