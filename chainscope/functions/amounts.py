@@ -63,5 +63,6 @@ def bytes_to_gigabytes(n) -> Column:
 
 
 def ratio(numerator, denominator) -> Column:
-    """Exact numerator over a count, as a double; divide after summing."""
-    return _col(numerator).cast("double") / _col(denominator).cast("double")
+    """Exact numerator over a count, as a double; divide after summing. NULL when the
+    denominator is 0."""
+    return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 # 100 bytes each, so well under the memory of a task).
 MAX_BROADCAST_ADDRESSES = 2_000_000
 
-from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import month_start
 
 
@@ -44,22 +43,16 @@ def restrict_to_listed(txs: DataFrame, addresses: DataFrame, key: str = "address
     return txs.join(F.broadcast(addresses.select(key)), txs["to_address"] == F.col(key), "left_semi")
 
 
-def match_recipients(txs: DataFrame, keyed: DataFrame, key: str = "address") -> DataFrame:
-    """Transactions whose `to_address` equals a `key` of `keyed` (one row per key), with its
-    columns added. Exact, case-sensitive text; '' matches ''; NULL matches nothing."""
-    return txs.join(keyed, txs["to_address"] == keyed[key])
+def listed_rollup(txs: DataFrame, listings: DataFrame, *measures: Column, by_month: bool = False) -> DataFrame:
+    """`measures` per recipient (and month, as `month_start`) over the transactions sent to
+    listed addresses.
 
-
-def tx_facts(txs: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Transactions with their month and exact wei amount (NULL for invalid value text)."""
-    return txs.withColumn("month_start", month_start("block_timestamp", zone)) \
-        .withColumn("wei", parse_wei("value"))
-
-
-def weighted_sum(c, weight: str = "weight") -> Column:
-    """Sum over pairs: each row's amount times the number of listings it pairs with."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col * F.col(weight))
+    When the listed addresses are few enough to broadcast, other recipients are filtered out
+    map-side first; otherwise all recipients are aggregated and the later join matches them.
+    """
+    keys = [F.col("to_address")] + ([month_start("block_timestamp").alias("month_start")] if by_month else [])
+    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), distinct_addresses(listings))
+    return sent.groupBy(*keys).agg(*measures)
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from chainscope.functions.amounts import exact_decimal, parse_wei, ratio, wei_to
 from chainscope.functions.text import is_present
 from chainscope.functions.time import month_label, month_start
 from chainscope.operators.matching import (
-    attach_scalar, distinct_addresses, listing_weights, restrict_to_listed,
+    attach_scalar, distinct_addresses, listed_rollup, listing_weights,
 )
 from chainscope.operators.quantiles import exact_group_quantile
 from chainscope.operators.ranking import top_k
@@ -29,17 +29,6 @@ def _month():
     return month_start("block_timestamp").alias("month_start")
 
 
-def listed_rollup(txs: DataFrame, listings: DataFrame, *measures: Column, by_month: bool = False) -> DataFrame:
-    """`measures` per recipient (and month) over the transactions sent to listed addresses.
-
-    When the listed addresses are few enough to broadcast, other recipients are filtered out
-    map-side first; otherwise all recipients are aggregated and the later join matches them.
-    """
-    keys = [F.col("to_address")] + ([_month()] if by_month else [])
-    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), distinct_addresses(listings))
-    return sent.groupBy(*keys).agg(*measures)
-
-
 def _with_weights(rollup: DataFrame, listings: DataFrame) -> DataFrame:
     return rollup.join(listing_weights(listings), rollup["to_address"] == F.col("address"))
 
@@ -313,7 +302,7 @@ FROM m JOIN med USING (month) WHERE gas_price > 20 * month_median
 
 def monthly_top_contract(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """For each month, the contract address that received the most valid wei (ties by address)
-    and its share of all value received by contracts that month.
+    and its share of all value received by contracts that month (NULL when that is 0).
 
     The per-month winner is an aggregate (`min_by` over (-total, address)), which combines
     map-side, instead of a window that would hold every contract of a month in one task.
@@ -335,6 +324,7 @@ WITH p AS (SELECT {DUCKDB_MONTH} AS month, to_address AS address, sum({DUCKDB_WE
      r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY wei DESC, address) AS k,
                   sum(wei) OVER (PARTITION BY month) AS month_wei FROM p)
 SELECT month, address, CAST(wei AS DECIMAL(38,0)) AS total_wei,
-       CAST(CAST(wei AS VARCHAR) AS DOUBLE) / CAST(CAST(month_wei AS VARCHAR) AS DOUBLE) AS share
+       CASE WHEN month_wei > 0 THEN CAST(CAST(wei AS VARCHAR) AS DOUBLE) / CAST(CAST(month_wei AS VARCHAR) AS DOUBLE) END
+         AS share
 FROM r WHERE k = 1
 """

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import epoch_to_month, month_label, month_start
-from chainscope.operators.matching import distinct_addresses, listing_weights, restrict_to_listed
-from chainscope.plans.contracts import listed_rollup
+from chainscope.operators.matching import distinct_addresses, listed_rollup, listing_weights, restrict_to_listed
 from chainscope.operators.ranking import top_k
 from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
 
