@@ -10,8 +10,8 @@ aggregation collapses a hot address (one contract takes a tenth of all rows) map
 join then meets one row per key on each side, so no join partition is skewed.
 
 `restrict_to_listed` adds a map-side filter in front of that aggregation when, and only when,
-the listed addresses are counted and found small enough to broadcast. Above that bound the
-transactions are aggregated unfiltered and the small-per-key join does the matching.
+the listing is counted (up to the bound) and found small enough to broadcast. Above that bound
+the transactions are aggregated unfiltered and the small-per-key join does the matching.
 """
 
 from __future__ import annotations
@@ -34,13 +34,19 @@ def distinct_addresses(listings: DataFrame, key: str = "address") -> DataFrame:
     return listings.where(F.col(key).isNotNull()).select(key).distinct()
 
 
-def restrict_to_listed(txs: DataFrame, addresses: DataFrame, key: str = "address",
-                       max_rows: int = MAX_BROADCAST_ADDRESSES) -> DataFrame:
-    """`txs` limited to rows sent to a listed address when the listed addresses are few
-    enough to broadcast (counted first); otherwise `txs` unchanged."""
-    if addresses.count() > max_rows:
+def restrict_to_listed(txs: DataFrame, listings: DataFrame, key: str = "address",
+                       max_rows: int | None = None) -> DataFrame:
+    """`txs` limited to rows sent to a listed address when the listing is small enough to
+    broadcast; otherwise `txs` unchanged.
+
+    The check counts at most `max_rows + 1` listing rows (default `MAX_BROADCAST_ADDRESSES`) (the scan stops there), which bounds
+    the number of distinct addresses broadcast without aggregating a large listing first.
+    """
+    bound = MAX_BROADCAST_ADDRESSES if max_rows is None else max_rows
+    listed = listings.where(F.col(key).isNotNull()).select(key)
+    if listed.limit(bound + 1).count() > bound:
         return txs
-    return txs.join(F.broadcast(addresses.select(key)), txs["to_address"] == F.col(key), "left_semi")
+    return txs.join(F.broadcast(listed.distinct()), txs["to_address"] == F.col(key), "left_semi")
 
 
 def listed_rollup(txs: DataFrame, listings: DataFrame, *measures: Column, by_month: bool = False) -> DataFrame:
@@ -51,7 +57,7 @@ def listed_rollup(txs: DataFrame, listings: DataFrame, *measures: Column, by_mon
     map-side first; otherwise all recipients are aggregated and the later join matches them.
     """
     keys = [F.col("to_address")] + ([month_start("block_timestamp").alias("month_start")] if by_month else [])
-    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), distinct_addresses(listings))
+    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), listings)
     return sent.groupBy(*keys).agg(*measures)
 
 

@@ -125,7 +125,7 @@ def join_tx_to_scams(txs: DataFrame, scams: DataFrame) -> DataFrame:
     otherwise it is a sort-merge join whose hot partitions AQE splits.
     """
     listings = scams.where(F.col("address").isNotNull()).select("address", "scam_id")
-    sent = restrict_to_listed(txs, distinct_addresses(scams))
+    sent = restrict_to_listed(txs, scams)
     return sent.join(listings, sent["to_address"] == listings["address"]).select(
         "hash", "block_hash", "address", epoch_to_month("block_timestamp").alias("month"),
         parse_wei("value").alias("wei"), "scam_id")
@@ -187,7 +187,7 @@ FROM (SELECT category, count(DISTINCT scam_id) AS scam_ids FROM scam_listings GR
 
 def scam_victims(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Senders who paid listed addresses: payments, exact value and distinct scam ids paid."""
-    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), distinct_addresses(scams))
+    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), scams)
     by_pair = sent.groupBy("from_address", "to_address").agg(
         F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei"))
     pairs = _paid(by_pair, distinct_addresses(scams)).drop("to_address")
