@@ -18,6 +18,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partition sizes that fit a task's memory at any input size: scans split files into
+    # 256 MB pieces, and AQE merges or splits shuffle partitions around 256 MB, so the
+    # starting shuffle partition count only needs to be generous (it is coalesced down).
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Exact arithmetic: decimal overflow and bad casts raise instead of giving NULL.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -29,7 +34,11 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "chainscope",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or get a session with the settings the analyses are written for."""
+    """Create or get a session with the settings the analyses are written for.
+
+    On a cluster, give `shuffle_partitions` about two to four times the total executor cores
+    (AQE coalesces what is not needed) and name a shared `spark.checkpoint.dir` in `extra`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
