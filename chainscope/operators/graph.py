@@ -105,27 +105,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     remaining error is then below tolerance * damping / (1 - damping). Exceeding `max_rounds`
     raises rather than returning an unconverged result.
     """
-    nodes = cut_lineage(nodes.select("node").distinct())
+    nodes = nodes.select("node").distinct()
     edges = _by_source(edges)
-    out_degree = cut_lineage(edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg")))
+    out_degree = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     count = nodes.agg(F.count(F.lit(1)).cast("double").alias("n"))
-    ranks = cut_lineage(attach_scalar(nodes, count).select("node", (F.lit(1.0) / F.col("n")).alias("rank")))
+    # One row per node: its out-degree (NULL when dangling) and its current rank.
+    ranks = cut_lineage(attach_scalar(nodes.join(out_degree, "node", "left"), count)
+                        .select("node", "deg", (F.lit(1.0) / F.col("n")).alias("rank")))
     for _ in range(max_rounds):
-        with_deg = ranks.join(out_degree, "node", "left")
-        dangling = with_deg.agg(F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0))
-                                .alias("dangling"))
-        sent = with_deg.where(F.col("deg").isNotNull()) \
+        dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0))
+                             .alias("dangling"))
+        sent = ranks.where(F.col("deg").isNotNull()) \
             .select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
         received = edges.join(sent, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
-        scalars = attach_scalar(count, dangling)
-        new_ranks = attach_scalar(nodes.join(received, "node", "left"), scalars).select(
-            "node",
-            ((F.lit(1.0 - damping) + F.lit(damping) * F.col("dangling")) / F.col("n")
-             + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-        new_ranks = cut_lineage(new_ranks)
-        change = new_ranks.join(ranks.withColumnRenamed("rank", "old"), "node") \
-            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")).first()["d"]
-        ranks = new_ranks
+        base = attach_scalar(count, dangling).select(
+            ((F.lit(1.0 - damping) + F.lit(damping) * F.col("dangling")) / F.col("n")).alias("base"))
+        new_ranks = cut_lineage(attach_scalar(ranks.join(received, "node", "left"), base).select(
+            "node", "deg", (F.col("base") + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old")))
+        change = new_ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")).first()["d"]
+        ranks = new_ranks.drop("old")
         if change is None or change <= tolerance:
-            return ranks
+            return ranks.select("node", "rank")
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
