@@ -18,7 +18,7 @@ from chainscope.functions.time import month_label, month_start
 from chainscope.operators.matching import attach_scalar
 
 # Addresses ending in one of these characters are held out: their labels are never used in
-# training, so the score can be judged on them.
+# training, so the score can be evaluated on addresses it never learned from.
 HELD_OUT_ENDINGS = ("c", "d", "e", "f", "C", "D", "E", "F")
 
 FEATURES = [
