@@ -128,3 +128,16 @@ def monthly_tx_forecast(txs: DataFrame, horizon: int = 6, window: int = 12) -> D
         F.exp("log_n").alias("forecast_tx_count"),
         F.exp(F.col("log_n") - 2 * F.col("s")).alias("lower"),
         F.exp(F.col("log_n") + 2 * F.col("s")).alias("upper"))
+
+
+def held_out_auc(scores: DataFrame, scams: DataFrame) -> float | None:
+    """Area under the ROC curve of `scores` (address, score) on the held-out addresses, with
+    exact scam-listing texts as positives; None when the held-out set lacks either class."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    listed = scams.where(F.col("address").isNotNull()).select("address").distinct().withColumn("label", F.lit(1.0))
+    held = scores.join(listed, "address", "left").na.fill(0.0, ["label"]) \
+        .where(F.substring("address", -1, 1).isin(list(HELD_OUT_ENDINGS)))
+    classes = held.agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
+    if not classes.pos or classes.pos == classes.n:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held)
