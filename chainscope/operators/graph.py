@@ -108,18 +108,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     nodes = nodes.select("node").distinct()
     edges = _by_source(edges)
     out_degree = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
-    count = nodes.agg(F.count(F.lit(1)).cast("double").alias("n"))
     # One row per node: its out-degree (NULL when dangling) and its current rank.
-    ranks = cut_lineage(attach_scalar(nodes.join(out_degree, "node", "left"), count)
-                        .select("node", "deg", (F.lit(1.0) / F.col("n")).alias("rank")))
+    ranks = cut_lineage(nodes.join(out_degree, "node", "left").select("node", "deg"))
+    n = float(ranks.count())
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     for _ in range(max_rounds):
         dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0))
                              .alias("dangling"))
         sent = ranks.where(F.col("deg").isNotNull()) \
             .select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
         received = edges.join(sent, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
-        base = attach_scalar(count, dangling).select(
-            ((F.lit(1.0 - damping) + F.lit(damping) * F.col("dangling")) / F.col("n")).alias("base"))
+        base = dangling.select(((F.lit(1.0 - damping) + F.lit(damping) * F.col("dangling")) / F.lit(n)).alias("base"))
         new_ranks = cut_lineage(attach_scalar(ranks.join(received, "node", "left"), base).select(
             "node", "deg", (F.col("base") + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old")))

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from chainscope.functions.time import month_start
+
 # Largest number of listed addresses broadcast to every task as a semi-join filter (about
 # 100 bytes each, so well under the memory of a task).
 MAX_BROADCAST_ADDRESSES = 2_000_000
 
-from chainscope.functions.time import month_start
-
 
 def listing_weights(listings: DataFrame, key: str = "address", weight: str = "weight") -> DataFrame:
     """One row per non-NULL listed address with its number of listing rows."""
@@ -39,8 +39,9 @@ def restrict_to_listed(txs: DataFrame, listings: DataFrame, key: str = "address"
     """`txs` limited to rows sent to a listed address when the listing is small enough to
     broadcast; otherwise `txs` unchanged.
 
-    The check counts at most `max_rows + 1` listing rows (default `MAX_BROADCAST_ADDRESSES`) (the scan stops there), which bounds
-    the number of distinct addresses broadcast without aggregating a large listing first.
+    The check counts at most `max_rows + 1` listing rows (default `MAX_BROADCAST_ADDRESSES`;
+    the scan stops there), which bounds the number of distinct addresses broadcast without
+    aggregating a large listing first.
     """
     bound = MAX_BROADCAST_ADDRESSES if max_rows is None else max_rows
     listed = listings.where(F.col(key).isNotNull()).select(key)
