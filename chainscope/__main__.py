@@ -46,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
 
     known = available_jobs()
     if args.command == "list":
-        print("\n".join(sorted(known)))
+        for name in sorted(known):
+            summary = " ".join((inspect.getdoc(known[name]) or "").split("\n\n")[0].split())
+            print(f"{name:36} {summary}")
         return 0
 
     from chainscope.session import build_session

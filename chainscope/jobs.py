@@ -27,66 +27,86 @@ def _txs(spark: SparkSession, data_dir: str) -> DataFrame:
 # Monthly activity
 
 def monthly_tx_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per calendar month (UTC); every row counts, months without rows absent."""
     return activity.monthly_tx_count(_txs(spark, data_dir))
 
 
 def monthly_value_over_total_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's exact valid wei over the row count of the whole table, as a double."""
     return activity.monthly_value_over_total_count(_txs(spark, data_dir))
 
 
 def format_two_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly value ratios with their two-decimal text, as the time-analysis report writes
+    them."""
     return activity.format_value_ratios(activity.monthly_value_over_total_count(_txs(spark, data_dir)))
 
 
 def monthly_avg_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True mean wei per transaction with a valid value, per month with at least one."""
     return activity.monthly_avg_value(_txs(spark, data_dir))
 
 
 def monthly_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table of monthly activity: rows, valid rows, exact and mean value, Ether, senders."""
     return activity.monthly_activity_summary(_txs(spark, data_dir))
 
 
 def monthly_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct sender texts per month (case-sensitive)."""
     return activity.monthly_distinct_senders(_txs(spark, data_dir))
 
 
 def approx_monthly_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct senders per month from HyperLogLog++ sketches: fixed memory per month, merged
+    map-side, so a month of any size costs one small sketch per task."""
     return activity.approx_monthly_distinct_senders(_txs(spark, data_dir))
 
 
 def approx_monthly_gas_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of gas price per month from mergeable quantile sketches (rank
+    error about 1/accuracy of the month's rows)."""
     return activity.approx_monthly_gas_price_quantiles(_txs(spark, data_dir))
 
 
 def contract_creations_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a NULL or empty recipient (contract creations) per month."""
     return activity.contract_creations_per_month(_txs(spark, data_dir))
 
 
 def chronological_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts in calendar order with the month's first day (the activity chart)."""
     return activity.chronological_series(_txs(spark, data_dir))
 
 
 def peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month with the largest value of each monthly series (earliest month wins a tie)."""
     return activity.peak_month(_txs(spark, data_dir))
 
 
 def parse_exact_integer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's value text with its exact wei amount and whether it is a valid integer."""
     return activity.parse_exact_integer(_txs(spark, data_dir))
 
 
 def epoch_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct timestamp with its calendar month in UTC and in London local time."""
     return activity.epoch_to_month(_txs(spark, data_dir))
 
 
 def top_senders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k sender texts with the largest exact sum of valid value."""
     return activity.top_senders_by_value(_txs(spark, data_dir))
 
 
 def approx_heavy_hitter_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipients taking at least `support` of all rows, found in one pass with mergeable
+    heavy-hitter summaries; estimates are within `error` of the row count."""
     return activity.approx_heavy_hitter_recipients(_txs(spark, data_dir))
 
 
 def sample_transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An independent Bernoulli sample of rows at the same rate in every month, month added."""
     return activity.sample_by_month(_txs(spark, data_dir))
 
 
@@ -99,18 +119,22 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 # Contracts and gas
 
 def top_contracts_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k contract listing rows whose address received the most valid wei."""
     return contracts.top_contracts_by_value(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def contract_leaderboard_ether(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top contracts by value with totals in Ether (nearest double, never rounded to 0)."""
     return contracts.contract_leaderboard_ether(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def monthly_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gas over (transaction, contract listing) pairs per month; a double listing doubles it."""
     return contracts.monthly_contract_gas(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def avg_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean gas over all (transaction, contract listing) pairs; no row when there are none."""
     return contracts.avg_contract_gas(*_tables(spark, data_dir, "txs", "contracts"))
 
 
@@ -121,116 +145,144 @@ def watchlist_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and per-pair mean gas for the distinct addresses of the top contracts by value."""
     return contracts.top_contract_gas(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def top_contract_gas_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each top contract's gas against the overall mean per pair, by total and by mean."""
     return contracts.top_contract_gas_vs_average(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def monthly_gas_price_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sum of gas price per month over all rows (the gas report's 'gas price over time')."""
     return contracts.monthly_gas_price_sum(_txs(spark, data_dir))
 
 
 def monthly_avg_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True mean gas price per row in each month: exact sum over the row count."""
     return contracts.monthly_avg_gas_price(_txs(spark, data_dir))
 
 
 def monthly_gas_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: rows, exact gas price sum and mean, and gas over contract pairs."""
     return contracts.monthly_gas_summary(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def contract_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, gas and exact value per distinct contract address and month."""
     return contracts.contract_monthly_usage(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def contract_value_by_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts, transactions and exact value received per token standard."""
     return contracts.contract_value_by_standard(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def monthly_top_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the contract address that received the most valid wei (ties by address) and
+    its share of all value received by contracts that month (NULL when that is 0)."""
     return contracts.monthly_top_contract(*_tables(spark, data_dir, "txs", "contracts"))
 
 
 def block_gas_utilization_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gas used against gas allowed by the blocks of each month, each block number once."""
     return miners.block_gas_utilization_by_month(read_blocks(spark, data_dir))
 
 
 def gas_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose gas price exceeds `factor` times the exact median gas price of their month."""
     return contracts.gas_price_outliers(_txs(spark, data_dir))
 
 
 # Blocks and miners
 
 def top_miners_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k miners with the most total block bytes, ties by miner text."""
     return miners.top_miners_by_size(read_blocks(spark, data_dir))
 
 
 def miner_leaderboard_gb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top miners with their totals in gigabytes (10^9 bytes)."""
     return miners.miner_leaderboard_gb(read_blocks(spark, data_dir))
 
 
 def miner_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every miner ranked by total bytes (ties by miner), with its block count."""
     return miners.miner_ranking_full(read_blocks(spark, data_dir))
 
 
 def miner_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each miner's blocks, bytes and share of the month's bytes; shares add up to 1."""
     return miners.miner_share_by_month(read_blocks(spark, data_dir))
 
 
 def block_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks, bytes, mean size and empty blocks per month, each block number once."""
     return miners.block_size_by_month(read_blocks(spark, data_dir))
 
 
 # Scams
 
 def scam_value_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid wei received by each listed address, times its number of listing rows."""
     return scams.scam_value_by_address(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def top_scams_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scam ids ranked by the sum of their listing rows' address totals (listings joined twice)."""
     return scams.top_scams_by_value(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def monthly_scam_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid wei paid to listed addresses per month, once per listing row."""
     return scams.monthly_scam_value(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def monthly_scam_value_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid wei paid to listed addresses per month, each transaction row once."""
     return scams.monthly_scam_value_dedup(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def top_scams_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scam ids ranked by valid wei paid to their distinct addresses, each row once per id."""
     return scams.top_scams_dedup(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def join_tx_to_scams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (transaction row, listing row) pair with the recipient equal to the listed address."""
     return scams.join_tx_to_scams(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def scam_address_activity_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listed address that was paid: first and last payment time, payments, value, ids."""
     return scams.scam_address_activity_window(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def scam_value_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed category: ids, payments (each row once per category) and exact value."""
     return scams.scam_value_by_category(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def scam_victims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders who paid listed addresses: payments, exact value and distinct scam ids paid."""
     return scams.scam_victims(*_tables(spark, data_dir, "txs", "scams"))
 
 
 # Storage
 
 def block_hex_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total payload bits of each hex field over all block rows; all-NULL fields give no row."""
     return storage.block_hex_overhead(read_blocks(spark, data_dir))
 
 
 def hex_payload_bits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload bits of each hex field for each distinct block number (NULL stays NULL)."""
     return storage.hex_payload_bits_per_block(read_blocks(spark, data_dir))
 
 
 def hex_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed values per hex field: NULL, empty, bare `0x`, missing prefix, non-hex digits."""
     return storage.hex_field_audit(read_blocks(spark, data_dir))
 
 
@@ -243,10 +295,12 @@ def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality
 
 def address_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case address forms written in more than one exact spelling across the tables."""
     return quality.address_case_conflicts(*_tables(spark, data_dir, "txs", "blocks", "contracts", "scams"))
 
 
 def duplicate_contract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses listed more than once: rows, distinct whole rows, and conflicting flags."""
     return quality.duplicate_contract_rows(read_contracts(spark, data_dir))
 
 
@@ -265,24 +319,33 @@ def canonical_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (hash, block_hash) recorded in a block missing from the block export, with the hash
+    of the known block of the same number."""
     return quality.orphaned_transactions(*_tables(spark, data_dir, "txs", "blocks"))
 
 
 def reconcile_block_tx_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each block's declared transaction count against the distinct hashes exported for it."""
     return quality.reconcile_block_tx_counts(*_tables(spark, data_dir, "blocks", "txs"))
 
 
 # Transfer graph
 
 def scam_fund_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses reached from listed scam addresses along transfers of a positive valid value, with
+    the fewest hops (1..max_hops); the listed addresses themselves are left out."""
     return network.scam_fund_trace(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every address over distinct, unweighted transfer edges."""
     return network.address_pagerank(_txs(spark, data_dir))
 
 
 def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address with its component (smallest address text linked to it through transfers in
+    either direction) and the component's size. Sizes come from an aggregate, so a giant component
+    around an exchange is counted map-side, not in one task."""
     return network.wallet_components(_txs(spark, data_dir))
 
 
@@ -294,33 +357,39 @@ def _report_target(spark: SparkSession, label: str) -> tuple[str, datetime.datet
 
 
 def time_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts and value ratios, written as the time-analysis report's two results."""
     root, run_time = _report_target(spark, "time-analysis")
     return reports.publish(spark, reports.time_analysis(_txs(spark, data_dir)), root, run_time)
 
 
 def popular_contracts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten contracts by value received, written as the popular-contracts report."""
     root, run_time = _report_target(spark, "popular-contracts")
     return reports.publish(spark, reports.popular_contracts(*_tables(spark, data_dir, "txs", "contracts")),
                            root, run_time)
 
 
 def active_miners_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten miners by bytes mined, written as the active-miners report."""
     root, run_time = _report_target(spark, "active-miners")
     return reports.publish(spark, reports.active_miners(read_blocks(spark, data_dir)), root, run_time)
 
 
 def scam_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scam ids ranked by value and scam value per month, written as the scam report."""
     root, run_time = _report_target(spark, "scam-analysis")
     return reports.publish(spark, reports.scam_analysis(*_tables(spark, data_dir, "txs", "scams")), root, run_time)
 
 
 def gas_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract gas per month, mean contract gas and watch-listed gas, written as the gas report."""
     root, run_time = _report_target(spark, "gas-analysis")
     return reports.publish(spark, reports.gas_analysis(*_tables(spark, data_dir, "txs", "contracts")),
                            root, run_time)
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six report jobs into one stamped run folder; one row per result with its row count."""
     root, run_time = _report_target(spark, "reports")
     return reports.run_all_reports(spark, *_tables(spark, data_dir, "txs", "blocks", "contracts", "scams"),
                                    root, run_time)
@@ -352,8 +421,10 @@ def write_json_result(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models
 
 def scam_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every recipient address in [0, 1] by how much it behaves like a listed scam."""
     return models.scam_address_classifier(*_tables(spark, data_dir, "txs", "scams"))
 
 
 def monthly_tx_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction counts forecast for the `horizon` months after the data ends."""
     return models.monthly_tx_forecast(_txs(spark, data_dir))

@@ -12,7 +12,7 @@ SMALL = os.path.join(DATA_ROOT, "sf0.001")
 
 def test_list_and_run(spark, scratch, capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "top_contracts_by_value" in listed and "run_all_reports" in listed
     assert set(listed) == set(available_jobs())
     assert main(["run", "top_miners_by_size", "--data", SMALL, "--output", f"{scratch}/top"]) == 0
