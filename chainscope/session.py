@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Batch jobs run without the web UI; pass {"spark.ui.enabled": "true"} in `extra` to have it.
+    "spark.ui.enabled": "false",
     # Runtime re-planning: coalesce small shuffle partitions, split skewed join partitions and
     # turn a join into a broadcast join only after measuring the side's real size.
     "spark.sql.adaptive.enabled": "true",
