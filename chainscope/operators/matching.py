@@ -47,7 +47,8 @@ def restrict_to_listed(txs: DataFrame, listings: DataFrame, key: str = "address"
     listed = listings.where(F.col(key).isNotNull()).select(key)
     if listed.limit(bound + 1).count() > bound:
         return txs
-    return txs.join(F.broadcast(listed.distinct()), txs["to_address"] == F.col(key), "left_semi")
+    # A semi-join ignores repeated keys, so the checked rows are broadcast as they are.
+    return txs.join(F.broadcast(listed), txs["to_address"] == F.col(key), "left_semi")
 
 
 def listed_rollup(txs: DataFrame, listings: DataFrame, *measures: Column, by_month: bool = False) -> DataFrame:
