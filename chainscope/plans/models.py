@@ -37,18 +37,20 @@ def address_features(txs: DataFrame) -> DataFrame:
     """One row per recipient text (not NULL, not empty): how it receives and how it sends on.
 
     Incoming and outgoing activity are two aggregations (by recipient and by sender) joined
-    on the address; hot addresses combine map-side in both.
+    on the address; hot addresses combine map-side in both. Distinct counts are HyperLogLog
+    estimates: exact distinct counts of several columns in one aggregate would make Spark
+    expand every row once per column.
     """
     wei = parse_wei("value")
     incoming = txs.where(is_present("to_address")).groupBy(F.col("to_address").alias("address")).agg(
-        F.count(F.lit(1)).alias("in_count"), F.count_distinct("from_address").alias("in_senders"),
+        F.count(F.lit(1)).alias("in_count"), F.approx_count_distinct("from_address").alias("in_senders"),
         F.sum(wei).alias("in_wei"), F.count_if(wei == 0).alias("zero_in"),
         F.count_if(F.col("input") != "0x").alias("calls_in"),
         F.min("block_timestamp").alias("first_in"), F.max("block_timestamp").alias("last_in"),
-        F.count_distinct(month_start("block_timestamp")).alias("in_months"),
+        F.approx_count_distinct(month_start("block_timestamp")).alias("in_months"),
         F.avg("gas").alias("mean_gas"), F.avg("gas_price").alias("mean_gas_price"))
     outgoing = txs.where(is_present("from_address")).groupBy(F.col("from_address").alias("address")).agg(
-        F.count(F.lit(1)).alias("out_count"), F.count_distinct("to_address").alias("out_recipients"),
+        F.count(F.lit(1)).alias("out_count"), F.approx_count_distinct("to_address").alias("out_recipients"),
         F.sum(wei).alias("out_wei"), F.min("block_timestamp").alias("first_out"),
         F.max("block_timestamp").alias("last_out"))
     f = incoming.join(outgoing, "address", "left")
@@ -70,7 +72,7 @@ def address_features(txs: DataFrame) -> DataFrame:
         _log(F.col("mean_gas_price")).alias("log_mean_gas_price"),
         (F.coalesce(F.col("last_out"), F.lit(0)) > F.col("last_in")).cast("double").alias("sends_after_last_receipt"),
         _log(F.greatest(F.col("first_out") - F.col("first_in"), F.lit(0)) / 86400).alias("log_days_to_first_send"),
-        (F.lit(1.0) - F.col("in_senders") / F.col("in_count")).alias("sender_repeat_share"),
+        F.greatest(F.lit(1.0) - F.col("in_senders") / F.col("in_count"), F.lit(0.0)).alias("sender_repeat_share"),
     ).na.fill(0.0, FEATURES)
 
 
