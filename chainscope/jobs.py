@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from chainscope.plans import activity, contracts, miners, models, network, quality, reports, scams, storage
+from chainscope.plans import activity, contracts, miners, models, network, quality, reports, scams, steps, storage
 from chainscope.operators.lineage import write_and_reread
 from chainscope.session import fresh_dir
 from chainscope.sinks import json_result, run_folder
@@ -428,3 +428,105 @@ def scam_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_tx_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction counts forecast for the `horizon` months after the data ends."""
     return models.monthly_tx_forecast(_txs(spark, data_dir))
+
+
+# Steps of the report jobs, each over the whole tables
+
+def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per recipient text (NULL and empty recipients included as their own keys)."""
+    return steps.count_by_key(_txs(spark, data_dir))
+
+
+def exact_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact valid wei per recipient text; recipients with only invalid values absent."""
+    return steps.exact_sum_by_key(_txs(spark, data_dir))
+
+
+def global_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the number of transaction rows."""
+    return steps.global_count(_txs(spark, data_dir))
+
+
+def labelled_global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole table's gas under the label 'gas_used'; no row for an empty table."""
+    return steps.labelled_global_sum(_txs(spark, data_dir))
+
+
+def sum_over_global_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the exact valid wei divided by the row count of the whole table."""
+    return steps.sum_over_global_count(_txs(spark, data_dir))
+
+
+def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the mean gas over all transaction rows; no row for an empty table."""
+    return steps.global_mean(_txs(spark, data_dir))
+
+
+def reaggregate_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scam id with the sum of its listing rows' address totals (no ranking)."""
+    return steps.reaggregate_by_parent(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def join_totals_to_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-recipient valid wei totals joined to every contract listing row of the address."""
+    return steps.join_totals_to_contracts(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def join_tx_to_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (transaction row, contract listing row) pair: address, month and gas."""
+    return steps.join_tx_to_contracts(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def join_tx_to_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction pairs with the contract listings of the ten busiest recipients."""
+    return steps.join_tx_to_watchlist(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract listing rows whose address is among the ten busiest recipients."""
+    return steps.filter_in_list(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def join_totals_back_to_scams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed address total (already times its listings) with every listing row's id."""
+    return steps.join_totals_back_to_scams(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def project_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scam payments re-keyed by scam id, with the payment as a nested (address, month, wei)."""
+    return steps.project_rekey(*_tables(spark, data_dir, "txs", "scams"))
+
+
+def project_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract listing row keyed by address with the join marker 1."""
+    return steps.project_literal(read_contracts(spark, data_dir))
+
+
+def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten recipient texts with the most valid wei, ranked (ties by address)."""
+    return steps.top_k(_txs(spark, data_dir))
+
+
+def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every miner's total bytes, sorted descending (ties by miner)."""
+    return steps.sort_descending(read_blocks(spark, data_dir))
+
+
+def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the descending miner totals."""
+    return steps.limit_rows(read_blocks(spark, data_dir))
+
+
+def true_divide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each miner's mean block size: exact total bytes over block rows, as a double."""
+    return steps.true_divide(read_blocks(spark, data_dir))
+
+
+def wei_to_ether(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's exact valid wei and the same in Ether (nearest double)."""
+    return steps.wei_to_ether_by_month(_txs(spark, data_dir))
+
+
+def bytes_to_gigabytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every miner's total bytes and the same in gigabytes."""
+    return steps.bytes_to_gigabytes_by_miner(read_blocks(spark, data_dir))

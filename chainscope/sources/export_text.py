@@ -96,6 +96,48 @@ def check_lines(lines: DataFrame, target: T.StructType, min_fields: int,
     return lines.select("line", *parsed, reason.alias("reason"))
 
 
+def read_by_position(lines: DataFrame, header: str, fields: list[tuple[str, int, T.DataType]], min_fields: int,
+                     wei_fields: Iterable[str] = ()) -> DataFrame:
+    """The chosen fields of every non-header line, typed; lines that are too short or whose
+    chosen numbers do not parse are left out (`ingest_*` keeps them in a quarantine)."""
+    wei_fields = set(wei_fields)
+    split = split_fields()
+    values, ok = [], F.size(split) >= min_fields
+    for name, position, data_type in fields:
+        raw = F.get(split, position)
+        value = parse_wei(raw) if name in wei_fields else _parse(raw, data_type)
+        if not isinstance(data_type, T.StringType):
+            ok = ok & value.isNotNull()
+        values.append(value.cast(data_type).alias(name))
+    return drop_header_lines(lines, header).where(ok).select(*values)
+
+
+# Fields each report job reads from the exports, by position.
+TRANSACTION_FIELDS = [("to_address", 6, T.StringType()), ("value", 7, schemas.WEI), ("gas", 8, T.LongType()),
+                      ("gas_price", 9, schemas.WEI), ("block_timestamp", 11, T.LongType())]
+BLOCK_FIELDS = [("sha3_uncles", 4, T.StringType()), ("logs_bloom", 5, T.StringType()),
+                ("transactions_root", 6, T.StringType()), ("state_root", 7, T.StringType()),
+                ("receipts_root", 8, T.StringType()), ("miner", 9, T.StringType()), ("size", 12, T.LongType())]
+CONTRACT_FIELDS = [("address", 0, T.StringType())]
+SCAM_FIELDS = [("scam_id", 0, T.LongType()), ("address", 6, T.StringType())]
+
+
+def read_transaction_fields(lines: DataFrame) -> DataFrame:
+    return read_by_position(lines, schemas.header_line(schemas.TRANSACTIONS), TRANSACTION_FIELDS, 12, ["value"])
+
+
+def read_block_fields(lines: DataFrame) -> DataFrame:
+    return read_by_position(lines, schemas.header_line(schemas.BLOCKS), BLOCK_FIELDS, 13)
+
+
+def read_contract_fields(lines: DataFrame) -> DataFrame:
+    return read_by_position(lines, schemas.header_line(schemas.CONTRACTS), CONTRACT_FIELDS, 1)
+
+
+def read_scam_fields(lines: DataFrame) -> DataFrame:
+    return read_by_position(lines, schemas.header_line(schemas.SCAM_LISTINGS), SCAM_FIELDS, 7)
+
+
 def ingest_export(lines: DataFrame, header: str, target: T.StructType, min_fields: int, out_dir: str,
                   empty_is_null: Iterable[str] = (), wei_fields: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Drop headers, parse by position, and write typed rows and quarantined lines in one pass
