@@ -4,10 +4,12 @@
     python -m chainscope run top_contracts_by_value --data hdfs:///ledger --output hdfs:///out/top
     python -m chainscope run monthly_tx_count --data /data/ledger --show 50
     python -m chainscope reports --data hdfs:///ledger --root hdfs:///reports [--resume --run-time 2019-02-01T12:30:05]
+    python -m chainscope ingest transactions --text hdfs:///exports/transactions.csv --output hdfs:///typed/txs
 
 `run` writes the result as Parquet to `--output` (or prints it with `--show`). `reports` runs
 the six report jobs into `<root>/<dd-mm-YYYY_HH-MM-SS>/`; with `--resume` and the same
-`--run-time` it completes an interrupted run folder.
+`--run-time` it completes an interrupted run folder. `ingest` reads an export's text by column
+position and writes the typed rows and the quarantined lines under `--output`.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ import sys
 
 from chainscope import jobs
 
+INGESTERS = {"transactions": "ingest_transactions", "blocks": "ingest_blocks", "contracts": "ingest_contracts",
+             "scams": "ingest_scam_listings"}
+
 
 def available_jobs() -> dict:
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -42,6 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--root", required=True)
     rep.add_argument("--run-time", help="ISO time naming the run folder (default: now)")
     rep.add_argument("--resume", action="store_true", help="complete an interrupted run folder")
+    ing = sub.add_parser("ingest", help="type an export's text, quarantining lines that do not parse")
+    ing.add_argument("table", choices=sorted(INGESTERS))
+    ing.add_argument("--text", required=True, help="export file or folder")
+    ing.add_argument("--output", required=True)
     args = parser.parse_args(argv)
 
     known = available_jobs()
@@ -63,6 +72,13 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
         return 0
 
+    if args.command == "ingest":
+        from chainscope.sources import export_text
+        typed, quarantine = getattr(export_text, INGESTERS[args.table])(
+            export_text.read_export_lines(spark, args.text), args.output)
+        print(f"typed rows: {typed.count()}, quarantined lines: {quarantine.count()}")
+        return 0
+
     from chainscope.plans import reports
     from chainscope.sources import tables
     run_time = datetime.datetime.fromisoformat(args.run_time) if args.run_time else datetime.datetime.now()

@@ -18,3 +18,13 @@ def test_list_and_run(spark, scratch, capsys):
     assert main(["run", "top_miners_by_size", "--data", SMALL, "--output", f"{scratch}/top"]) == 0
     written = spark.read.parquet(f"{scratch}/top")
     assert written.columns == ["rank", "miner", "total_bytes"] and written.count() == 10
+
+
+def test_ingest_command(spark, scratch):
+    # Made-up export text: a header, one good line and one line with a bad block number.
+    header = "scam_id,name,url,coin,category,subcategory,address,reporter,status"
+    lines = [header, "7,n,,ETH,Phishing,,0xabc,,Active", "x7,n,,ETH,Phishing,,0xabc,,Active"]
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(f"{scratch}/text")
+    assert main(["ingest", "scams", "--text", f"{scratch}/text", "--output", f"{scratch}/typed"]) == 0
+    typed = spark.read.parquet(f"{scratch}/typed/ingest_outcome=typed")
+    assert typed.count() == 1 and typed.first().scam_id == 7
