@@ -21,7 +21,7 @@ def test_list_and_run(spark, scratch, capsys):
 
 
 def test_ingest_command(spark, scratch):
-    # Made-up export text: a header, one good line and one line with a bad block number.
+    # Made-up export text: a header, one good line and one line whose scam id is not a number.
     header = "scam_id,name,url,coin,category,subcategory,address,reporter,status"
     lines = [header, "7,n,,ETH,Phishing,,0xabc,,Active", "x7,n,,ETH,Phishing,,0xabc,,Active"]
     spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(f"{scratch}/text")
