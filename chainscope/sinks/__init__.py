@@ -1,0 +1 @@
+"""Publishing results: exact-integer JSON documents and stamped run folders."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over export files landing in a folder."""
