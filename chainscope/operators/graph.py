@@ -96,6 +96,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .select("node", F.coalesce("component", "node").alias("component"))
 
 
+# A source whose out-degree exceeds this share of all edges, and at least MIN_HUB_DEGREE, is a
+# hub; there are at most 1 / HUB_SHARE hubs, so their per-round shares always broadcast.
+HUB_SHARE = 1e-4
+MIN_HUB_DEGREE = 100_000
+
+
+def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(edges of ordinary sources bucketed by source, hub edges spread evenly over tasks, hubs).
+
+    A hub's edges would otherwise fill one bucket and make one task the straggler of every
+    round; spread out and joined to a broadcast of the hub shares, they cost no shuffle.
+    """
+    spark = edges.sparkSession
+    distinct_edges = cut_lineage(edges.select("src", "dst").distinct())
+    degrees = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    total = distinct_edges.count()
+    hubs = cut_lineage(degrees.where(F.col("deg") > F.lit(max(MIN_HUB_DEGREE, HUB_SHARE * total))).select("src"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hub_edges = cut_lineage(distinct_edges.join(F.broadcast(hubs), "src", "left_semi").repartition(parts))
+    ordinary = _by_source(distinct_edges.join(F.broadcast(hubs), "src", "left_anti"))
+    return ordinary, hub_edges, hubs
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
              max_rounds: int = 500) -> DataFrame:
     """Stationary PageRank by power iteration: ranks add up to 1, dangling nodes spread their
@@ -103,11 +126,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     Rounds continue until no rank changes by more than `tolerance` relative to itself; the
     remaining error is then below tolerance * damping / (1 - damping). Exceeding `max_rounds`
-    raises rather than returning an unconverged result.
+    raises rather than returning an unconverged result. Hub sources are handled apart from the
+    bucketed edges (see `_split_hubs`).
     """
     nodes = nodes.select("node").distinct()
-    edges = _by_source(edges)
-    out_degree = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+    edges, hub_edges, hubs = _split_hubs(edges)
+    out_degree = edges.unionByName(hub_edges).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     # One row per node: its out-degree (NULL when dangling) and its current rank.
     ranks = cut_lineage(nodes.join(out_degree, "node", "left").select("node", "deg"))
     n = float(ranks.count())
@@ -117,7 +141,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
                              .alias("dangling"))
         sent = ranks.where(F.col("deg").isNotNull()) \
             .select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
-        received = edges.join(sent, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
+        hub_sent = F.broadcast(sent.join(F.broadcast(hubs), "src", "left_semi"))
+        flows = edges.join(sent, "src").select("dst", "share") \
+            .unionByName(hub_edges.join(hub_sent, "src").select("dst", "share"))
+        received = flows.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
         base = dangling.select(((F.lit(1.0 - damping) + F.lit(damping) * F.col("dangling")) / F.lit(n)).alias("base"))
         new_ranks = cut_lineage(attach_scalar(ranks.join(received, "node", "left"), base).select(
             "node", "deg", (F.col("base") + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
