@@ -36,20 +36,46 @@ def _by_source(edges: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
+# A source whose out-degree exceeds this share of all edges, and at least MIN_HUB_DEGREE, is a
+# hub; there are at most 1 / HUB_SHARE hubs, so their per-round shares always broadcast.
+HUB_SHARE = 1e-4
+MIN_HUB_DEGREE = 100_000
+
+
+def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(edges of ordinary sources bucketed by source, hub edges spread evenly over tasks, hubs).
+
+    A hub's edges would otherwise fill one bucket and make one task the straggler of every
+    round; spread out and joined to a broadcast of the hub shares, they cost no shuffle.
+    """
+    spark = edges.sparkSession
+    distinct_edges = cut_lineage(edges.select("src", "dst").distinct())
+    degrees = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    total = distinct_edges.count()
+    hubs = cut_lineage(degrees.where(F.col("deg") > F.lit(max(MIN_HUB_DEGREE, HUB_SHARE * total))).select("src"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hub_edges = cut_lineage(distinct_edges.join(F.broadcast(hubs), "src", "left_semi").repartition(parts))
+    ordinary = _by_source(distinct_edges.join(F.broadcast(hubs), "src", "left_anti"))
+    return ordinary, hub_edges, hubs
+
+
 def bounded_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     """Shortest hop count (1..max_hops) from any source to every reachable non-source node.
 
     `edges` has columns `src`, `dst`; `sources` has `node`. The frontier of each round joins
-    the edges on `src`; nodes already reached are removed with an anti join.
+    the edges on `src` (hub sources through a broadcast, see `_split_hubs`); nodes already
+    reached are removed with an anti join.
     """
-    edges = _by_source(edges)
+    edges, hub_edges, hubs = _split_hubs(edges)
     visited = cut_lineage(sources.select("node").distinct().withColumn("hops", F.lit(0)))
     frontier = visited.select("node")
     for hop in range(1, max_hops + 1):
-        reached = edges.join(frontier, edges["src"] == frontier["node"], "left_semi") \
-            .select(F.col("dst").alias("node")).distinct() \
-            .join(visited.select("node"), "node", "left_anti")
-        reached = cut_lineage(reached)
+        hub_frontier = F.broadcast(frontier.join(F.broadcast(hubs), frontier["node"] == hubs["src"], "left_semi"))
+        next_nodes = edges.join(frontier, edges["src"] == frontier["node"], "left_semi").select("dst") \
+            .unionByName(hub_edges.join(hub_frontier, hub_edges["src"] == hub_frontier["node"], "left_semi")
+                         .select("dst"))
+        reached = cut_lineage(next_nodes.select(F.col("dst").alias("node")).distinct()
+                              .join(visited.select("node"), "node", "left_anti"))
         if reached.isEmpty():
             break
         visited = cut_lineage(visited.unionByName(reached.withColumn("hops", F.lit(hop))))
@@ -96,29 +122,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .select("node", F.coalesce("component", "node").alias("component"))
 
 
-# A source whose out-degree exceeds this share of all edges, and at least MIN_HUB_DEGREE, is a
-# hub; there are at most 1 / HUB_SHARE hubs, so their per-round shares always broadcast.
-HUB_SHARE = 1e-4
-MIN_HUB_DEGREE = 100_000
-
-
-def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(edges of ordinary sources bucketed by source, hub edges spread evenly over tasks, hubs).
-
-    A hub's edges would otherwise fill one bucket and make one task the straggler of every
-    round; spread out and joined to a broadcast of the hub shares, they cost no shuffle.
-    """
-    spark = edges.sparkSession
-    distinct_edges = cut_lineage(edges.select("src", "dst").distinct())
-    degrees = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    total = distinct_edges.count()
-    hubs = cut_lineage(degrees.where(F.col("deg") > F.lit(max(MIN_HUB_DEGREE, HUB_SHARE * total))).select("src"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hub_edges = cut_lineage(distinct_edges.join(F.broadcast(hubs), "src", "left_semi").repartition(parts))
-    ordinary = _by_source(distinct_edges.join(F.broadcast(hubs), "src", "left_anti"))
-    return ordinary, hub_edges, hubs
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
              max_rounds: int = 500) -> DataFrame:
     """Stationary PageRank by power iteration: ranks add up to 1, dangling nodes spread their

@@ -112,10 +112,12 @@ def test_graph_jobs_match_brute_force_on_odd_tables(spark):
     assert max(abs(got[k] - rank[index[k]]) / rank[index[k]] for k in nodes) < 1e-4
 
 
-def test_pagerank_with_hubs_split_out_is_unchanged(spark, monkeypatch):
+def test_graph_jobs_with_hubs_split_out_are_unchanged(spark, monkeypatch):
     from chainscope.operators import graph
     base = {r.address: r.rank for r in jobs.address_pagerank(spark, ODD).collect()}
+    trace = sorted(map(tuple, jobs.scam_fund_trace(spark, ODD).collect()))
     monkeypatch.setattr(graph, "MIN_HUB_DEGREE", 3)
     split = {r.address: r.rank for r in jobs.address_pagerank(spark, ODD).collect()}
     assert set(split) == set(base)
     assert max(abs(split[k] - base[k]) / base[k] for k in base) < 1e-9
+    assert sorted(map(tuple, jobs.scam_fund_trace(spark, ODD).collect())) == trace
