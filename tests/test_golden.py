@@ -129,3 +129,20 @@ def test_large_listing_path_gives_the_same_results(golden, monkeypatch):
     assert as_set(contracts.monthly_contract_gas(golden["txs"], golden["contracts"])) == small["gas"]
     assert as_set(scams.monthly_scam_value(golden["txs"], golden["scams"])) == small["scam"]
     assert as_set(scams.join_tx_to_scams(golden["txs"], golden["scams"])) == small["pairs"]
+
+
+def test_empty_address_matches_empty_listing(golden, spark):
+    from chainscope import schemas
+    with_empty = golden["scams"].unionByName(spark.createDataFrame(
+        [(9, "n", None, "ETH", "Scam", None, "", None, "Active")], schemas.SCAM_LISTINGS))
+    got = dict(rows(scams.scam_value_by_address(golden["txs"], with_empty)))
+    assert got[""] == Decimal(7)
+
+
+def test_eleven_tied_miners_keep_the_ten_smallest(golden, spark):
+    from chainscope import schemas
+    from tests.conftest import block_row
+    blocks = spark.createDataFrame([block_row("0x", "0x", "0x", "0x", "0x", f"0x{i:02d}", 100, number=i)
+                                    for i in range(11)], schemas.BLOCKS)
+    got = [r.miner for r in miners.top_miners_by_size(blocks).collect()]
+    assert got == [f"0x{i:02d}" for i in range(10)]

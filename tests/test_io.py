@@ -86,3 +86,10 @@ def test_run_folder_replaces_on_rerun(spark, scratch):
     again = write_run_folder(spark, scratch, run_time, {"r": NamedResult(first.limit(1), "k", ["v"])})
     assert [tuple(r) for r in again.collect()] == [("31-01-2019_23-59-58/r", 1)]
     assert ":" not in os.listdir(scratch)[0]
+
+
+def test_quotes_mean_nothing(spark, scratch):
+    _write_lines(spark, ['a,b,c,d,e,"p,q",0xto,5,21000,7,x,99'], f"{scratch}/in")
+    got = export_text.project_by_position(export_text.read_export_lines(spark, f"{scratch}/in"),
+                                          export_text.ANALYSIS_POSITIONS).first()
+    assert tuple(got) == ('q"', "0xto", "5", "21000", "x")
