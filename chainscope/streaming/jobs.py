@@ -1,7 +1,7 @@
 """Structured Streaming jobs over export files landing in a folder.
 
 Every job reads new files with a fixed schema, keeps its progress and state in a checkpoint
-folder (state in RocksDB, sized by disk rather than memory), and can be stopped and restarted
+folder (in RocksDB, sized by disk rather than memory, with `build_session`), and can be stopped and restarted
 at any point without losing or double-counting rows:
 
 * Append-only outputs (deduplicated rows, alerts, ingested rows) go to Spark's Parquet file
@@ -12,7 +12,7 @@ at any point without losing or double-counting rows:
   dropped for lateness.
 
 `trigger_once=True` processes what has landed and stops (scheduled runs); otherwise the query
-keeps running on a processing-time trigger.
+keeps running on a processing-time trigger every `interval`.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from chainscope.operators.matching import distinct_addresses
 from chainscope.sources.export_text import OUTCOME, QUARANTINE, TYPED, check_lines, drop_header_lines
 from chainscope.sources.files import write_committed
 
+DEFAULT_INTERVAL = "30 seconds"
+
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """New Parquet files under `path` (any depth) as a stream with a fixed schema."""
@@ -39,9 +41,9 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType, max_files
     return reader.parquet(path)
 
 
-def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+def _start(writer, checkpoint: str, trigger_once: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -76,14 +78,14 @@ class Changelog:
 
 
 def monthly_tx_count_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                            trigger_once: bool = True) -> StreamingQuery:
+                            trigger_once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Monthly transaction counts, updated as rows of any month arrive."""
     txs = read_landing(spark, landing, schemas.TRANSACTIONS)
     counts = txs.groupBy(month_start("block_timestamp").alias("month_start")).agg(
         F.count(F.lit(1)).alias("tx_count"))
     log = Changelog(output, ["month_start"])
     writer = counts.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    return _run(_start(writer, checkpoint, trigger_once), trigger_once)
+    return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
 
 
 def read_monthly_tx_count(spark: SparkSession, output: str) -> DataFrame:
@@ -93,7 +95,7 @@ def read_monthly_tx_count(spark: SparkSession, output: str) -> DataFrame:
 
 
 def contract_value_stream(spark: SparkSession, landing: str, contracts: DataFrame, checkpoint: str,
-                          output: str, trigger_once: bool = True) -> StreamingQuery:
+                          output: str, trigger_once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Running transaction count and exact value per contract (stream joined to a fixed table)."""
     txs = read_landing(spark, landing, schemas.TRANSACTIONS)
     addresses = distinct_addresses(contracts)
@@ -101,7 +103,7 @@ def contract_value_stream(spark: SparkSession, landing: str, contracts: DataFram
         F.count(F.lit(1)).alias("tx_count"), F.sum(parse_wei("value")).alias("total_wei"))
     log = Changelog(output, ["address"])
     writer = totals.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    return _run(_start(writer, checkpoint, trigger_once), trigger_once)
+    return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
 
 
 def read_contract_value(spark: SparkSession, output: str) -> DataFrame:
@@ -113,7 +115,7 @@ def read_contract_value(spark: SparkSession, output: str) -> DataFrame:
 
 
 def miner_totals_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                        trigger_once: bool = True) -> StreamingQuery:
+                        trigger_once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Blocks and bytes per miner, each block number counted once however often it arrives.
 
     Block numbers already seen are kept in the streaming deduplication state; each micro-batch
@@ -130,7 +132,7 @@ def miner_totals_stream(spark: SparkSession, landing: str, checkpoint: str, outp
             .write.mode("overwrite").parquet(target)
 
     writer = blocks.writeStream.outputMode("append").foreachBatch(write_increments)
-    return _run(_start(writer, checkpoint, trigger_once), trigger_once)
+    return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
 
 
 def read_miner_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -139,15 +141,15 @@ def read_miner_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def dedup_transactions_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                              trigger_once: bool = True) -> StreamingQuery:
+                              trigger_once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Each (hash, block_hash) passed on once; later copies in any batch are dropped."""
     txs = read_landing(spark, landing, schemas.TRANSACTIONS).dropDuplicates(["hash", "block_hash"])
     writer = txs.writeStream.outputMode("append").format("parquet").option("path", output)
-    return _run(_start(writer, checkpoint, trigger_once), trigger_once)
+    return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
 
 
 def scam_alerts_stream(spark: SparkSession, landing: str, scams: DataFrame, checkpoint: str, output: str,
-                       trigger_once: bool = True) -> StreamingQuery:
+                       trigger_once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """One alert per (hash, block_hash, scam_id) paying a listed address, also across restarts."""
     txs = read_landing(spark, landing, schemas.TRANSACTIONS)
     listed = scams.where(F.col("address").isNotNull()).select("address", "scam_id").distinct()
@@ -155,11 +157,12 @@ def scam_alerts_stream(spark: SparkSession, landing: str, scams: DataFrame, chec
         "hash", "block_hash", "to_address", "scam_id", parse_wei("value").alias("wei"), "block_timestamp") \
         .dropDuplicates(["hash", "block_hash", "scam_id"])
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", output)
-    return _run(_start(writer, checkpoint, trigger_once), trigger_once)
+    return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
 
 
 def ingest_transaction_files_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                                    trigger_once: bool = True, max_files: int | None = None) -> StreamingQuery:
+                                    trigger_once: bool = True, max_files: int | None = None,
+                                    interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Transaction export text files as they land, each file once, typed by position; lines
     with bad integers go to `ingest_outcome=quarantine` beside the typed rows."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
@@ -170,7 +173,7 @@ def ingest_transaction_files_stream(spark: SparkSession, landing: str, checkpoin
                           schemas.TYPED_TRANSACTIONS, 12, wei_fields=["value"])
     out = checked.withColumn(OUTCOME, F.when(F.col("reason").isNull(), F.lit(TYPED)).otherwise(F.lit(QUARANTINE)))
     writer = out.writeStream.outputMode("append").format("parquet").option("path", output).partitionBy(OUTCOME)
-    return _run(_start(writer, checkpoint, trigger_once), trigger_once)
+    return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
 
 
 def read_ingested_transactions(spark: SparkSession, output: str) -> DataFrame:

@@ -70,3 +70,21 @@ def test_ingested_files_are_processed_once(spark, scratch):
     valid = txs.where("trim(value) rlike '^[+]?0*[0-9]{1,38}$'")
     assert got.count() == valid.count()
     assert _rows(got.select("hash", "block_hash")) == _rows(valid.select("hash", "block_hash"))
+
+
+def test_continuous_query_keeps_up_and_stops_cleanly(spark, scratch):
+    txs = tables.read_transactions(spark, SMALL)
+    scams = tables.read_scam_listings(spark, SMALL)
+    txs.write.parquet(f"{scratch}/land/a")
+    query = streams.scam_alerts_stream(spark, f"{scratch}/land", scams, f"{scratch}/ck", f"{scratch}/alerts",
+                                       trigger_once=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        txs.write.parquet(f"{scratch}/land/b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    alerts = spark.read.parquet(f"{scratch}/alerts")
+    listed = scams.select("address", "scam_id").distinct()
+    expected = txs.join(listed, txs["to_address"] == listed["address"]).select("hash", "block_hash", "scam_id").distinct()
+    assert _rows(alerts.select("hash", "block_hash", "scam_id")) == _rows(expected)
