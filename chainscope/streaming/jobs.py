@@ -1,8 +1,8 @@
 """Structured Streaming jobs over export files landing in a folder.
 
 Every job reads new files with a fixed schema, keeps its progress and state in a checkpoint
-folder (in RocksDB, sized by disk rather than memory, with `build_session`), and can be stopped and restarted
-at any point without losing or double-counting rows:
+folder (state in RocksDB, sized by disk rather than memory, in sessions from `build_session`),
+and can be stopped and restarted at any point without losing or double-counting rows:
 
 * Append-only outputs (deduplicated rows, alerts, ingested rows) go to Spark's Parquet file
   sink, whose metadata log makes each micro-batch's files visible exactly once.
