@@ -22,7 +22,7 @@ from chainscope.session import fresh_dir
 from chainscope.operators.matching import attach_scalar
 
 
-def _by_source(edges: DataFrame) -> DataFrame:
+def _by_source(edges: DataFrame) -> tuple[DataFrame, str]:
     """Distinct edges stored once as a table bucketed by `src` in the shared folder.
 
     Every round joins the edges on `src`; with the edges bucketed, only the round's per-node
@@ -33,7 +33,13 @@ def _by_source(edges: DataFrame) -> DataFrame:
     name = f"chainscope_edges_{uuid.uuid4().hex[:12]}"
     edges.select("src", "dst").distinct().write.bucketBy(buckets, "src").sortBy("src") \
         .option("path", fresh_dir(spark, "edges")).saveAsTable(name)
-    return spark.table(name)
+    return spark.table(name), name
+
+
+def _forget_table(spark, name: str) -> None:
+    """Remove a run's edge table from the session catalog once every result that read it has
+    been checkpointed; its files stay where they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 # A source whose out-degree exceeds this share of all edges, and at least MIN_HUB_DEGREE, is a
@@ -42,8 +48,9 @@ HUB_SHARE = 1e-4
 MIN_HUB_DEGREE = 100_000
 
 
-def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(edges of ordinary sources bucketed by source, hub edges spread evenly over tasks, hubs).
+def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, str]:
+    """(edges of ordinary sources bucketed by source, hub edges spread evenly over tasks, hubs,
+    the name of the bucketed table).
 
     A hub's edges would otherwise fill one bucket and make one task the straggler of every
     round; spread out and joined to a broadcast of the hub shares, they cost no shuffle.
@@ -55,8 +62,8 @@ def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     hubs = cut_lineage(degrees.where(F.col("deg") > F.lit(max(MIN_HUB_DEGREE, HUB_SHARE * total))).select("src"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hub_edges = cut_lineage(distinct_edges.join(F.broadcast(hubs), "src", "left_semi").repartition(parts))
-    ordinary = _by_source(distinct_edges.join(F.broadcast(hubs), "src", "left_anti"))
-    return ordinary, hub_edges, hubs
+    ordinary, name = _by_source(distinct_edges.join(F.broadcast(hubs), "src", "left_anti"))
+    return ordinary, hub_edges, hubs, name
 
 
 def bounded_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
@@ -66,7 +73,7 @@ def bounded_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFram
     the edges on `src` (hub sources through a broadcast, see `_split_hubs`); nodes already
     reached are removed with an anti join.
     """
-    edges, hub_edges, hubs = _split_hubs(edges)
+    edges, hub_edges, hubs, table = _split_hubs(edges)
     visited = cut_lineage(sources.select("node").distinct().withColumn("hops", F.lit(0)))
     frontier = visited.select("node")
     for hop in range(1, max_hops + 1):
@@ -80,6 +87,7 @@ def bounded_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFram
             break
         visited = cut_lineage(visited.unionByName(reached.withColumn("hops", F.lit(hop))))
         frontier = reached
+    _forget_table(visited.sparkSession, table)
     return visited.where(F.col("hops") >= 1).select("node", F.col("hops").cast("int").alias("hops"))
 
 
@@ -133,7 +141,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     bucketed edges (see `_split_hubs`).
     """
     nodes = nodes.select("node").distinct()
-    edges, hub_edges, hubs = _split_hubs(edges)
+    edges, hub_edges, hubs, table = _split_hubs(edges)
     out_degree = edges.unionByName(hub_edges).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     # One row per node: its out-degree (NULL when dangling) and its current rank.
     ranks = cut_lineage(nodes.join(out_degree, "node", "left").select("node", "deg"))
@@ -155,5 +163,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         change = new_ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")).first()["d"]
         ranks = new_ranks.drop("old")
         if change is None or change <= tolerance:
+            _forget_table(ranks.sparkSession, table)
             return ranks.select("node", "rank")
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
