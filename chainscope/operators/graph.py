@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from chainscope.operators.lineage import cut_lineage
 from chainscope.session import fresh_dir
-from chainscope.operators.matching import attach_scalar
 
 
 def _by_source(edges: DataFrame) -> tuple[DataFrame, str]:
@@ -147,22 +146,25 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     ranks = cut_lineage(nodes.join(out_degree, "node", "left").select("node", "deg"))
     n = float(ranks.count())
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    dangling = ranks.where(F.col("deg").isNull()).count() / n
     for _ in range(max_rounds):
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0))
-                             .alias("dangling"))
         sent = ranks.where(F.col("deg").isNotNull()) \
             .select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
         hub_sent = F.broadcast(sent.join(F.broadcast(hubs), "src", "left_semi"))
         flows = edges.join(sent, "src").select("dst", "share") \
             .unionByName(hub_edges.join(hub_sent, "src").select("dst", "share"))
         received = flows.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
-        base = dangling.select(((F.lit(1.0 - damping) + F.lit(damping) * F.col("dangling")) / F.lit(n)).alias("base"))
-        new_ranks = cut_lineage(attach_scalar(ranks.join(received, "node", "left"), base).select(
-            "node", "deg", (F.col("base") + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+        base = ((1.0 - damping) + damping * dangling) / n
+        new_ranks = cut_lineage(ranks.join(received, "node", "left").select(
+            "node", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old")))
-        change = new_ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")).first()["d"]
+        # One pass over the new ranks gives the stopping test and the next round's dangling mass.
+        stats = new_ranks.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
         ranks = new_ranks.drop("old")
-        if change is None or change <= tolerance:
+        dangling = stats["dangling"]
+        if stats["change"] is None or stats["change"] <= tolerance:
             _forget_table(ranks.sparkSession, table)
             return ranks.select("node", "rank")
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
