@@ -425,6 +425,11 @@ def scam_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.scam_address_classifier(*_tables(spark, data_dir, "txs", "scams"))
 
 
+def monthly_tx_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast fitted without the last three months, against what those months held."""
+    return models.forecast_backtest(_txs(spark, data_dir))
+
+
 def monthly_tx_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction counts forecast for the `horizon` months after the data ends."""
     return models.monthly_tx_forecast(_txs(spark, data_dir))

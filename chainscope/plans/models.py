@@ -99,14 +99,18 @@ def scam_address_classifier(txs: DataFrame, scams: DataFrame, seed: int = 5) ->
     return scored.select("address", vector_to_array("probability")[1].alias("score"))
 
 
-def monthly_tx_forecast(txs: DataFrame, horizon: int = 6, window: int = 12) -> DataFrame:
-    """Transaction counts forecast for the `horizon` months after the data ends.
+def monthly_counts(txs: DataFrame) -> DataFrame:
+    """Rows per calendar month (UTC): `month_start`, `n`."""
+    return txs.groupBy(month_start("block_timestamp").alias("month_start")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def forecast_counts(monthly: DataFrame, horizon: int = 6, window: int = 12) -> DataFrame:
+    """Forecast `horizon` months after the last month of `monthly` (`month_start`, `n`).
 
     A log-linear trend is fitted by least squares to the last `window` months with data (the
     sums are Spark aggregates over one row per month); the band is two residual standard
     deviations in log space.
     """
-    monthly = txs.groupBy(month_start("block_timestamp").alias("month_start")).agg(F.count(F.lit(1)).alias("n"))
     indexed = monthly.select("month_start", "n", (F.year("month_start") * 12 + F.month("month_start")).alias("t"))
     last = indexed.agg(F.max("t").alias("t_max"), F.max("month_start").alias("last_month"))
     recent = attach_scalar(indexed, last).where(F.col("t") > F.col("t_max") - window) \
@@ -121,7 +125,7 @@ def monthly_tx_forecast(txs: DataFrame, horizon: int = 6, window: int = 12) -> D
     resid = attach_scalar(recent, coef).agg(
         F.sqrt(F.sum((F.col("y") - F.col("a") - F.col("b") * F.col("x")) ** 2)
                / F.greatest(F.count(F.lit(1)) - 2, F.lit(1))).alias("s"))
-    steps = txs.sparkSession.range(1, horizon + 1).select(F.col("id").cast("double").alias("x"))
+    steps = monthly.sparkSession.range(1, horizon + 1).select(F.col("id").cast("double").alias("x"))
     ahead = attach_scalar(attach_scalar(attach_scalar(steps, coef), resid), last).select(
         F.add_months("last_month", F.col("x").cast("int")).alias("month_start"),
         (F.col("a") + F.col("b") * F.col("x")).alias("log_n"), F.coalesce("s", F.lit(0.0)).alias("s"))
@@ -132,6 +136,26 @@ def monthly_tx_forecast(txs: DataFrame, horizon: int = 6, window: int = 12) -> D
         F.exp(F.col("log_n") + 2 * F.col("s")).alias("upper"))
 
 
+def monthly_tx_forecast(txs: DataFrame, horizon: int = 6, window: int = 12) -> DataFrame:
+    """Transaction counts forecast for the `horizon` months after the data ends."""
+    return forecast_counts(monthly_counts(txs), horizon, window)
+
+
+def forecast_backtest(txs: DataFrame, holdout: int = 3, window: int = 12) -> DataFrame:
+    """The forecast fitted without the last `holdout` months, beside what those months held:
+    month, actual, forecast, absolute percentage error, and whether the band covered it."""
+    monthly = monthly_counts(txs)
+    cutoff = monthly.agg(F.add_months(F.max("month_start"), 1 - holdout).alias("cutoff"))
+    flagged = attach_scalar(monthly, cutoff)
+    train = flagged.where(F.col("month_start") < F.col("cutoff")).select("month_start", "n")
+    actual = flagged.where(F.col("month_start") >= F.col("cutoff")).select("month_start", F.col("n").alias("actual"))
+    predicted = forecast_counts(train, holdout, window)
+    return actual.join(predicted, "month_start").select(
+        "month", "actual", "forecast_tx_count",
+        (F.abs(F.col("forecast_tx_count") - F.col("actual")) / F.col("actual")).alias("abs_pct_error"),
+        ((F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))).alias("covered"))
+
+
 def held_out_auc(scores: DataFrame, scams: DataFrame) -> float | None:
     """Area under the ROC curve of `scores` (address, score) on the held-out addresses, with
     exact scam-listing texts as positives; None when the held-out set lacks either class."""

@@ -27,3 +27,10 @@ def test_forecast_continues_after_the_last_month(spark):
     assert [r.month_start.month for r in rows] == [2, 3, 4, 5, 6, 7]
     assert all(0 < r.lower <= r.forecast_tx_count <= r.upper for r in rows)
     assert rows[0].month == "02/2019"
+
+
+def test_backtest_covers_the_held_out_months(spark):
+    rows = jobs.monthly_tx_forecast_backtest(spark, LARGEST).orderBy("month").collect()
+    assert sorted(r.month for r in rows) == ["01/2019", "11/2018", "12/2018"]
+    assert all(r.actual > 0 and r.forecast_tx_count > 0 and r.abs_pct_error >= 0 for r in rows)
+    assert sum(r.abs_pct_error for r in rows) / len(rows) < 1.0
