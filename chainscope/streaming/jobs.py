@@ -28,7 +28,7 @@ from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import month_label, month_start
 from chainscope.operators.matching import distinct_addresses
 from chainscope.sources.export_text import OUTCOME, QUARANTINE, TYPED, check_lines, drop_header_lines
-from chainscope.sources.files import write_committed
+from chainscope.sources.files import path_exists, write_committed
 
 DEFAULT_INTERVAL = "30 seconds"
 
@@ -71,6 +71,8 @@ class Changelog:
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The newest row of every key across all committed micro-batches."""
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], schema)
         rows = spark.read.schema(full).parquet(self.path)
         values = [c for c in schema.fieldNames() if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
@@ -136,6 +138,8 @@ def miner_totals_stream(spark: SparkSession, landing: str, checkpoint: str, outp
 
 
 def read_miner_totals(spark: SparkSession, output: str) -> DataFrame:
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], "miner string, blocks bigint, total_bytes bigint")
     increments = spark.read.schema("miner string, blocks bigint, total_bytes bigint, batch_id bigint").parquet(output)
     return increments.groupBy("miner").agg(F.sum("blocks").alias("blocks"), F.sum("total_bytes").alias("total_bytes"))
 

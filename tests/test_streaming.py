@@ -88,3 +88,8 @@ def test_continuous_query_keeps_up_and_stops_cleanly(spark, scratch):
     listed = scams.select("address", "scam_id").distinct()
     expected = txs.join(listed, txs["to_address"] == listed["address"]).select("hash", "block_hash", "scam_id").distinct()
     assert _rows(alerts.select("hash", "block_hash", "scam_id")) == _rows(expected)
+
+
+def test_readers_before_any_batch_are_empty(spark, scratch):
+    assert streams.read_monthly_tx_count(spark, f"{scratch}/nothing").count() == 0
+    assert streams.read_miner_totals(spark, f"{scratch}/nothing").count() == 0
