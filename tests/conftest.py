@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 from chainscope import schemas
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
+# Tables with NULLs, repeated rows and repeated keys; sf0.01 carries the same kinds of rows
+# where that copy is not present.
+ODD_DIR = os.path.join(DATA_ROOT, "odd") if os.path.isdir(os.path.join(DATA_ROOT, "odd")) \
+    else os.path.join(DATA_ROOT, "sf0.01")
 
 
 @pytest.fixture(scope="session")

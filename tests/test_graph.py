@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections import defaultdict, deque
 
@@ -10,9 +9,7 @@ import duckdb
 
 from chainscope import jobs, schemas
 from chainscope.plans import network
-from tests.conftest import DATA_ROOT, tx_row
-
-ODD = os.path.join(DATA_ROOT, "odd")
+from tests.conftest import ODD_DIR as ODD, tx_row
 
 
 def _txs(spark, edges):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 from decimal import Decimal
 
 import pytest
@@ -12,9 +11,7 @@ from pyspark.sql import functions as F
 from chainscope import jobs
 from chainscope.functions.amounts import parse_wei
 from chainscope.sources import tables
-from tests.conftest import DATA_ROOT
-
-ODD = os.path.join(DATA_ROOT, "odd")
+from tests.conftest import ODD_DIR as ODD
 
 
 def _plan(df) -> str:
