@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from chainscope.functions.amounts import exact_decimal, parse_wei, ratio
 from chainscope.functions.text import format_two_decimals, is_present
 from chainscope.functions.time import month_label, month_start
+from chainscope.operators.lineage import cut_lineage
 from chainscope.operators.matching import listed_rollup, listing_weights
 from chainscope.operators.ranking import top_k
 from chainscope.plans import contracts as contract_plans
+from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
 from chainscope.plans import miners as miner_plans
 from chainscope.plans import storage as storage_plans
 from chainscope.sinks.run_folder import NamedResult, describe_run_folder, write_run_folder
@@ -72,6 +74,13 @@ def time_analysis(txs: DataFrame) -> Report:
     }, [monthly])
 
 
+TIME_ANALYSIS_REPORT_SQL = f"""
+SELECT month, count(*) AS tx_count,
+       CAST(CAST(coalesce(sum({DUCKDB_WEI}), 0) AS VARCHAR) AS DOUBLE) / (SELECT count(*) FROM ledger_txs) AS value_ratio
+FROM (SELECT *, {DUCKDB_MONTH} AS month FROM ledger_txs) GROUP BY month
+"""
+
+
 def popular_contracts(txs: DataFrame, contracts: DataFrame, k: int = 10) -> Report:
     top = _keep(contract_plans.top_contracts_by_value(txs, contracts, k))
     return Report(top, {"top_10_popular_services": NamedResult(top, "rank", ["address", "total_wei"])}, [top])
@@ -166,9 +175,13 @@ def all_reports(txs: DataFrame, blocks: DataFrame, contracts: DataFrame, scams:
 
 
 def publish(spark: SparkSession, report: Report, root: str, run_time: datetime.datetime) -> DataFrame:
-    """Write a report's results into the run folder; returns the report's rows."""
-    write_run_folder(spark, root, run_time, report.results)
-    return report.rows
+    """Write a report's results into the run folder; returns the report's rows, materialised
+    in the shared folder so the job's cached rollup can be released."""
+    try:
+        write_run_folder(spark, root, run_time, report.results)
+        return cut_lineage(report.rows)
+    finally:
+        report.release()
 
 
 def run_all_reports(spark: SparkSession, txs: DataFrame, blocks: DataFrame, contracts: DataFrame,
