@@ -146,3 +146,17 @@ def test_eleven_tied_miners_keep_the_ten_smallest(golden, spark):
                                     for i in range(11)], schemas.BLOCKS)
     got = [r.miner for r in miners.top_miners_by_size(blocks).collect()]
     assert got == [f"0x{i:02d}" for i in range(10)]
+
+
+def test_hex_field_audit_counts(golden, spark):
+    from chainscope import schemas
+    from tests.conftest import block_row
+    # Made-up malformed values: a NULL state root and a non-hex receipts root.
+    extra = spark.createDataFrame([block_row("0xab", "0x00", "0xab", None, "0xzz", "0x03", 1, number=4)], schemas.BLOCKS)
+    got = {r.field: tuple(r)[1:] for r in storage.hex_field_audit(golden["blocks"].unionByName(extra)).collect()}
+    # rows, null, empty, bare 0x, missing prefix, non-hex
+    assert got["sha3_uncles"] == (4, 0, 0, 0, 1, 0)
+    assert got["logs_bloom"] == (4, 0, 0, 0, 0, 0)
+    assert got["transactions_root"] == (4, 0, 0, 1, 1, 0)
+    assert got["state_root"] == (4, 1, 1, 0, 0, 0)
+    assert got["receipts_root"] == (4, 0, 0, 1, 0, 1)
