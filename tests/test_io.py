@@ -93,3 +93,29 @@ def test_quotes_mean_nothing(spark, scratch):
     got = export_text.project_by_position(export_text.read_export_lines(spark, f"{scratch}/in"),
                                           export_text.ANALYSIS_POSITIONS).first()
     assert tuple(got) == ('q"', "0xto", "5", "21000", "x")
+
+
+def test_blocks_and_contracts_ingest_edges(spark, scratch):
+    big = "123456789012345678901234567890"
+    # Made-up export lines: one good block with a difficulty beyond 64 bits, one short line,
+    # one with a bad size; one contract with a malformed time.
+    block_fields = ["7", "0xh", "0xp", "0xn", "0xs", "0xl", "0xt", "", "0xr", "0xm", "1", big, "500", "",
+                    "10", "5", "1514764800", "0"]
+    short = ",".join(block_fields[:10])
+    bad_size = ",".join(block_fields[:12] + ["5x"] + block_fields[13:])
+    _write_lines(spark, [schemas.header_line(schemas.BLOCKS), ",".join(block_fields), short, bad_size],
+                 f"{scratch}/blocks")
+    typed, quarantine = export_text.ingest_blocks(export_text.read_export_lines(spark, f"{scratch}/blocks"),
+                                                  f"{scratch}/blocks_out")
+    row = typed.first()
+    assert typed.count() == 1 and str(row.total_difficulty) == big and row.state_root == "" and row.extra_data == ""
+    assert sorted(r.reason for r in quarantine.collect()) == ["fields", "size"]
+
+    _write_lines(spark, ["0xc1,true,,12,2018-01-31 23:59:59", "0xc2,false,true,,2018-13-01 00:00:00"],
+                 f"{scratch}/contracts")
+    typed, quarantine = export_text.ingest_contracts(export_text.read_export_lines(spark, f"{scratch}/contracts"),
+                                                     f"{scratch}/contracts_out")
+    good = typed.first()
+    assert (good.address, good.is_erc20, good.is_erc721, good.block_number) == ("0xc1", True, None, 12)
+    assert good.block_timestamp.strftime("%Y-%m-%d %H:%M:%S") == "2018-01-31 23:59:59"
+    assert [r.reason for r in quarantine.collect()] == ["block_timestamp"]
