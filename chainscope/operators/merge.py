@@ -13,7 +13,7 @@ partitions a batch touches (copy-on-write per partition), not the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from chainscope.sources.files import path_exists
@@ -30,13 +30,17 @@ class CommittedTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: str | None = None):
         self.spark, self.root, self.schema, self.partition_by = spark, root.rstrip("/"), schema, partition_by
+        self._log: list | None = None
 
     def commit_log(self) -> list:
-        """The commit records (one small row per merged batch), read once per operation."""
-        path = f"{self.root}/commits"
-        if not path_exists(self.spark, path):
-            return []
-        return self.spark.read.schema(_COMMIT_SCHEMA).json(path).collect()
+        """The commit records (one small row per merged batch). They are read from storage once
+        per table object and kept up to date by `commit`; the table has a single writer, and a
+        restarted writer reads them again."""
+        if self._log is None:
+            path = f"{self.root}/commits"
+            self._log = self.spark.read.schema(_COMMIT_SCHEMA).json(path).collect() \
+                if path_exists(self.spark, path) else []
+        return list(self._log)
 
     def merged_batches(self) -> set[str]:
         """Ids of the batches already merged."""
@@ -70,4 +74,6 @@ class CommittedTable:
         writer.parquet(f"{self.root}/data/version={version}")
         record = self.spark.createDataFrame([(batch_id, parts or [])], "batch_id string, parts array<string>")
         record.coalesce(1).write.json(f"{self.root}/commits/version={version}")
+        if self._log is not None:
+            self._log.append(Row(batch_id=batch_id, parts=parts or [], version=version))
         return version
