@@ -94,6 +94,11 @@ def epoch_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.epoch_to_month(_txs(spark, data_dir))
 
 
+def monthly_new_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender texts whose first transaction falls in each month (adoption over time)."""
+    return activity.monthly_new_senders(_txs(spark, data_dir))
+
+
 def top_senders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k sender texts with the largest exact sum of valid value."""
     return activity.top_senders_by_value(_txs(spark, data_dir))

@@ -236,3 +236,20 @@ def approx_heavy_hitter_recipients(txs: DataFrame, support: float = 0.01, error:
     """Recipients taking at least `support` of all rows, found in one pass with mergeable
     heavy-hitter summaries; estimates are within `error` of the row count."""
     return heavy_hitters(txs, "to_address", support, error).withColumnRenamed("to_address", "address")
+
+
+def monthly_new_senders(txs: DataFrame) -> DataFrame:
+    """Sender texts whose first transaction falls in each month (adoption over time).
+
+    Two aggregations: each sender's earliest time (combines map-side, so a busy sender is one
+    partial row per task), then senders per month of that time.
+    """
+    first = txs.groupBy("from_address").agg(F.min("block_timestamp").alias("first_ts"))
+    return first.groupBy(month_start("first_ts").alias("month_start")).agg(F.count(F.lit(1)).alias("new_senders")) \
+        .select(month_label("month_start").alias("month"), "new_senders")
+
+
+MONTHLY_NEW_SENDERS_SQL = """
+SELECT strftime(make_timestamp(first_ts * 1000000), '%m/%Y') AS month, count(*) AS new_senders
+FROM (SELECT from_address, min(block_timestamp) AS first_ts FROM ledger_txs GROUP BY 1) GROUP BY 1
+"""
