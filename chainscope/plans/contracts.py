@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from chainscope.functions.amounts import exact_decimal, parse_wei, ratio, wei_to_ether
 from chainscope.functions.text import is_present
 from chainscope.functions.time import month_label, month_start
+from chainscope.operators.lineage import cut_lineage
 from chainscope.operators.matching import (
     attach_scalar, distinct_addresses, listed_rollup, listing_weights,
 )
@@ -97,10 +98,14 @@ FROM {_PAIRS_SQL} HAVING sum(weight) > 0
 
 
 def busiest_recipients(txs: DataFrame, k: int = 10) -> DataFrame:
-    """The k recipient texts (not NULL, not empty) with the most rows, ties by address."""
+    """The k recipient texts (not NULL, not empty) with the most rows, ties by address.
+
+    The k-row list is materialised once, so plans that use it several times (a size check,
+    two broadcasts) do not aggregate the transactions again.
+    """
     counts = txs.where(is_present("to_address")).groupBy(F.col("to_address").alias("address")) \
         .agg(F.count(F.lit(1)).alias("rows"))
-    return top_k(counts, [F.desc("rows"), F.asc("address")], k).select("address")
+    return cut_lineage(top_k(counts, [F.desc("rows"), F.asc("address")], k).select("address"))
 
 
 def watchlist_contract_gas(txs: DataFrame, contracts: DataFrame, watchlist: DataFrame | Sequence[str]) -> DataFrame:
