@@ -145,7 +145,9 @@ def ingest_export(lines: DataFrame, header: str, target: T.StructType, min_field
     read back."""
     checked = check_lines(drop_header_lines(lines, header), target, min_fields, empty_is_null, wei_fields)
     outcome = F.when(F.col("reason").isNull(), F.lit(TYPED)).otherwise(F.lit(QUARANTINE))
-    checked.withColumn(OUTCOME, outcome).write.partitionBy(OUTCOME).parquet(out_dir)
+    # Only quarantined rows keep their source line; typed rows would otherwise store it twice.
+    checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))) \
+        .withColumn(OUTCOME, outcome).write.partitionBy(OUTCOME).parquet(out_dir)
     spark = lines.sparkSession
     typed = spark.read.schema(T.StructType([*target.fields, T.StructField("line", T.StringType()),
                                             T.StructField("reason", T.StringType())])) \

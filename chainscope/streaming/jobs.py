@@ -175,7 +175,8 @@ def ingest_transaction_files_stream(spark: SparkSession, landing: str, checkpoin
     lines = reader.text(landing).withColumnRenamed("value", "line")
     checked = check_lines(drop_header_lines(lines, schemas.header_line(schemas.TRANSACTIONS)),
                           schemas.TYPED_TRANSACTIONS, 12, wei_fields=["value"])
-    out = checked.withColumn(OUTCOME, F.when(F.col("reason").isNull(), F.lit(TYPED)).otherwise(F.lit(QUARANTINE)))
+    out = checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))) \
+        .withColumn(OUTCOME, F.when(F.col("reason").isNull(), F.lit(TYPED)).otherwise(F.lit(QUARANTINE)))
     writer = out.writeStream.outputMode("append").format("parquet").option("path", output).partitionBy(OUTCOME)
     return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
 
