@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from chainscope.llm.texts import map_texts
 
 #: Words, and words with punctuation, whose tokens a task remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Longest word, in bytes, that is merged by scanning its ranks.
 SHORT = 128
 NO_MERGE = 1 << 30

@@ -10,13 +10,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 
+#: Characters of text after which a task hands on its results.
+PART = 4_000_000
+
+
 def map_texts(df: DataFrame, text: str, outputs: str, make: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
     """`df` without its `text` column and with the `outputs` (a DDL list of columns) computed
     from each text.
 
     `make` runs once per task and returns the function that gives a text's output values. One
-    text is held as a Python object at a time, so a batch of long texts needs no more memory
-    than its Arrow form. The columns of `df` other than `text` pass through as Arrow arrays,
+    text is held as a Python object at a time, and results are handed on after every `PART`
+    characters, so memory depends on the longest text and not on the rows of a batch. The columns of `df` other than `text` pass through as Arrow arrays,
     NULLs and 64-bit integers included.
     """
     kept = [field for field in df.schema.fields if field.name != text]
@@ -27,10 +31,16 @@ def map_texts(df: DataFrame, text: str, outputs: str, make: Callable[[], Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            values = [compute(value.as_py()) for value in batch.column(text)]
-            columns = list(zip(*values)) if values else [()] * len(types)
-            arrays = [batch.column(field.name) for field in kept]
-            yield pa.RecordBatch.from_arrays(arrays + [pa.array(c, t) for c, t in zip(columns, types)], names=names)
+            start, values, size = 0, [], 0
+            for row, value in enumerate(batch.column(text), 1):
+                plain = value.as_py()
+                size += len(plain or "")
+                values.append(compute(plain))
+                if size >= PART or row == batch.num_rows:
+                    done = batch.slice(start, row - start)
+                    arrays = [pa.array(column, kind) for column, kind in zip(zip(*values), types)]
+                    yield pa.RecordBatch.from_arrays([done.column(f.name) for f in kept] + arrays, names=names)
+                    start, values, size = row, [], 0
 
     return df.mapInArrow(run, StructType(kept + added))
 

@@ -33,7 +33,7 @@ PRIOR = 2.0
 #: What each token costs, and the largest score of a token.
 COST, HIGHEST = 0.5, 6.0
 #: Words whose scores a task remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def _words(text: str) -> list[str]:
