@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chainscope.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from chainscope.llm.jaccard import link_similar
 from chainscope.llm.language import identify_language, train_language_filter
 from chainscope.llm.texts import fold
 from chainscope.llm.toxicity import score_toxicity, train_toxicity
@@ -45,3 +46,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return decode_tokens(tokens, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.85 or more on 4-word n-grams."""
+    return link_similar(_table(spark, data_dir, "documents"), k=4, percent=85)
