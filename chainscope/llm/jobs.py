@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from chainscope.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from chainscope.llm.bpe import Vocabulary, decode_tokens, encode_texts, load_vocabulary
 from chainscope.llm.jaccard import link_similar
 from chainscope.llm.language import identify_language, train_language_filter
+from chainscope.llm.mixture import count_words, mix_sources
+from chainscope.llm.nearest import nearest_vectors
+from chainscope.llm.packing import pack_tokens
 from chainscope.llm.texts import fold
 from chainscope.llm.toxicity import score_toxicity, train_toxicity
 from chainscope.sources.tables import table_path
@@ -38,10 +41,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
 
 
+def _vocabulary(tokenizer_dir: str | None) -> Vocabulary:
+    return load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = load_vocabulary(os.path.join(folder, VOCABULARY_FILE))
+    vocabulary = _vocabulary(tokenizer_dir)
     tokens = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     return decode_tokens(tokens, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -51,3 +57,23 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of 0.85 or more on 4-word n-grams."""
     return link_similar(_table(spark, data_dir, "documents"), k=4, percent=85)
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of sources weighted 1, 2, 3, ... takes of every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target",
+                                    (F.col("copies") * F.col("size")).alias("taken"), "copies", "source")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document tokenised and packed into rows of 2,048 token ids, padded with the
+    end-of-text token."""
+    vocabulary = _vocabulary(tokenizer_dir)
+    tokens = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return pack_tokens(tokens, pad_id=vocabulary.added["<|endoftext|>"])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 50 == 0)
