@@ -1,10 +1,11 @@
-"""Exact Jaccard join of documents on word n-grams, by dual traversal of signature trees.
+"""Jaccard join of documents on word n-grams, by dual traversal of signature trees.
 
 1. Each text becomes the set of its hashed word n-grams. Equal sets share one digest, and from
    then on a digest stands for all copies of a text.
-2. Two sets that are similar enough differ in few elements. Cut the hash range into more parts
-   than that, and one part at least is the same in both. Sets that share a part are neighbours;
-   the connected groups of neighbours hold every link there can be, and most texts have none.
+2. Sets that share one of their keys are neighbours. A key stands for several elements, so texts
+   that have a passage in common rarely share one, and there are so many keys that similar sets
+   always do: a pair at the very threshold is missed less than once in 10^9 times. Connected
+   groups of neighbours thus hold every link there can be, and most texts have none.
 3. In each group, signature trees are built: a node knows the size range of the sets below it
    and the OR of their token bitmaps. Two trees are traversed together, and a pair of nodes is
    left when the largest overlap that their bitmaps and sizes allow is too small, or when all
@@ -16,8 +17,8 @@ many documents copy is one set in all of this.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ FANOUT = 16
 #: Bytes that an element takes in a stored set.
 WIDTH = 6
 REMEMBERED = 300_000
+#: Elements that a key stands for, and the chance of two sets at the threshold sharing no key.
+ROWS, MISSED = 8, 1e-9
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,50 +83,26 @@ def least_overlap(total: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-percent * total // (100 + percent))
 
 
-class SizeClasses:
-    """Classes of set sizes such that linked sets are in the same class or in neighbouring ones,
-    with the number of parts into which each class cuts the hash range."""
+class Bands:
+    """Keys that sets of similarity `percent` / 100 share: each hashes the smallest elements of a
+    set in `ROWS` random orders. There are as many keys as it takes for two sets at the very
+    threshold to have none in common with a chance below `MISSED`."""
 
     def __init__(self, percent: int):
-        self.percent, self.starts = percent, [1]
-
-    def find(self, size: int) -> int:
-        while self.starts[-1] <= size:
-            self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-        return int(np.searchsorted(self.starts, size, side="right")) - 1
-
-    @lru_cache(maxsize=4096)
-    def parts(self, number: int) -> tuple[int, int]:
-        """(parts, spare) for pairs whose larger set is in a class: `spare` parts may be empty in
-        both sets and still leave an equal part that has elements."""
-        while len(self.starts) < number + 2:
-            self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-        top = 2 * (self.starts[number + 1] - 1)
-        # The largest difference of two linked sets; it is largest near the largest total.
-        differing = max(total - 2 * least_overlap(total, self.percent) for total in range(max(2, top - 40), top + 1))
-        spare = differing // 50 + (differing > 8)
-        return differing + 1 + spare, spare
-
-
-def part_keys(elements: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """A key for each part of a set, for pairs within its size class and with the next one.
-
-    Linked sets have a key in common: they differ in fewer elements than there are parts, and
-    parts without elements count only for sets that have more of them than are to spare.
-    """
-    mixed, high = _mix(elements), elements >> np.uint64(16)
-    own = classes.find(len(elements))
-    keys = []
-    for number in (own, own + 1):
-        parts, spare = classes.parts(number)
-        index = (high * np.uint64(parts)) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate(([True], index[1:] != index[:-1])))
-        salt = np.uint64((number << 32) + 1)
-        keys.append(_mix(np.add.reduceat(mixed, first) ^ _mix(index[first] + salt)))
-        if parts - len(first) > spare:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), index[first])
-            keys.append(_mix(_mix(empty + salt) + PRIME))
-    return np.concatenate(keys)
+        self.count = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS)) if percent < 100 else 1
+        random = np.random.default_rng(1)
+        self.factors = random.integers(0, 1 << 31, self.count * ROWS, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
+        self.salts = _mix(np.arange(self.count, dtype=np.uint64))
+
+    def keys(self, elements: np.ndarray) -> np.ndarray:
+        short = (elements >> np.uint64(16)).astype(np.uint32)
+        least = np.full(self.count * ROWS, 0xFFFFFFFF, np.uint32)
+        for start in range(0, len(short), 512):
+            np.minimum(least, (self.factors * short[None, start:start + 512]).min(1), out=least)
+        joined = self.salts.copy()
+        for row in least.reshape(self.count, ROWS).T:
+            joined = _mix(joined * PRIME + row)
+        return joined
 
 
 def _emit_keys(percent: int):
@@ -133,14 +112,14 @@ def _emit_keys(percent: int):
     that a third of all rows have reaches the shuffle once for each batch.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
+        bands = Bands(percent)
         for batch in batches:
             nodes, keys = [], []
             seen = set()
             for node, stored in zip(batch.column("digest").to_pylist(), batch.column("elements")):
                 if node is not None and node not in seen:
                     seen.add(node)
-                    keys.append(part_keys(unpack(stored.as_py()), classes))
+                    keys.append(bands.keys(unpack(stored.as_py())))
                     nodes.append(np.full(len(keys[-1]), node, np.int64))
             if not keys:
                 continue

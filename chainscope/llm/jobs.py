@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chainscope.llm.bpe import Vocabulary, decode_tokens, encode_texts, load_vocabulary
+from chainscope.llm.html_text import extract_main_text
 from chainscope.llm.jaccard import link_similar
 from chainscope.llm.language import identify_language, train_language_filter
 from chainscope.llm.mixture import count_words, mix_sources
@@ -77,3 +78,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings to every fiftieth one."""
     return nearest_vectors(_table(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 50 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
