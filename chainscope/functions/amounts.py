@@ -12,8 +12,8 @@ from chainscope.schemas import WEI
 
 # A wei text is valid when, trimmed of spaces, it is base-10 digits with an optional leading
 # '+', and its integer fits in 38 digits (leading zeros allowed).
-WEI_TEXT_PATTERN = r"^\+?0*[0-9]{1,38}$"
-PLAIN_INTEGER_PATTERN = r"^[0-9]+$"
+WEI_TEXT_PATTERN = r"^\+?0*[0-9]{1,38}\z"
+PLAIN_INTEGER_PATTERN = r"^[0-9]+\z"
 WEI_PER_ETHER_EXPONENT = 18
 BYTES_PER_GIGABYTE = 1e9
 
@@ -42,7 +42,7 @@ def parse_plain_long(text) -> Column:
 def parse_plain_decimal(text) -> Column:
     """An exact decimal(38,0) from plain base-10 digits (up to 38 significant); NULL otherwise."""
     c = _col(text)
-    return F.when(c.rlike(r"^0*[0-9]{1,38}$"), c.cast(WEI))
+    return F.when(c.rlike(r"^0*[0-9]{1,38}\z"), c.cast(WEI))
 
 
 def exact_decimal(c) -> Column:

@@ -9,8 +9,8 @@ from chainscope.functions.time import utc_timestamp_text
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
-ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}$"
-TX_HASH_PATTERN = r"^0x[0-9a-f]{64}$"
+ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}\z"
+TX_HASH_PATTERN = r"^0x[0-9a-f]{64}\z"
 
 
 def _col(c) -> Column:

@@ -41,10 +41,8 @@ def _forget_table(spark, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-# A source whose out-degree exceeds this share of all edges, and at least MIN_HUB_DEGREE, is a
-# hub; there are at most 1 / HUB_SHARE hubs, so their per-round shares always broadcast.
+# A source whose out-degree exceeds this share of all edges is a hub; there are at most 1 / HUB_SHARE hubs, so their per-round shares always broadcast.
 HUB_SHARE = 1e-4
-MIN_HUB_DEGREE = 100_000
 
 
 def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, str]:
@@ -58,7 +56,7 @@ def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, str]
     distinct_edges = cut_lineage(edges.select("src", "dst").distinct())
     degrees = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     total = distinct_edges.count()
-    hubs = cut_lineage(degrees.where(F.col("deg") > F.lit(max(MIN_HUB_DEGREE, HUB_SHARE * total))).select("src"))
+    hubs = cut_lineage(degrees.where(F.col("deg") > F.lit(HUB_SHARE * total)).select("src"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hub_edges = cut_lineage(distinct_edges.join(F.broadcast(hubs), "src", "left_semi").repartition(parts))
     ordinary, name = _by_source(distinct_edges.join(F.broadcast(hubs), "src", "left_anti"))

@@ -9,9 +9,9 @@ The analyses aggregate transactions to the (address[, month]) grain before joini
 aggregation collapses a hot address (one contract takes a tenth of all rows) map-side, and the
 join then meets one row per key on each side, so no join partition is skewed.
 
-`restrict_to_listed` adds a map-side filter in front of that aggregation when, and only when,
-the listing is counted (up to the bound) and found small enough to broadcast. Above that bound
-the transactions are aggregated unfiltered and the small-per-key join does the matching.
+Short listings (scam reports) may also filter the transactions first, with `restrict_to_listed`.
+The plan is the same at every size; whether a join broadcasts a side is left to Spark, which
+measures it.
 """
 
 from __future__ import annotations
@@ -20,11 +20,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from chainscope.functions.time import month_start
 
-# Largest number of listed addresses broadcast to every task as a semi-join filter (about
-# 100 bytes each, so well under the memory of a task).
-MAX_BROADCAST_ADDRESSES = 2_000_000
-
-
 def listing_weights(listings: DataFrame, key: str = "address", weight: str = "weight") -> DataFrame:
     """One row per non-NULL listed address with its number of listing rows."""
     return listings.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(weight))
@@ -34,33 +29,17 @@ def distinct_addresses(listings: DataFrame, key: str = "address") -> DataFrame:
     return listings.where(F.col(key).isNotNull()).select(key).distinct()
 
 
-def restrict_to_listed(txs: DataFrame, listings: DataFrame, key: str = "address",
-                       max_rows: int | None = None) -> DataFrame:
-    """`txs` limited to rows sent to a listed address when the listing is small enough to
-    broadcast; otherwise `txs` unchanged.
-
-    The check counts at most `max_rows + 1` listing rows (default `MAX_BROADCAST_ADDRESSES`;
-    the scan stops there), which bounds the number of distinct addresses broadcast without
-    aggregating a large listing first.
-    """
-    bound = MAX_BROADCAST_ADDRESSES if max_rows is None else max_rows
+def restrict_to_listed(txs: DataFrame, listings: DataFrame, key: str = "address") -> DataFrame:
+    """`txs` limited to rows sent to a listed address."""
     listed = listings.where(F.col(key).isNotNull()).select(key)
-    if listed.limit(bound + 1).count() > bound:
-        return txs
-    # A semi-join ignores repeated keys, so the checked rows are broadcast as they are.
-    return txs.join(F.broadcast(listed), txs["to_address"] == F.col(key), "left_semi")
-
+    return txs.join(listed, txs["to_address"] == F.col(key), "left_semi")
 
-def listed_rollup(txs: DataFrame, listings: DataFrame, *measures: Column, by_month: bool = False) -> DataFrame:
-    """`measures` per recipient (and month, as `month_start`) over the transactions sent to
-    listed addresses.
 
-    When the listed addresses are few enough to broadcast, other recipients are filtered out
-    map-side first; otherwise all recipients are aggregated and the later join matches them.
-    """
+def recipient_rollup(txs: DataFrame, *measures: Column, by_month: bool = False) -> DataFrame:
+    """`measures` per recipient (and month, as `month_start`): one row per key for a later match
+    with listings."""
     keys = [F.col("to_address")] + ([month_start("block_timestamp").alias("month_start")] if by_month else [])
-    sent = restrict_to_listed(txs.where(F.col("to_address").isNotNull()), listings)
-    return sent.groupBy(*keys).agg(*measures)
+    return txs.where(F.col("to_address").isNotNull()).groupBy(*keys).agg(*measures)
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ interrupted before its record is invisible; the batch ids in the records let a r
 producer skip batches that were already merged. A partitioned table rewrites only the
 partitions a batch touches (copy-on-write per partition), not the whole table.
 
-    root/data/version=<n>/[<partition column>=<value>/]part-*.parquet
-    root/commits/version=<n>/part-*.json      {"batch_id": ..., "parts": [...]}
+    root/data/attempt=<n>-<id>/[<partition column>=<value>/]part-*.parquet
+    root/commits/attempt=<n>-<id>/part-*.json  {"batch_id": ..., "parts": [...], "version": n, "folder": ...}
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +24,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("parts", T.ArrayType(T.StringType())),
     T.StructField("version", T.LongType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
@@ -52,28 +55,32 @@ class CommittedTable:
         if not log:
             return self.spark.createDataFrame([], self.schema)
         if self.partition_by is None:
-            latest = max(r.version for r in log)
-            return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/version={latest}")
-        owners: dict[str, int] = {}
-        for r in log:
-            for part in r.parts:
-                owners[part] = max(owners.get(part, -1), r.version)
+            latest = max(log, key=lambda r: r.version)
+            return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/{latest.folder}")
+        owners: dict[str, str] = {}
+        for r in sorted(log, key=lambda r: r.version):
+            owners.update(dict.fromkeys(r.parts, r.folder))
         if not owners:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/data/version={v}/{self.partition_by}={p}" for p, v in owners.items()]
+        paths = [f"{self.root}/data/{folder}/{self.partition_by}={p}" for p, folder in owners.items()]
         rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def commit(self, df: DataFrame, batch_id: str, parts: list[str] | None = None, log: list | None = None) -> int:
-        """Write `df` as the next version and publish it; returns the version number."""
+        """Write `df` as the next version and publish it; returns the version number.
+
+        Each attempt has a folder of its own, which its commit record names, so what an
+        interrupted attempt has left is never read and never in the way.
+        """
         log = self.commit_log() if log is None else log
         version = max((r.version for r in log), default=-1) + 1
         writer = df.select(*self.schema.fieldNames()).write
         if self.partition_by is not None:
             writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.root}/data/version={version}")
-        record = self.spark.createDataFrame([(batch_id, parts or [])], "batch_id string, parts array<string>")
-        record.coalesce(1).write.json(f"{self.root}/commits/version={version}")
+        folder = f"attempt={version}-{uuid.uuid4().hex[:12]}"
+        writer.parquet(f"{self.root}/data/{folder}")
+        record = self.spark.createDataFrame([(batch_id, parts or [], version, folder)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.json(f"{self.root}/commits/{folder}")
         if self._log is not None:
-            self._log.append(Row(batch_id=batch_id, parts=parts or [], version=version))
+            self._log.append(Row(batch_id=batch_id, parts=parts or [], version=version, folder=folder))
         return version

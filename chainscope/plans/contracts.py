@@ -19,7 +19,7 @@ from chainscope.functions.text import is_present
 from chainscope.functions.time import month_label, month_start
 from chainscope.operators.lineage import cut_lineage
 from chainscope.operators.matching import (
-    attach_scalar, distinct_addresses, listed_rollup, listing_weights,
+    attach_scalar, distinct_addresses, listing_weights, recipient_rollup,
 )
 from chainscope.operators.quantiles import exact_group_quantile
 from chainscope.operators.ranking import top_k
@@ -40,7 +40,7 @@ def top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int = 10) ->
     Values are summed per recipient before the join, so the join sees one row per recipient;
     a contract listed twice yields two candidate rows. Ties break by address.
     """
-    totals = listed_rollup(txs.where(parse_wei("value").isNotNull()), contracts,
+    totals = recipient_rollup(txs.where(parse_wei("value").isNotNull()),
                            F.sum(parse_wei("value")).alias("total_wei"))
     candidates = totals.join(contracts.select("address"), totals["to_address"] == F.col("address")) \
         .select("address", "total_wei")
@@ -69,7 +69,7 @@ FROM ({TOP_CONTRACTS_BY_VALUE_SQL})
 
 def monthly_contract_gas(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Gas over (transaction, contract listing) pairs per month; a double listing doubles it."""
-    rollup = listed_rollup(txs, contracts, F.sum("gas").alias("gas"), by_month=True)
+    rollup = recipient_rollup(txs, F.sum("gas").alias("gas"), by_month=True)
     return _with_weights(rollup, contracts).groupBy("month_start") \
         .agg(F.sum(F.col("gas") * F.col("weight")).alias("total_gas")) \
         .select(month_label("month_start").alias("month"), "total_gas")
@@ -85,7 +85,7 @@ SELECT {DUCKDB_MONTH} AS month, CAST(sum(gas * weight) AS BIGINT) AS total_gas F
 
 def avg_contract_gas(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Mean gas over all (transaction, contract listing) pairs; no row when there are none."""
-    rollup = listed_rollup(txs, contracts, F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"))
+    rollup = recipient_rollup(txs, F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"))
     return _with_weights(rollup, contracts).agg(
         F.sum(F.col("gas") * F.col("weight")).alias("gas"), F.sum(F.col("n") * F.col("weight")).alias("pairs")) \
         .where(F.col("pairs") > 0).select(ratio("gas", "pairs").alias("avg_gas"))
@@ -232,7 +232,7 @@ def contract_monthly_usage(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     A handful of contracts take most rows; grouping by (address, month) combines map-side,
     so the hottest contract is one partial row per task and month before the shuffle.
     """
-    rollup = listed_rollup(txs, contracts, F.count(F.lit(1)).alias("tx_count"), F.sum("gas").alias("total_gas"),
+    rollup = recipient_rollup(txs, F.count(F.lit(1)).alias("tx_count"), F.sum("gas").alias("total_gas"),
                            F.coalesce(F.sum(parse_wei("value")), F.lit(0)).cast("decimal(38,0)").alias("total_wei"),
                            by_month=True)
     return rollup.join(distinct_addresses(contracts), rollup["to_address"] == F.col("address")) \
@@ -261,7 +261,7 @@ def contract_value_by_standard(txs: DataFrame, contracts: DataFrame) -> DataFram
     """
     std = contracts.where(F.col("address").isNotNull()) \
         .select(contract_standard().alias("standard"), "address").distinct()
-    per_address = listed_rollup(txs, contracts, F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei")) \
+    per_address = recipient_rollup(txs, F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei")) \
         .withColumnRenamed("to_address", "address")
     return std.join(per_address, "address", "left").groupBy("standard").agg(
         F.count(F.lit(1)).alias("contracts"),
@@ -312,7 +312,7 @@ def monthly_top_contract(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     The per-month winner is an aggregate (`min_by` over (-total, address)), which combines
     map-side, instead of a window that would hold every contract of a month in one task.
     """
-    rollup = listed_rollup(txs.where(parse_wei("value").isNotNull()), contracts,
+    rollup = recipient_rollup(txs.where(parse_wei("value").isNotNull()),
                            F.sum(parse_wei("value")).alias("wei"), by_month=True)
     per_contract = rollup.join(distinct_addresses(contracts), rollup["to_address"] == F.col("address"))
     best = per_contract.groupBy("month_start").agg(

@@ -26,7 +26,7 @@ from chainscope.functions.amounts import exact_decimal, parse_wei, ratio
 from chainscope.functions.text import format_two_decimals, is_present
 from chainscope.functions.time import month_label, month_start
 from chainscope.operators.lineage import cut_lineage
-from chainscope.operators.matching import listed_rollup, listing_weights
+from chainscope.operators.matching import listing_weights, recipient_rollup, restrict_to_listed
 from chainscope.operators.ranking import top_k
 from chainscope.plans import contracts as contract_plans
 from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
@@ -93,7 +93,7 @@ def active_miners(blocks: DataFrame, k: int = 10) -> Report:
 
 def scam_analysis(txs: DataFrame, scams: DataFrame, k: int = 10) -> Report:
     """Scam ids ranked and scam value per month, both from one rollup of matched payments."""
-    rollup = listed_rollup(txs.where(parse_wei("value").isNotNull()), scams,
+    rollup = recipient_rollup(restrict_to_listed(txs.where(parse_wei("value").isNotNull()), scams),
                                           F.sum(parse_wei("value")).alias("wei"), by_month=True)
     weights = listing_weights(scams)
     paid = _keep(rollup.join(weights, rollup["to_address"] == weights["address"])

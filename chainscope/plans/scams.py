@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import epoch_to_month, month_label, month_start
-from chainscope.operators.matching import distinct_addresses, listed_rollup, listing_weights, restrict_to_listed
+from chainscope.operators.matching import distinct_addresses, listing_weights, recipient_rollup, restrict_to_listed
 from chainscope.operators.ranking import top_k
 from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
 
@@ -40,7 +40,7 @@ def _paid(rollup: DataFrame, keyed: DataFrame) -> DataFrame:
 
 def scam_value_by_address(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Valid wei received by each listed address, times its number of listing rows."""
-    rollup = listed_rollup(_valid(txs), scams, F.sum(parse_wei("value")).alias("wei"))
+    rollup = recipient_rollup(restrict_to_listed(_valid(txs), scams), F.sum(parse_wei("value")).alias("wei"))
     return _paid(rollup, listing_weights(scams)).select(
         "address", (F.col("wei") * F.col("weight")).cast("decimal(38,0)").alias("total_wei"))
 
@@ -73,7 +73,7 @@ ORDER BY total_wei DESC, scam_id LIMIT 10
 
 def monthly_scam_value(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Valid wei paid to listed addresses per month, once per listing row."""
-    rollup = listed_rollup(_valid(txs), scams, F.sum(parse_wei("value")).alias("wei"), by_month=True)
+    rollup = recipient_rollup(restrict_to_listed(_valid(txs), scams), F.sum(parse_wei("value")).alias("wei"), by_month=True)
     return _paid(rollup, listing_weights(scams)).groupBy("month_start") \
         .agg(F.sum(F.col("wei") * F.col("weight")).alias("total_wei")) \
         .select(month_label("month_start").alias("month"), "total_wei")
@@ -87,7 +87,7 @@ WHERE {DUCKDB_WEI} IS NOT NULL GROUP BY 1
 
 def monthly_scam_value_dedup(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """Valid wei paid to listed addresses per month, each transaction row once."""
-    rollup = listed_rollup(_valid(txs), scams, F.sum(parse_wei("value")).alias("wei"), by_month=True)
+    rollup = recipient_rollup(restrict_to_listed(_valid(txs), scams), F.sum(parse_wei("value")).alias("wei"), by_month=True)
     return _paid(rollup, distinct_addresses(scams)).groupBy("month_start") \
         .agg(F.sum("wei").alias("total_wei")) \
         .select(month_label("month_start").alias("month"), "total_wei")
@@ -101,7 +101,7 @@ WHERE to_address IN (SELECT address FROM scam_listings) AND {DUCKDB_WEI} IS NOT
 
 def top_scams_dedup(txs: DataFrame, scams: DataFrame, k: int = 10) -> DataFrame:
     """Scam ids ranked by valid wei paid to their distinct addresses, each row once per id."""
-    rollup = listed_rollup(_valid(txs), scams, F.sum(parse_wei("value")).alias("wei"))
+    rollup = recipient_rollup(restrict_to_listed(_valid(txs), scams), F.sum(parse_wei("value")).alias("wei"))
     per_address = _paid(rollup, distinct_addresses(scams)).select("address", "wei")
     ids = scams.where(F.col("address").isNotNull()).select("scam_id", "address").distinct()
     totals = ids.join(per_address, "address").groupBy("scam_id").agg(F.sum("wei").alias("total_wei"))
@@ -139,7 +139,7 @@ FROM {_LISTED_PAIRS_SQL}
 
 def scam_address_activity_window(txs: DataFrame, scams: DataFrame) -> DataFrame:
     """For each listed address that was paid: first and last payment time, payments, value, ids."""
-    rollup = listed_rollup(txs, scams, F.min("block_timestamp").alias("first_ts"),
+    rollup = recipient_rollup(restrict_to_listed(txs, scams), F.min("block_timestamp").alias("first_ts"),
                            F.max("block_timestamp").alias("last_ts"), F.count(F.lit(1)).alias("payments"),
                            F.coalesce(F.sum(parse_wei("value")), _zero_wei()).cast("decimal(38,0)").alias("total_wei"))
     paid = _paid(rollup, distinct_addresses(scams)).drop("to_address")
@@ -158,7 +158,7 @@ SELECT p.*, i.scam_ids FROM
 
 
 def _paid_per_address(txs: DataFrame, scams: DataFrame) -> DataFrame:
-    rollup = listed_rollup(txs, scams, F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei"))
+    rollup = recipient_rollup(restrict_to_listed(txs, scams), F.count(F.lit(1)).alias("n"), F.sum(parse_wei("value")).alias("wei"))
     return _paid(rollup, distinct_addresses(scams)).drop("to_address")
 
 

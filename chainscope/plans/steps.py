@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from chainscope.functions.amounts import bytes_to_gigabytes, parse_wei, ratio, wei_to_ether
 from chainscope.functions.text import is_present
 from chainscope.functions.time import epoch_to_month, month_label, month_start
-from chainscope.operators.matching import listed_rollup, restrict_to_listed
+from chainscope.operators.matching import recipient_rollup, restrict_to_listed
 from chainscope.operators.ranking import top_k as ranked_top_k
 from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
 from chainscope.plans.contracts import busiest_recipients
@@ -82,8 +82,7 @@ def reaggregate_by_parent(txs: DataFrame, scams: DataFrame) -> DataFrame:
 
 def join_totals_to_contracts(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per-recipient valid wei totals joined to every contract listing row of the address."""
-    totals = listed_rollup(txs.where(parse_wei("value").isNotNull()), contracts,
-                           F.sum(parse_wei("value")).alias("total_wei"))
+    totals = recipient_rollup(txs.where(parse_wei("value").isNotNull()), F.sum(parse_wei("value")).alias("total_wei"))
     return totals.join(contracts.select("address"), totals["to_address"] == F.col("address")) \
         .select("address", "total_wei")
 
@@ -95,9 +94,8 @@ SELECT c.address, t.total_wei FROM (SELECT to_address, sum({DUCKDB_WEI}) AS tota
 
 
 def _pairs(txs: DataFrame, listings: DataFrame) -> DataFrame:
-    sent = restrict_to_listed(txs, listings)
     listed = listings.where(F.col("address").isNotNull()).select("address")
-    return sent.join(listed, sent["to_address"] == listed["address"]).select(
+    return txs.join(listed, txs["to_address"] == listed["address"]).select(
         "address", epoch_to_month("block_timestamp").alias("month"), "gas")
 
 

@@ -60,13 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
     The checkpoint folder of the SparkContext is pointed at the same place so that
     `DataFrame.checkpoint()` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="chainscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting itself cannot be changed once the session runs; the context remembers this.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chainscope-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -98,18 +98,16 @@ def check_lines(lines: DataFrame, target: T.StructType, min_fields: int,
 
 def read_by_position(lines: DataFrame, header: str, fields: list[tuple[str, int, T.DataType]], min_fields: int,
                      wei_fields: Iterable[str] = ()) -> DataFrame:
-    """The chosen fields of every non-header line, typed; lines that are too short or whose
-    chosen numbers do not parse are left out (`ingest_*` keeps them in a quarantine)."""
+    """The chosen fields of every non-header line that has `min_fields` fields, typed; a value that
+    does not parse is NULL, so counts include its row."""
     wei_fields = set(wei_fields)
     split = split_fields()
-    values, ok = [], F.size(split) >= min_fields
+    values = []
     for name, position, data_type in fields:
         raw = F.get(split, position)
         value = parse_wei(raw) if name in wei_fields else _parse(raw, data_type)
-        if not isinstance(data_type, T.StringType):
-            ok = ok & value.isNotNull()
         values.append(value.cast(data_type).alias(name))
-    return drop_header_lines(lines, header).where(ok).select(*values)
+    return drop_header_lines(lines, header).where(F.size(split) >= min_fields).select(*values)
 
 
 # Fields each report job reads from the exports, by position.
@@ -149,9 +147,10 @@ def ingest_export(lines: DataFrame, header: str, target: T.StructType, min_field
     checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))) \
         .withColumn(OUTCOME, outcome).write.partitionBy(OUTCOME).parquet(out_dir)
     spark = lines.sparkSession
-    typed = spark.read.schema(T.StructType([*target.fields, T.StructField("line", T.StringType()),
-                                            T.StructField("reason", T.StringType())])) \
-        .parquet(f"{out_dir}/{OUTCOME}={TYPED}").select(*target.fieldNames())
+    typed_dir = f"{out_dir}/{OUTCOME}={TYPED}"
+    # Text with only headers or only bad lines leaves no typed file.
+    typed = spark.read.schema(target).parquet(typed_dir) if path_exists(spark, typed_dir) \
+        else spark.createDataFrame([], target)
     quarantine_dir = f"{out_dir}/{OUTCOME}={QUARANTINE}"
     if path_exists(spark, quarantine_dir):
         quarantine = spark.read.parquet(quarantine_dir).select("line", "reason")

@@ -182,4 +182,7 @@ def ingest_transaction_files_stream(spark: SparkSession, landing: str, checkpoin
 
 
 def read_ingested_transactions(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).where(F.col(OUTCOME) == TYPED).select(*schemas.TYPED_TRANSACTIONS.fieldNames())
+    """The typed rows; none, if no text with good lines has arrived."""
+    stored = T.StructType([*schemas.TYPED_TRANSACTIONS.fields, T.StructField(OUTCOME, T.StringType())])
+    return spark.read.schema(stored).parquet(output).where(F.col(OUTCOME) == TYPED) \
+        .select(*schemas.TYPED_TRANSACTIONS.fieldNames())

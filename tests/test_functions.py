@@ -62,3 +62,9 @@ def test_object_store_settings_keep_tls_on_by_default():
     conf = object_store_settings("http://store:9000", "made-up-key", "made-up-secret")
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+
+
+def test_integers_end_with_their_last_digit(spark):
+    from chainscope.functions.amounts import parse_plain_long, parse_wei
+    row = spark.createDataFrame([("5\n",)], "t string").select(parse_wei("t").alias("a"), parse_plain_long("t").alias("b")).first()
+    assert tuple(row) == (None, None)

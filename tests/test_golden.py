@@ -116,19 +116,22 @@ def test_empty_matches_give_no_rows(golden, spark):
     assert rows(storage.storage_savings(storage.block_hex_overhead(empty_blocks), file_bytes)) == [(None, 1000, None)]
 
 
-def test_large_listing_path_gives_the_same_results(golden, monkeypatch):
-    from chainscope.operators import matching
+def test_results_do_not_depend_on_broadcasts(golden, spark):
     small = {
         "top": rows(contracts.top_contracts_by_value(golden["txs"], golden["contracts"])),
         "gas": as_set(contracts.monthly_contract_gas(golden["txs"], golden["contracts"])),
         "scam": as_set(scams.monthly_scam_value(golden["txs"], golden["scams"])),
         "pairs": as_set(scams.join_tx_to_scams(golden["txs"], golden["scams"])),
     }
-    monkeypatch.setattr(matching, "MAX_BROADCAST_ADDRESSES", 0)
-    assert rows(contracts.top_contracts_by_value(golden["txs"], golden["contracts"])) == small["top"]
-    assert as_set(contracts.monthly_contract_gas(golden["txs"], golden["contracts"])) == small["gas"]
-    assert as_set(scams.monthly_scam_value(golden["txs"], golden["scams"])) == small["scam"]
-    assert as_set(scams.join_tx_to_scams(golden["txs"], golden["scams"])) == small["pairs"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows(contracts.top_contracts_by_value(golden["txs"], golden["contracts"])) == small["top"]
+        assert as_set(contracts.monthly_contract_gas(golden["txs"], golden["contracts"])) == small["gas"]
+        assert as_set(scams.monthly_scam_value(golden["txs"], golden["scams"])) == small["scam"]
+        assert as_set(scams.join_tx_to_scams(golden["txs"], golden["scams"])) == small["pairs"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_empty_address_matches_empty_listing(golden, spark):

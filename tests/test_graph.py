@@ -113,7 +113,7 @@ def test_graph_jobs_with_hubs_split_out_are_unchanged(spark, monkeypatch):
     from chainscope.operators import graph
     base = {r.address: r.rank for r in jobs.address_pagerank(spark, ODD).collect()}
     trace = sorted(map(tuple, jobs.scam_fund_trace(spark, ODD).collect()))
-    monkeypatch.setattr(graph, "MIN_HUB_DEGREE", 3)
+    monkeypatch.setattr(graph, "HUB_SHARE", 1.0)  # no source is a hub
     split = {r.address: r.rank for r in jobs.address_pagerank(spark, ODD).collect()}
     assert set(split) == set(base)
     assert max(abs(split[k] - base[k]) / base[k] for k in base) < 1e-9

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainscope import schemas
@@ -39,6 +40,22 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     assert _rows(table.read()) == before
 
 
+def test_merge_after_an_interrupted_one(spark, scratch):
+    txs = tables.read_transactions(spark, SMALL)
+    table = incremental.monthly_totals_table(spark, scratch)
+    halves = [txs.where(F.col("block_number") % 2 == i) for i in range(2)]
+    incremental.merge_monthly_totals(table, "b0", halves[0])
+    # The writer stops after its data and before its commit record.
+    interrupted = incremental.monthly_totals_table(spark, scratch)
+    interrupted.spark = type("Stopped", (), {"createDataFrame": lambda *_: 1 / 0, "read": spark.read})()
+    with pytest.raises(ZeroDivisionError):
+        interrupted.commit(table.read(), "b1", log=table.commit_log())
+    restarted = incremental.monthly_totals_table(spark, scratch)
+    assert incremental.merge_monthly_totals(restarted, "b1", halves[1])
+    whole = activity.monthly_activity_summary(txs).select("month", "tx_count", "total_wei")
+    assert _rows(incremental.read_monthly_totals(restarted)) == _rows(whole)
+
+
 def test_upsert_replaces_by_key_and_ignores_replays(spark, scratch):
     table = incremental.transactions_table(spark, scratch)
     first = spark.createDataFrame([tx_row("0xa", "1", 1, 1, 10, hash="h1", block_hash="b1", block_number=5),

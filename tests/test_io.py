@@ -119,3 +119,18 @@ def test_blocks_and_contracts_ingest_edges(spark, scratch):
     assert (good.address, good.is_erc20, good.is_erc721, good.block_number) == ("0xc1", True, None, 12)
     assert good.block_timestamp.strftime("%Y-%m-%d %H:%M:%S") == "2018-01-31 23:59:59"
     assert [r.reason for r in quarantine.collect()] == ["block_timestamp"]
+
+
+def test_text_with_nothing_but_headers_or_bad_lines(spark, scratch):
+    for name, lines in (("headers", [TX_HEADER, TX_HEADER]), ("bad", [TX_HEADER, "too,short"])):
+        _write_lines(spark, lines, f"{scratch}/{name}")
+        text = export_text.read_export_lines(spark, f"{scratch}/{name}")
+        typed, quarantine = export_text.ingest_transactions(text, f"{scratch}/{name}-out")
+        assert typed.count() == 0 and quarantine.count() == len(lines) - (2 if name == "headers" else 1)
+
+
+def test_a_value_that_does_not_parse_keeps_its_row(spark):
+    # A made-up line whose value is in scientific notation.
+    line = "0x" + "a" * 64 + ",1,0xb,5,0,0xf,0xt,1e18,21000,100,0x,1514764800"
+    got = export_text.read_transaction_fields(spark.createDataFrame([(TX_HEADER,), (line,)], "line string")).collect()
+    assert [(r["to_address"], r["value"], r["gas"]) for r in got] == [("0xt", None, 21000)]

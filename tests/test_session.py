@@ -6,7 +6,7 @@ from chainscope.session import fresh_dir, shared_dir
 
 
 def test_shared_dir_is_the_sessions_checkpoint_dir(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared_dir(spark) == configured.rstrip("/")
     assert spark.sparkContext.getCheckpointDir() is not None
 
