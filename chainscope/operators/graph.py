@@ -7,8 +7,9 @@ scalar per round for the stopping test. Edges that every round joins on their so
 written once as a table bucketed by source, so rounds do not shuffle them again.
 
 Hub addresses (exchanges) have huge degree. Every per-node step is an aggregation, which
-combines map-side, and every edge-to-node join has one row per node on the node side, so AQE
-can split a hub's skewed partition of edges without multiplying rows.
+combines map-side, and every edge-to-node join has one row per node on the node side. That side
+is stored first: AQE splits a hub's skewed partition only in a join of two plain shuffles, and not
+where one side is an aggregate computed in the join's own stage.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ def _by_source(edges: DataFrame) -> tuple[DataFrame, str]:
     """Distinct edges stored once as a table bucketed by `src` in the shared folder.
 
     Every round joins the edges on `src`; with the edges bucketed, only the round's per-node
-    side is shuffled, never the edges themselves.
+    side is shuffled, never the edges themselves. Edges are dealt out by bucket before they are
+    written, so each bucket is one file.
     """
     spark = edges.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"chainscope_edges_{uuid.uuid4().hex[:12]}"
-    edges.select("src", "dst").distinct().write.bucketBy(buckets, "src").sortBy("src") \
+    edges.select("src", "dst").repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src") \
         .option("path", fresh_dir(spark, "edges")).saveAsTable(name)
     return spark.table(name), name
 
@@ -41,7 +43,8 @@ def _forget_table(spark, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-# A source whose out-degree exceeds this share of all edges is a hub; there are at most 1 / HUB_SHARE hubs, so their per-round shares always broadcast.
+# A source whose out-degree exceeds this share of all edges is a hub; there are at most
+# 1 / HUB_SHARE hubs, so their per-round shares always broadcast.
 HUB_SHARE = 1e-4
 
 
@@ -91,14 +94,14 @@ def bounded_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFram
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")) \
         .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return both.join(smallest, "u").where(F.col("v") > F.col("u")) \
         .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = cut_lineage(oriented.groupBy("u").agg(F.min("v").alias("m")))
     spokes = oriented.join(smallest, "u").where(F.col("v") != F.col("m")) \
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
     return spokes.unionByName(smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()

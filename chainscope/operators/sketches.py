@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from chainscope.operators.lineage import cut_lineage
 from chainscope.operators.matching import attach_scalar
 
 _SUMMARY_SCHEMA = "item string, n bigint, total bigint"
@@ -51,7 +52,8 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     """
     counters = int(2 / error) + 1
     summaries = df.select(column).mapInPandas(_summarize(column, counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("est"), F.sum("total").alias("total"))
+    # Stored once: the total and the candidates would each scan the rows otherwise.
+    merged = cut_lineage(summaries.groupBy("item").agg(F.sum("n").alias("est"), F.sum("total").alias("total")))
     total = merged.where(F.col("item").isNull()).select(F.col("total").alias("rows"))
     candidates = merged.where(F.col("item").isNotNull())
     threshold = F.lit(support - error / 2) * F.col("rows")

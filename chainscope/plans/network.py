@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.text import is_present
 from chainscope.operators.graph import bounded_bfs, connected_components, pagerank
+from chainscope.operators.lineage import cut_lineage
 
 
 def transfer_nodes(txs: DataFrame) -> DataFrame:
@@ -43,9 +44,10 @@ def address_pagerank(txs: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def wallet_components(txs: DataFrame) -> DataFrame:
     """Each address with its component (smallest address text linked to it through transfers in
-    either direction) and the component's size. Sizes come from an aggregate, so a giant
-    component around an exchange is counted map-side, not in one task."""
+    either direction) and the component's size. Sizes come from an aggregate that is stored
+    before the join, so a giant component around an exchange is counted map-side and its rows are
+    split over tasks."""
     edges = transfer_edges(txs).select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    labels = connected_components(transfer_nodes(txs), edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labels = cut_lineage(connected_components(transfer_nodes(txs), edges))
+    sizes = cut_lineage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
