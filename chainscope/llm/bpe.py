@@ -3,7 +3,7 @@
 A word is merged over one contiguous array: the boundaries of its parts, and beside each
 boundary the rank of the pair that meets there. The lowest rank is looked up again and again,
 its boundary is deleted, and only the two neighbouring ranks are computed anew. Words are short,
-so scanning the array beats any queue. Each task remembers the tokens of the words it has met.
+so scanning the array beats any queue. Each worker remembers the tokens of the words it has met.
 
 Reads `tokenizer.json` files with a byte-level BPE model whose words end in a suffix, and whose
 texts are put in NFC, have white space collapsed and are lower-cased before they are split.
@@ -11,6 +11,7 @@ texts are put in NFC, have white space collapsed and are lower-cased before they
 
 from __future__ import annotations
 
+import hashlib
 import json
 import struct
 import unicodedata
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame
 
 from chainscope.llm.texts import map_texts
 
-#: Words, and words with punctuation, whose tokens a task remembers at a time.
-REMEMBERED = 150_000
+#: Words, and words with punctuation, whose tokens a worker remembers at a time. Merging a word takes
+#: far longer than splitting one off, so more of the former are kept.
+REMEMBERED_WORDS, REMEMBERED_CHUNKS = 400_000, 200_000
 #: Longest word, in bytes, that is merged by scanning its ranks.
 SHORT = 128
 NO_MERGE = 1 << 30
@@ -42,7 +44,7 @@ def _byte_letters() -> list[str]:
 @dataclass(frozen=True)
 class Vocabulary:
     """`merges` gives the rank of a pair of neighbouring tokens, `merged` the token that the pair
-    of each rank becomes."""
+    of each rank becomes; `digest` tells vocabularies apart."""
 
     ids: dict[str, int]
     merges: dict[tuple[int, int], int]
@@ -50,6 +52,7 @@ class Vocabulary:
     added: dict[str, int]
     pattern: str
     suffix: str
+    digest: str
 
 
 def parse_vocabulary(content: str) -> Vocabulary:
@@ -65,7 +68,8 @@ def parse_vocabulary(content: str) -> Vocabulary:
         raise ValueError("the vocabulary lacks a token for some byte")
     pairs = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
     return Vocabulary(ids, {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}, [ids[a + b] for a, b in pairs],
-                      {t["content"]: t["id"] for t in data["added_tokens"]}, split[0]["pattern"]["Regex"], suffix)
+                      {t["content"]: t["id"] for t in data["added_tokens"]}, split[0]["pattern"]["Regex"], suffix,
+                      hashlib.sha256(content.encode("utf-8")).hexdigest())
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -120,14 +124,14 @@ def merge_long_word(parts: list[int], vocabulary: Vocabulary) -> list[int]:
 class Remembered(dict):
     """A dictionary that computes a missing value and forgets all once it is full."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], most: int):
         super().__init__()
-        self.compute = compute
+        self.compute, self.most = compute, most
 
     def __missing__(self, key: str) -> bytes:
         value = self.compute(key)
         if len(key) <= SHORT:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.most:
                 self.clear()
             self[key] = value
         return value
@@ -145,8 +149,11 @@ class Encoder:
         self.bytes = [vocabulary.ids[letter] for letter in _byte_letters()]
         self.last_bytes = [vocabulary.ids[letter + vocabulary.suffix] for letter in _byte_letters()]
         self.pattern = regex.compile(vocabulary.pattern)
-        self.words = Remembered(self._word)
-        self.chunks = Remembered(lambda chunk: b"".join(map(self.words.__getitem__, self.pattern.findall(chunk))))
+        self.words = Remembered(self._word, REMEMBERED_WORDS)
+        self.chunks = Remembered(self._chunk, REMEMBERED_CHUNKS)
+
+    def _chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(chunk)))
 
     def _word(self, word: str) -> bytes:
         raw = word.encode("utf-8")
@@ -169,6 +176,19 @@ class Encoder:
         return b"".join(struct.pack("<I", added[p]) if i % 2 else self._plain(p) for i, p in enumerate(pieces))
 
 
+#: The encoder that this process used last, by the digest of its vocabulary.
+_latest: dict[str, Encoder] = {}
+
+
+def latest_encoder(vocabulary: Vocabulary) -> Encoder:
+    """This process's encoder for a vocabulary: a task goes on with the words that earlier tasks of
+    the same worker have merged."""
+    if vocabulary.digest not in _latest:
+        _latest.clear()
+        _latest[vocabulary.digest] = Encoder(vocabulary)
+    return _latest[vocabulary.digest]
+
+
 class Decoder:
     """Decodes token ids as their vocabulary strings with a space between them, which is what a
     tokenizer without a decoder of its own gives. `words` gives readable text instead."""
@@ -193,7 +213,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     `n_tokens`. A NULL text counts as empty and has no tokens; columns of `docs` named like an
     output are replaced."""
     def make() -> Callable:
-        encoder = Encoder(vocabulary)
+        encoder = latest_encoder(vocabulary)
 
         def encoded(value: str | None) -> tuple[bytes, int]:
             ids = encoder.encode(value or "")
