@@ -18,6 +18,7 @@ import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import regex
@@ -25,9 +26,8 @@ from pyspark.sql import DataFrame
 
 from chainscope.llm.texts import map_texts
 
-#: Words, and words with punctuation, whose tokens a worker remembers at a time. Merging a word takes
-#: far longer than splitting one off, so more of the former are kept.
-REMEMBERED_WORDS, REMEMBERED_CHUNKS = 400_000, 200_000
+#: Words, and words with punctuation, whose tokens a worker remembers at a time.
+REMEMBERED = 600_000
 #: Longest word, in bytes, that is merged by scanning its ranks.
 SHORT = 128
 NO_MERGE = 1 << 30
@@ -81,15 +81,16 @@ def load_vocabulary(path: str) -> Vocabulary:
 def merge_word(parts: list[int], vocabulary: Vocabulary) -> list[int]:
     """The tokens left when no pair of neighbours can merge; of equal ranks the leftmost first."""
     rank_of, merged = vocabulary.merges.get, vocabulary.merged
-    ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
-    while ranks and (lowest := min(ranks)) != NO_MERGE:
+    ranks = list(map(rank_of, zip(parts, parts[1:]), repeat(NO_MERGE)))
+    ranks.append(NO_MERGE)
+    while (lowest := min(ranks)) != NO_MERGE:
         i = ranks.index(lowest)
-        parts[i] = merged[lowest]
+        parts[i] = token = merged[lowest]
         del parts[i + 1], ranks[i]
         if i:
-            ranks[i - 1] = rank_of((parts[i - 1], parts[i]), NO_MERGE)
-        if i < len(ranks):
-            ranks[i] = rank_of((parts[i], parts[i + 1]), NO_MERGE)
+            ranks[i - 1] = rank_of((parts[i - 1], token), NO_MERGE)
+        if i + 1 < len(parts):
+            ranks[i] = rank_of((token, parts[i + 1]), NO_MERGE)
     return parts
 
 
@@ -121,17 +122,27 @@ def merge_long_word(parts: list[int], vocabulary: Vocabulary) -> list[int]:
     return [part for part in parts if part >= 0]
 
 
-class Remembered(dict):
-    """A dictionary that computes a missing value and forgets all once it is full."""
+class KnownTokens(dict):
+    """The tokens of words and of words with punctuation, found at first use; forgets all once it
+    is full. `split` gives the words of a string, `merge` the tokens of a word."""
 
-    def __init__(self, compute: Callable[[str], bytes], most: int):
+    def __init__(self, split: Callable[[str], list[str]], merge: Callable[[str], bytes]):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.split, self.merge = split, merge
 
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
+    def __missing__(self, chunk: str) -> bytes:
+        words = self.split(chunk)
+        if len(words) == 1 and words[0] == chunk:
+            return self.word(chunk)
+        return self.keep(chunk, b"".join(map(self.word, words)))
+
+    def word(self, word: str) -> bytes:
+        known = self.get(word)
+        return self.keep(word, self.merge(word)) if known is None else known
+
+    def keep(self, key: str, value: bytes) -> bytes:
         if len(key) <= SHORT:
-            if len(self) >= self.most:
+            if len(self) >= REMEMBERED:
                 self.clear()
             self[key] = value
         return value
@@ -148,24 +159,20 @@ class Encoder:
         self.vocabulary = vocabulary
         self.bytes = [vocabulary.ids[letter] for letter in _byte_letters()]
         self.last_bytes = [vocabulary.ids[letter + vocabulary.suffix] for letter in _byte_letters()]
-        self.pattern = regex.compile(vocabulary.pattern)
-        self.words = Remembered(self._word, REMEMBERED_WORDS)
-        self.chunks = Remembered(self._chunk, REMEMBERED_CHUNKS)
-
-    def _chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, self.pattern.findall(chunk)))
+        self.stored = [struct.pack("<I", i) for i in range(max(vocabulary.ids.values()) + 1)]
+        self.known = KnownTokens(regex.compile(vocabulary.pattern).findall, self._merge)
 
-    def _word(self, word: str) -> bytes:
+    def _merge(self, word: str) -> bytes:
         raw = word.encode("utf-8")
-        parts = [self.bytes[b] for b in raw]
+        parts = list(map(self.bytes.__getitem__, raw))
         parts[-1] = self.last_bytes[raw[-1]]
         merged = (merge_word if len(parts) <= SHORT else merge_long_word)(parts, self.vocabulary)
-        return struct.pack(f"<{len(merged)}I", *merged)
+        return b"".join(map(self.stored.__getitem__, merged))
 
     def _plain(self, text: str) -> bytes:
         # Lower case letter by letter: a final sigma is not told apart.
         text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text. Strings of the vocabulary's added tokens get their ids."""
