@@ -3,13 +3,21 @@
     python -m chainscope list
     python -m chainscope run top_contracts_by_value --data hdfs:///ledger --output hdfs:///out/top
     python -m chainscope run monthly_tx_count --data /data/ledger --show 50
+    python -m chainscope run watchlist_contract_gas --data /data/ledger --watchlist 0xaa,0xbb --show 50
     python -m chainscope reports --data hdfs:///ledger --root hdfs:///reports [--resume --run-time 2019-02-01T12:30:05]
+    python -m chainscope reports --text hdfs:///exports --root hdfs:///reports
+    python -m chainscope convert --text hdfs:///exports --output hdfs:///ledger
     python -m chainscope ingest transactions --text hdfs:///exports/transactions.csv --output hdfs:///typed/txs
 
 `run` writes the result as Parquet to `--output` (or prints it with `--show`). `reports` runs
 the six report jobs into `<root>/<dd-mm-YYYY_HH-MM-SS>/`; with `--resume` and the same
 `--run-time` it completes an interrupted run folder. `ingest` reads an export's text by column
 position and writes the typed rows and the quarantined lines under `--output`.
+
+A folder of text exports holds `transactions.csv`, `blocks.csv`, `contracts.csv` and `scams.csv`,
+each a file or a folder. `reports` reads it with `--text`; `convert` writes the tables that all
+analyses take with `--data`. Analyses with a `k`, a `horizon` or a `watchlist` accept these as
+options.
 """
 
 from __future__ import annotations
@@ -28,7 +36,11 @@ INGESTERS = {"transactions": "ingest_transactions", "blocks": "ingest_blocks", "
 def available_jobs() -> dict:
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
             if not name.startswith("_") and fn.__module__ == jobs.__name__
-            and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]}
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]}
+
+
+def _addresses(text: str) -> list[str]:
+    return [a.strip() for a in text.split(",") if a.strip()]
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -42,11 +54,20 @@ def main(argv: list[str] | None = None) -> int:
     out = run.add_mutually_exclusive_group(required=True)
     out.add_argument("--output", help="write the result as Parquet here")
     out.add_argument("--show", type=int, help="print this many rows")
+    run.add_argument("--horizon", type=int, help="months to forecast")
     rep = sub.add_parser("reports", help="run the six report jobs into one run folder")
-    rep.add_argument("--data", required=True)
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder holding the four ledger tables")
+    source.add_argument("--text", help="folder holding the four text exports")
+    for command in (run, rep):
+        command.add_argument("--k", type=int, help="rows of a ranking (default: 10)")
+        command.add_argument("--watchlist", type=_addresses, help="addresses to watch, separated by commas")
     rep.add_argument("--root", required=True)
     rep.add_argument("--run-time", help="ISO time naming the run folder (default: now)")
     rep.add_argument("--resume", action="store_true", help="complete an interrupted run folder")
+    con = sub.add_parser("convert", help="write the four text exports as the tables that the analyses read")
+    con.add_argument("--text", required=True, help="folder holding the four text exports")
+    con.add_argument("--output", required=True)
     ing = sub.add_parser("ingest", help="type an export's text, quarantining lines that do not parse")
     ing.add_argument("table", choices=sorted(INGESTERS))
     ing.add_argument("--text", required=True, help="export file or folder")
@@ -65,7 +86,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         if args.name not in known:
             parser.error(f"unknown analysis {args.name!r}; see `python -m chainscope list`")
-        result = known[args.name](spark, args.data)
+        options = {name: getattr(args, name) for name in ("k", "horizon", "watchlist") if getattr(args, name) is not None}
+        if unknown := options.keys() - inspect.signature(known[args.name]).parameters.keys():
+            parser.error(f"{args.name} takes no {', '.join(sorted(unknown))}")
+        result = known[args.name](spark, args.data, **options)
         if args.output:
             result.write.parquet(args.output)
         else:
@@ -79,13 +103,18 @@ def main(argv: list[str] | None = None) -> int:
         print(f"typed rows: {typed.count()}, quarantined lines: {quarantine.count()}")
         return 0
 
+    from chainscope.sources import export_text, tables
+    if args.command == "convert":
+        for name in export_text.EXPORT_FILES:
+            export_text.read_export_table(spark, args.text, name).write.parquet(tables.table_path(args.output, name))
+        return 0
+
     from chainscope.plans import reports
-    from chainscope.sources import tables
+    read, folder = (export_text.read_export_table, args.text) if args.text else (tables.read_table, args.data)
     run_time = datetime.datetime.fromisoformat(args.run_time) if args.run_time else datetime.datetime.now()
     listing = reports.run_all_reports(
-        spark, tables.read_transactions(spark, args.data), tables.read_blocks(spark, args.data),
-        tables.read_contracts(spark, args.data), tables.read_scam_listings(spark, args.data),
-        args.root, run_time, resume=args.resume)
+        spark, *[read(spark, folder, name) for name in ("ledger_txs", "ledger_blocks", "ledger_contracts", "scam_listings")],
+        args.root, run_time, resume=args.resume, k=args.k or 10, watchlist=args.watchlist)
     listing.show(len(reports.RESULT_NAMES), truncate=False)
     return 0
 

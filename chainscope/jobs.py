@@ -9,6 +9,7 @@ fresh folder inside the session's shared working folder (`spark.checkpoint.dir`)
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -99,9 +100,9 @@ def monthly_new_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.monthly_new_senders(_txs(spark, data_dir))
 
 
-def top_senders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_senders_by_value(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k sender texts with the largest exact sum of valid value."""
-    return activity.top_senders_by_value(_txs(spark, data_dir))
+    return activity.top_senders_by_value(_txs(spark, data_dir), k)
 
 
 def approx_heavy_hitter_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +124,9 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 # Contracts and gas
 
-def top_contracts_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_contracts_by_value(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k contract listing rows whose address received the most valid wei."""
-    return contracts.top_contracts_by_value(*_tables(spark, data_dir, "txs", "contracts"))
+    return contracts.top_contracts_by_value(*_tables(spark, data_dir, "txs", "contracts"), k)
 
 
 def contract_leaderboard_ether(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +144,17 @@ def avg_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.avg_contract_gas(*_tables(spark, data_dir, "txs", "contracts"))
 
 
-def watchlist_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watchlist: the ten recipients with the most rows."""
+def watchlist_contract_gas(spark: SparkSession, data_dir: str, watchlist: Sequence[str] | None = None,
+                           k: int = 10) -> DataFrame:
+    """Gas of the watched addresses that are contracts; without a watchlist, of the k recipients
+    with the most rows."""
     txs, cons = _tables(spark, data_dir, "txs", "contracts")
-    return contracts.watchlist_contract_gas(txs, cons, contracts.busiest_recipients(txs, 10))
+    return contracts.watchlist_contract_gas(txs, cons, contracts.busiest_recipients(txs, k) if watchlist is None else watchlist)
 
 
-def top_contract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_contract_gas(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Total and per-pair mean gas for the distinct addresses of the top contracts by value."""
-    return contracts.top_contract_gas(*_tables(spark, data_dir, "txs", "contracts"))
+    return contracts.top_contract_gas(*_tables(spark, data_dir, "txs", "contracts"), k)
 
 
 def top_contract_gas_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +205,9 @@ def gas_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Blocks and miners
 
-def top_miners_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_miners_by_size(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k miners with the most total block bytes, ties by miner text."""
-    return miners.top_miners_by_size(read_blocks(spark, data_dir))
+    return miners.top_miners_by_size(read_blocks(spark, data_dir), k)
 
 
 def miner_leaderboard_gb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,9 +237,9 @@ def scam_value_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return scams.scam_value_by_address(*_tables(spark, data_dir, "txs", "scams"))
 
 
-def top_scams_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_scams_by_value(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Scam ids ranked by the sum of their listing rows' address totals (listings joined twice)."""
-    return scams.top_scams_by_value(*_tables(spark, data_dir, "txs", "scams"))
+    return scams.top_scams_by_value(*_tables(spark, data_dir, "txs", "scams"), k)
 
 
 def monthly_scam_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,14 +367,14 @@ def _report_target(spark: SparkSession, label: str) -> tuple[str, datetime.datet
 def time_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts and value ratios, written as the time-analysis report's two results."""
     root, run_time = _report_target(spark, "time-analysis")
-    return reports.publish(spark, reports.time_analysis(_txs(spark, data_dir)), root, run_time)
+    return reports.publish(spark, reports.time_analysis(reports.roll_up(_txs(spark, data_dir))), root, run_time)
 
 
 def popular_contracts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten contracts by value received, written as the popular-contracts report."""
     root, run_time = _report_target(spark, "popular-contracts")
-    return reports.publish(spark, reports.popular_contracts(*_tables(spark, data_dir, "txs", "contracts")),
-                           root, run_time)
+    txs, cons = _tables(spark, data_dir, "txs", "contracts")
+    return reports.publish(spark, reports.popular_contracts(reports.roll_up_recipients(txs), cons), root, run_time)
 
 
 def active_miners_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,14 +386,15 @@ def active_miners_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def scam_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scam ids ranked by value and scam value per month, written as the scam report."""
     root, run_time = _report_target(spark, "scam-analysis")
-    return reports.publish(spark, reports.scam_analysis(*_tables(spark, data_dir, "txs", "scams")), root, run_time)
+    txs, listed = _tables(spark, data_dir, "txs", "scams")
+    return reports.publish(spark, reports.scam_analysis(reports.roll_up_recipients(txs), listed), root, run_time)
 
 
 def gas_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract gas per month, mean contract gas and watch-listed gas, written as the gas report."""
     root, run_time = _report_target(spark, "gas-analysis")
-    return reports.publish(spark, reports.gas_analysis(*_tables(spark, data_dir, "txs", "contracts")),
-                           root, run_time)
+    txs, cons = _tables(spark, data_dir, "txs", "contracts")
+    return reports.publish(spark, reports.gas_analysis(reports.roll_up_recipients(txs), cons), root, run_time)
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +407,7 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_run_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly counts and value ratios written as two named results of one run folder."""
     root, run_time = _report_target(spark, "run-folder")
-    report = reports.time_analysis(_txs(spark, data_dir))
+    report = reports.time_analysis(reports.roll_up(_txs(spark, data_dir)))
     try:
         return run_folder.write_run_folder(spark, root, run_time, {
             "monthly_transactions": report.results["monthly_transactions"],
@@ -435,9 +439,9 @@ def monthly_tx_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFram
     return models.forecast_backtest(_txs(spark, data_dir))
 
 
-def monthly_tx_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_tx_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
     """Transaction counts forecast for the `horizon` months after the data ends."""
-    return models.monthly_tx_forecast(_txs(spark, data_dir))
+    return models.monthly_tx_forecast(_txs(spark, data_dir), horizon)
 
 
 # Steps of the report jobs, each over the whole tables

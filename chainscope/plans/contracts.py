@@ -40,9 +40,13 @@ def top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int = 10) ->
     Values are summed per recipient before the join, so the join sees one row per recipient;
     a contract listed twice yields two candidate rows. Ties break by address.
     """
-    totals = recipient_rollup(txs.where(parse_wei("value").isNotNull()),
-                           F.sum(parse_wei("value")).alias("total_wei"))
-    candidates = totals.join(contracts.select("address"), totals["to_address"] == F.col("address")) \
+    return top_contracts(recipient_rollup(txs, F.sum(parse_wei("value")).alias("total_wei")), contracts, k)
+
+
+def top_contracts(totals: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """The k contract listing rows with the largest `total_wei` of their `to_address`; recipients
+    without any valid value (NULL) take no part."""
+    candidates = totals.where(F.col("total_wei").isNotNull()).join(contracts.select("address"), totals["to_address"] == F.col("address")) \
         .select("address", "total_wei")
     return top_k(candidates, [F.desc("total_wei"), F.asc("address")], k)
 
@@ -151,12 +155,21 @@ FROM {_PAIRS_SQL} p WHERE to_address IN (SELECT address FROM ({TOP_CONTRACTS_BY_
 
 
 def top_contract_gas_vs_average(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
-    """Each top contract's gas against the overall mean per pair, by total and by mean."""
-    avg = avg_contract_gas(txs, contracts)
-    return attach_scalar(top_contract_gas(txs, contracts, k), avg).select(
-        "address", "total_gas", "mean_gas", "avg_gas",
-        (F.col("total_gas") > F.col("avg_gas")).alias("total_above"),
-        (F.col("mean_gas") > F.col("avg_gas")).alias("mean_above"))
+    """Each top contract's gas against the overall mean per pair, by total and by mean.
+
+    One scan: the rollup per recipient is stored and serves the ranking, the mean and the totals.
+    """
+    rollup = cut_lineage(recipient_rollup(txs, F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"),
+                                          F.sum(parse_wei("value")).alias("total_wei")))
+    pairs = _with_weights(rollup, contracts) \
+        .select("address", (F.col("gas") * F.col("weight")).alias("total_gas"), (F.col("n") * F.col("weight")).alias("pairs"))
+    average = pairs.agg(ratio(F.sum("total_gas"), F.sum("pairs")).alias("avg_gas"))
+    top = top_contracts(rollup, contracts, k).select("address").distinct()
+    return attach_scalar(pairs.join(F.broadcast(top), "address", "left_semi"), average) \
+        .withColumn("mean_gas", ratio("total_gas", "pairs")).select(
+            "address", "total_gas", "mean_gas", "avg_gas",
+            (F.col("total_gas") > F.col("avg_gas")).alias("total_above"),
+            (F.col("mean_gas") > F.col("avg_gas")).alias("mean_above"))
 
 
 TOP_CONTRACT_GAS_VS_AVERAGE_SQL = f"""

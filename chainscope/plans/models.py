@@ -6,6 +6,9 @@ models are fitted with Spark ML or closed-form sums, so training scales with the
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.text import is_present
 from chainscope.functions.time import month_label, month_start
+from chainscope.operators.lineage import cut_lineage
 from chainscope.operators.matching import attach_scalar
 
 # Addresses ending in one of these characters are held out: their labels are never used in
@@ -80,11 +84,12 @@ def scam_address_classifier(txs: DataFrame, scams: DataFrame, seed: int = 5) ->
     """Score every recipient address in [0, 1] by how much it behaves like a listed scam.
 
     Labels: 1 for an exact scam-listing address text. Gradient-boosted trees are trained on
-    the addresses outside the held-out endings, with the rare positive class up-weighted.
+    the addresses outside the held-out endings, with the rare positive class up-weighted. The
+    features are stored once for the class weights, every pass of the fit, and the scoring.
     """
     listed = scams.where(F.col("address").isNotNull()).select("address").distinct() \
         .withColumn("label", F.lit(1.0))
-    data = address_features(txs).join(listed, "address", "left").na.fill(0.0, ["label"])
+    data = cut_lineage(address_features(txs).join(listed, "address", "left").na.fill(0.0, ["label"]))
     held_out = F.substring("address", -1, 1).isin(list(HELD_OUT_ENDINGS))
     train = data.where(~held_out)
     balance = train.agg((F.count(F.lit(1)) / F.greatest(F.sum("label"), F.lit(1.0)) - 1).alias("pos_weight"))
@@ -104,27 +109,27 @@ def monthly_counts(txs: DataFrame) -> DataFrame:
     return txs.groupBy(month_start("block_timestamp").alias("month_start")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def forecast_counts(monthly: DataFrame, horizon: int = 6, window: int = 12) -> DataFrame:
+def forecast_counts(monthly: DataFrame, horizon: int = 6, half_life: float = 1.0) -> DataFrame:
     """Forecast `horizon` months after the last month of `monthly` (`month_start`, `n`).
 
-    A log-linear trend is fitted by least squares to the last `window` months with data (the
-    sums are Spark aggregates over one row per month); the band is two residual standard
-    deviations in log space.
+    A log-linear trend is fitted by weighted least squares to all months with data (the sums are
+    Spark aggregates over one row per month); a month counts half as much as one `half_life`
+    months later. One month forecasts best over all past months of growth and decline. The band is
+    two weighted residual standard deviations in log space.
     """
     indexed = monthly.select("month_start", "n", (F.year("month_start") * 12 + F.month("month_start")).alias("t"))
     last = indexed.agg(F.max("t").alias("t_max"), F.max("month_start").alias("last_month"))
-    recent = attach_scalar(indexed, last).where(F.col("t") > F.col("t_max") - window) \
-        .select((F.col("t") - F.col("t_max")).cast("double").alias("x"), F.log(F.col("n")).alias("y"))
-    fit = recent.agg(F.count(F.lit(1)).alias("k"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                     F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    slope = F.when(F.col("k") * F.col("sxx") - F.col("sx") ** 2 > 0,
-                   (F.col("k") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("k") * F.col("sxx") - F.col("sx") ** 2)) \
-        .otherwise(F.lit(0.0))
+    x = (F.col("t") - F.col("t_max")).cast("double")
+    points = attach_scalar(indexed, last).select(x.alias("x"), F.log("n").alias("y"), F.pow(F.lit(2.0), x / half_life).alias("w"))
+    total = lambda *names: F.sum(reduce(mul, map(F.col, names)))
+    fit = points.agg(total("w").alias("k"), total("w", "x").alias("sx"), total("w", "y").alias("sy"),
+                     total("w", "x", "x").alias("sxx"), total("w", "x", "y").alias("sxy"), F.count(F.lit(1)).alias("months"))
+    spread = F.col("k") * F.col("sxx") - F.col("sx") ** 2
+    slope = F.when(F.col("months") > 1, (F.col("k") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread).otherwise(F.lit(0.0))
     coef = fit.select("k", slope.alias("b"), "sx", "sy") \
         .select("k", "b", ((F.col("sy") - F.col("b") * F.col("sx")) / F.col("k")).alias("a"))
-    resid = attach_scalar(recent, coef).agg(
-        F.sqrt(F.sum((F.col("y") - F.col("a") - F.col("b") * F.col("x")) ** 2)
-               / F.greatest(F.count(F.lit(1)) - 2, F.lit(1))).alias("s"))
+    resid = attach_scalar(points, coef).agg(
+        F.sqrt(F.sum(F.col("w") * (F.col("y") - F.col("a") - F.col("b") * F.col("x")) ** 2) / F.sum("w")).alias("s"))
     steps = monthly.sparkSession.range(1, horizon + 1).select(F.col("id").cast("double").alias("x"))
     ahead = attach_scalar(attach_scalar(attach_scalar(steps, coef), resid), last).select(
         F.add_months("last_month", F.col("x").cast("int")).alias("month_start"),
@@ -136,20 +141,20 @@ def forecast_counts(monthly: DataFrame, horizon: int = 6, window: int = 12) -> D
         F.exp(F.col("log_n") + 2 * F.col("s")).alias("upper"))
 
 
-def monthly_tx_forecast(txs: DataFrame, horizon: int = 6, window: int = 12) -> DataFrame:
+def monthly_tx_forecast(txs: DataFrame, horizon: int = 6, half_life: float = 1.0) -> DataFrame:
     """Transaction counts forecast for the `horizon` months after the data ends."""
-    return forecast_counts(monthly_counts(txs), horizon, window)
+    return forecast_counts(cut_lineage(monthly_counts(txs)), horizon, half_life)
 
 
-def forecast_backtest(txs: DataFrame, holdout: int = 3, window: int = 12) -> DataFrame:
+def forecast_backtest(txs: DataFrame, holdout: int = 3, half_life: float = 1.0) -> DataFrame:
     """The forecast fitted without the last `holdout` months, beside what those months held:
     month, actual, forecast, absolute percentage error, and whether the band covered it."""
-    monthly = monthly_counts(txs)
+    monthly = cut_lineage(monthly_counts(txs))
     cutoff = monthly.agg(F.add_months(F.max("month_start"), 1 - holdout).alias("cutoff"))
     flagged = attach_scalar(monthly, cutoff)
     train = flagged.where(F.col("month_start") < F.col("cutoff")).select("month_start", "n")
     actual = flagged.where(F.col("month_start") >= F.col("cutoff")).select("month_start", F.col("n").alias("actual"))
-    predicted = forecast_counts(train, holdout, window)
+    predicted = forecast_counts(train, holdout, half_life)
     return actual.join(predicted, "month_start").select(
         "month", "actual", "forecast_tx_count",
         (F.abs(F.col("forecast_tx_count") - F.col("actual")) / F.col("actual")).alias("abs_pct_error"),

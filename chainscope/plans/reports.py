@@ -1,8 +1,8 @@
 """The six report jobs and the run that leaves all fourteen results in one run folder.
 
-Each job reads its inputs once: the measures a job publishes are derived from one rollup of the
-transactions (or blocks), persisted for the job's duration, instead of one scan per result.
-Results are defined lazily, so a restarted run computes only what is missing.
+The transactions are scanned once: every job derives its measures from one rollup per recipient
+and month, which is written to the shared folder because it grows with the ledger. Results are
+defined lazily, so a restarted run computes only what is missing.
 
 | Job | Results |
 | --- | --- |
@@ -17,6 +17,7 @@ Results are defined lazily, so a restarted run computes only what is missing.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,7 +27,7 @@ from chainscope.functions.amounts import exact_decimal, parse_wei, ratio
 from chainscope.functions.text import format_two_decimals, is_present
 from chainscope.functions.time import month_label, month_start
 from chainscope.operators.lineage import cut_lineage
-from chainscope.operators.matching import listing_weights, recipient_rollup, restrict_to_listed
+from chainscope.operators.matching import listing_weights
 from chainscope.operators.ranking import top_k
 from chainscope.plans import contracts as contract_plans
 from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
@@ -45,7 +46,7 @@ RESULT_NAMES = [
 @dataclass
 class Report:
     """A job's returned rows, its named results, series it computes but does not publish, and
-    the DataFrames it persisted."""
+    the small DataFrames it persisted."""
     rows: DataFrame
     results: dict[str, NamedResult]
     persisted: list[DataFrame] = field(default_factory=list)
@@ -60,10 +61,22 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def time_analysis(txs: DataFrame) -> Report:
-    """Monthly counts and value ratios from one monthly rollup of the transactions."""
-    monthly = _keep(txs.groupBy(month_start("block_timestamp").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum(parse_wei("value")).alias("wei_sum")))
+def roll_up(txs: DataFrame, *keys: str) -> DataFrame:
+    """What the reports measure, per month (`month_start`) and `keys`: transactions `n`, `gas`, the
+    sum of `gas_price`, and valid `wei` (NULL where no value is valid)."""
+    return txs.groupBy(*keys, month_start("block_timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"),
+        F.sum(exact_decimal("gas_price")).alias("gas_price"), F.sum(parse_wei("value")).alias("wei"))
+
+
+def roll_up_recipients(txs: DataFrame) -> DataFrame:
+    """`roll_up` per `to_address`, stored in the shared folder for all results that need it."""
+    return cut_lineage(roll_up(txs, "to_address"))
+
+
+def time_analysis(rollup: DataFrame) -> Report:
+    """Monthly counts and value ratios from any `roll_up` of the transactions."""
+    monthly = _keep(rollup.groupBy("month_start").agg(F.sum("n").alias("tx_count"), F.sum("wei").alias("wei_sum")))
     rows = monthly.select(
         "month_start", month_label("month_start").alias("month"), "tx_count",
         ratio(F.coalesce("wei_sum", F.lit(0)), F.sum("tx_count").over(Window.partitionBy())).alias("value_ratio"))
@@ -81,8 +94,10 @@ FROM (SELECT *, {DUCKDB_MONTH} AS month FROM ledger_txs) GROUP BY month
 """
 
 
-def popular_contracts(txs: DataFrame, contracts: DataFrame, k: int = 10) -> Report:
-    top = _keep(contract_plans.top_contracts_by_value(txs, contracts, k))
+def popular_contracts(rollup: DataFrame, contracts: DataFrame, k: int = 10) -> Report:
+    """The k contracts that received the most value, from the rollup per recipient."""
+    totals = rollup.groupBy("to_address").agg(F.sum("wei").alias("total_wei"))
+    top = _keep(contract_plans.top_contracts(totals, contracts, k))
     return Report(top, {"top_10_popular_services": NamedResult(top, "rank", ["address", "total_wei"])}, [top])
 
 
@@ -91,12 +106,10 @@ def active_miners(blocks: DataFrame, k: int = 10) -> Report:
     return Report(top, {"top_10_active_miners": NamedResult(top, "rank", ["miner", "total_bytes"])}, [top])
 
 
-def scam_analysis(txs: DataFrame, scams: DataFrame, k: int = 10) -> Report:
-    """Scam ids ranked and scam value per month, both from one rollup of matched payments."""
-    rollup = recipient_rollup(restrict_to_listed(txs.where(parse_wei("value").isNotNull()), scams),
-                                          F.sum(parse_wei("value")).alias("wei"), by_month=True)
+def scam_analysis(rollup: DataFrame, scams: DataFrame, k: int = 10) -> Report:
+    """Scam ids ranked and scam value per month, from the rollup per recipient."""
     weights = listing_weights(scams)
-    paid = _keep(rollup.join(weights, rollup["to_address"] == weights["address"])
+    paid = _keep(rollup.where(F.col("wei").isNotNull()).join(weights, rollup["to_address"] == weights["address"])
                  .select("address", "month_start", (F.col("wei") * F.col("weight")).alias("wei")))
     by_address = paid.groupBy("address").agg(F.sum("wei").alias("total_wei"))
     id_weights = scams.where(F.col("address").isNotNull()).groupBy("scam_id", "address") \
@@ -112,12 +125,10 @@ def scam_analysis(txs: DataFrame, scams: DataFrame, k: int = 10) -> Report:
     }, [paid, top])
 
 
-def gas_analysis(txs: DataFrame, contracts: DataFrame, k: int = 10) -> Report:
-    """Contract gas per month, mean contract gas, gas of the busiest recipients that are
-    contracts, and the monthly gas price sum, all from one (recipient, month) rollup."""
-    rollup = _keep(txs.groupBy("to_address", month_start("block_timestamp").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"),
-        F.sum(exact_decimal("gas_price")).alias("gas_price")))
+def gas_analysis(rollup: DataFrame, contracts: DataFrame, k: int = 10, watchlist: Sequence[str] | None = None) -> Report:
+    """Contract gas per month, mean contract gas, gas of the watched addresses that are contracts
+    (by default the k busiest recipients), and the monthly gas price sum, all from the rollup per
+    recipient."""
     pairs = rollup.join(listing_weights(contracts), rollup["to_address"] == F.col("address"))
     monthly = pairs.groupBy("month_start").agg(F.sum(F.col("gas") * F.col("weight")).alias("total_gas")) \
         .withColumn("month", month_label("month_start"))
@@ -125,9 +136,12 @@ def gas_analysis(txs: DataFrame, contracts: DataFrame, k: int = 10) -> Report:
                         F.sum(F.col("n") * F.col("weight")).alias("p")) \
         .where(F.col("p") > 0).select(F.lit("gas_used").alias("label"), ratio("g", "p").alias("avg_gas"),
                                       F.lit(0).alias("order"))
-    busiest = top_k(rollup.where(is_present("to_address")).groupBy(F.col("to_address").alias("watched"))
-                    .agg(F.sum("n").alias("rows")), [F.desc("rows"), F.asc("watched")], k).select("watched")
-    watched = pairs.join(F.broadcast(busiest), pairs["address"] == busiest["watched"], "left_semi") \
+    if watchlist is None:
+        watched_addresses = top_k(rollup.where(is_present("to_address")).groupBy(F.col("to_address").alias("watched"))
+                                  .agg(F.sum("n").alias("rows")), [F.desc("rows"), F.asc("watched")], k).select("watched")
+    else:
+        watched_addresses = rollup.sparkSession.createDataFrame([(a,) for a in watchlist], "watched string")
+    watched = pairs.join(F.broadcast(watched_addresses), F.col("address") == F.col("watched"), "left_semi") \
         .groupBy("address").agg(F.sum(F.col("gas") * F.col("weight")).alias("total_gas"))
     gas_price_sum = rollup.groupBy("month_start").agg(F.sum("gas_price").alias("gas_price_sum")) \
         .select(month_label("month_start").alias("month"), F.col("gas_price_sum").cast("decimal(38,0)"))
@@ -136,7 +150,7 @@ def gas_analysis(txs: DataFrame, contracts: DataFrame, k: int = 10) -> Report:
         "contract_gas_used": NamedResult(monthly, "month_start", ["month", "total_gas"]),
         "average_gas_used": NamedResult(average, "order", ["label", "avg_gas"]),
         "popular_gas_used": NamedResult(watched, "address", ["address", "total_gas"]),
-    }, [rollup], {"monthly_gas_price_sum": gas_price_sum})
+    }, unpublished={"monthly_gas_price_sum": gas_price_sum})
 
 
 def data_overhead(blocks: DataFrame) -> Report:
@@ -169,9 +183,11 @@ def data_overhead_report(spark: SparkSession, blocks: DataFrame, txs: DataFrame,
     return report.rows
 
 
-def all_reports(txs: DataFrame, blocks: DataFrame, contracts: DataFrame, scams: DataFrame) -> list[Report]:
-    return [time_analysis(txs), popular_contracts(txs, contracts), active_miners(blocks),
-            scam_analysis(txs, scams), gas_analysis(txs, contracts), data_overhead(blocks)]
+def all_reports(txs: DataFrame, blocks: DataFrame, contracts: DataFrame, scams: DataFrame, k: int = 10,
+                watchlist: Sequence[str] | None = None) -> list[Report]:
+    rollup = roll_up_recipients(txs)
+    return [time_analysis(rollup), popular_contracts(rollup, contracts, k), active_miners(blocks, k),
+            scam_analysis(rollup, scams, k), gas_analysis(rollup, contracts, k, watchlist), data_overhead(blocks)]
 
 
 def publish(spark: SparkSession, report: Report, root: str, run_time: datetime.datetime) -> DataFrame:
@@ -185,13 +201,15 @@ def publish(spark: SparkSession, report: Report, root: str, run_time: datetime.d
 
 
 def run_all_reports(spark: SparkSession, txs: DataFrame, blocks: DataFrame, contracts: DataFrame,
-                    scams: DataFrame, root: str, run_time: datetime.datetime, resume: bool = False) -> DataFrame:
+                    scams: DataFrame, root: str, run_time: datetime.datetime, resume: bool = False, k: int = 10,
+                    watchlist: Sequence[str] | None = None) -> DataFrame:
     """Run the six jobs into `root/<stamp>/`; one row per result: `result_name`, `row_count`.
 
     With `resume`, results an earlier attempt committed are kept and only missing or
     half-written results are computed and written, so a restart neither repeats nor duplicates.
+    Rankings have `k` rows; `watchlist` names the addresses whose gas is reported.
     """
-    reports = all_reports(txs, blocks, contracts, scams)
+    reports = all_reports(txs, blocks, contracts, scams, k, watchlist)
     results = {name: r for report in reports for name, r in report.results.items()}
     try:
         write_run_folder(spark, root, run_time, {n: results[n] for n in RESULT_NAMES}, only_missing=resume)

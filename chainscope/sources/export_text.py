@@ -136,6 +136,21 @@ def read_scam_fields(lines: DataFrame) -> DataFrame:
     return read_by_position(lines, schemas.header_line(schemas.SCAM_LISTINGS), SCAM_FIELDS, 7)
 
 
+#: Each table's file in a folder of text exports, and how many fields a line must have.
+EXPORT_FILES = {"ledger_txs": ("transactions.csv", 12), "ledger_blocks": ("blocks.csv", 13),
+                "ledger_contracts": ("contracts.csv", 1), "scam_listings": ("scams.csv", 7)}
+
+
+def read_export_table(spark: SparkSession, text_dir: str, name: str) -> DataFrame:
+    """A table straight from its text export, with the columns and types of the Parquet table, so
+    that every analysis takes either. Shorter lines than the analyses need are left out."""
+    file, min_fields = EXPORT_FILES[name]
+    schema = schemas.TABLES[name]
+    lines = read_export_lines(spark, f"{text_dir.rstrip('/')}/{file}")
+    return read_by_position(lines, schemas.header_line(schema), [(f.name, i, f.dataType) for i, f in enumerate(schema)],
+                            min_fields)
+
+
 def ingest_export(lines: DataFrame, header: str, target: T.StructType, min_fields: int, out_dir: str,
                   empty_is_null: Iterable[str] = (), wei_fields: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Drop headers, parse by position, and write typed rows and quarantined lines in one pass

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from chainscope.plans import activity, contracts, miners, scams, storage
+from chainscope.plans import activity, contracts, miners, scams, steps, storage
 
 
 def rows(df):
@@ -163,3 +163,10 @@ def test_hex_field_audit_counts(golden, spark):
     assert got["transactions_root"] == (4, 0, 0, 1, 1, 0)
     assert got["state_root"] == (4, 1, 1, 0, 0, 0)
     assert got["receipts_root"] == (4, 0, 0, 1, 0, 1)
+
+
+def test_payments_keyed_by_scam_id(golden):
+    got = sorted((r.scam_id, r.payment.address, r.payment.month, int(r.payment.wei))
+                 for r in steps.project_rekey(golden["txs"], golden["scams"]).collect())
+    assert got == sorted([(1, "0xcc", "01/2018", 100)] * 2 + [(1, "0xcc", "02/2018", 10)] * 2
+                         + [(2, "0xcc", "01/2018", 100), (2, "0xcc", "02/2018", 10), (2, "0xdd", "02/2018", 30)])

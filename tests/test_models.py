@@ -33,4 +33,7 @@ def test_backtest_covers_the_held_out_months(spark):
     rows = jobs.monthly_tx_forecast_backtest(spark, LARGEST).orderBy("month").collect()
     assert sorted(r.month for r in rows) == ["01/2019", "11/2018", "12/2018"]
     assert all(r.actual > 0 and r.forecast_tx_count > 0 and r.abs_pct_error >= 0 for r in rows)
-    assert sum(r.abs_pct_error for r in rows) / len(rows) < 1.0
+    last = tables.read_transactions(spark, LARGEST).where(
+        "date_trunc('month', timestamp_seconds(block_timestamp)) = timestamp'2018-10-01'").count()
+    repeated = sum(abs(last - r.actual) / r.actual for r in rows)
+    assert sum(r.abs_pct_error for r in rows) < repeated
