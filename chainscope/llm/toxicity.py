@@ -17,13 +17,14 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from chainscope.llm.texts import map_texts
+from chainscope.operators.lineage import cut_lineage
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that serve as priors, shortest first.
@@ -169,14 +170,27 @@ def _fit_extremes(best: np.ndarray, lengths: np.ndarray) -> tuple[float, float]:
     return rate, float(scale_at(rate))
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression on two features by Newton's method, lightly regularised."""
+def _measure_evidence(model: ToxicityModel) -> Callable:
+    """(toxic, weight, best, together) rows: the evidence in the segments of each scanned document."""
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.evidence(n.as_py(), sums.as_py()) for n, sums in zip(batch.column("n"), batch.column("sums"))]
+            best, together = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), batch.column("weight"), pa.array(best, pa.float64()), pa.array(together, pa.float64())],
+                names=["toxic", "weight", "best", "together"])
+    return measured
+
+
+def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression on two features by Newton's method, lightly regularised. A row counts
+    as `weight` rows."""
     design, w = np.column_stack((np.ones(len(x)), x)), np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
         penalty = np.array([1e-3, 1e-2, 1e-2])
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + np.diag(penalty)
-        step = np.linalg.solve(hessian, design.T @ (y - p) - penalty * w)
+        hessian = (design * (weight * p * (1 - p))[:, None]).T @ design + np.diag(penalty)
+        step = np.linalg.solve(hessian, design.T @ (weight * (y - p)) - penalty * w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
@@ -185,8 +199,9 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
 
 def labelled_sample(labels: DataFrame, max_labelled: int = 20_000, doc_id: str = "doc_id",
                     label: str = "toxic") -> DataFrame:
-    """At most `max_labelled` labelled documents (`doc_id`, `toxic`), half of them toxic if there
-    are that many, chosen by a hash of the id, so that the same ones are chosen every time.
+    """At most `max_labelled` labelled documents (`doc_id`, `toxic`, `weight`), half of them toxic if
+    there are that many, chosen by a hash of the id, so that the same ones are chosen every time.
+    `weight` is how many labelled documents of its kind each one stands for.
 
     A document labelled more than once is toxic if any of its labels says so.
     """
@@ -194,7 +209,9 @@ def labelled_sample(labels: DataFrame, max_labelled: int = 20_000, doc_id: str =
         .groupBy(F.col(doc_id).alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("toxic"))
     half = lambda value: once.where(F.col("toxic") == value) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled // 2)
-    return half(0).unionByName(half(1))
+    stands_for = F.greatest(F.lit(1.0), F.count(F.lit(1)) / F.lit(max_labelled // 2))
+    weights = once.groupBy("toxic").agg(stands_for.alias("weight"))
+    return half(0).unionByName(half(1)).join(F.broadcast(weights), "toxic")
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_features: int = 200_000,
@@ -203,12 +220,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
 
     It is fitted on a sample of at most `max_labelled` labelled documents and keeps the
     `max_features` words and word beginnings that tell most, so the sample's ids and the model
-    are small enough to send to every task whatever the size of the corpus. Without labelled
-    documents of both kinds, every text scores 0.
+    are small enough to send to every task whatever the size of the corpus. The sample is weighted
+    back to the share of toxic documents among all labelled ones, so a score means the same at
+    every size. Without labelled documents of both kinds, every text scores 0.
     """
     chosen = labelled_sample(labels, max_labelled)
     sample = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
-        .join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
+        .join(F.broadcast(chosen), "doc_id").select("toxic", "weight", "text")
     counts = sample.select("toxic", "text").mapInArrow(_count_features, "feature string, clean bigint, toxic bigint") \
         .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = counts.withColumn("is_word", ~F.col("feature").endswith("*"))
@@ -225,16 +243,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     def scan() -> Callable:
         def scanned(value: str | None) -> tuple[int, list[float]]:
             n, found = model.segments(value or "")
-            return n, sorted((s for _, _, s in found), reverse=True)[:50]
+            return n, [s for _, _, s in found]
         return scanned
 
-    rows = map_texts(sample.select("toxic", "text"), "text", "n int, sums array<double>", scan).toPandas()
-    toxic, lengths = rows["toxic"].to_numpy(), rows["n"].to_numpy(float)
-    best = np.array([s[0] if len(s) else 0.0 for s in rows["sums"]])
-    clean = (toxic == 0) & (lengths > 0)
-    model.rate, model.scale = _fit_extremes(best[clean], lengths[clean])
-    x = np.array([model.evidence(int(n), list(s)) for n, s in zip(lengths, rows["sums"])])
-    model.curve = _fit_curve(x, toxic.astype(float))
+    scans = cut_lineage(map_texts(sample, "text", "n int, sums array<double>", scan))
+    clean = scans.where("toxic = 0 and n > 0").select("n", F.coalesce(F.array_max("sums"), F.lit(0.0)).alias("best")).toPandas()
+    model.rate, model.scale = _fit_extremes(clean["best"].to_numpy(), clean["n"].to_numpy(float))
+    rows = scans.mapInArrow(_measure_evidence(replace(model, counts={}, _scores=None)),
+                            "toxic int, weight double, best double, together double").toPandas()
+    model.curve = _fit_curve(rows[["best", "together"]].to_numpy(), rows["toxic"].to_numpy(float), rows["weight"].to_numpy())
     return model
 
 

@@ -106,6 +106,17 @@ def test_toxicity_finds_the_passage(spark, odd):
     assert {r["predicted"] for r in toxicity.score_toxicity(docs, unlearned).collect()} == {0}
 
 
+def test_toxicity_means_the_same_when_the_sample_is_cut(spark):
+    # Made-up texts: every toxic one has the word, and so have more than twice as many clean ones.
+    plain = "some plain words about nothing at all and more of them".split()
+    rows = [(i, " ".join(plain[i % 7:] + (["grotesque"] if i % 8 == 0 or i % 20 == 1 else []) + plain), int(i % 20 == 1))
+            for i in range(1200)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id bigint, toxic int")
+    whole, cut = (toxicity.train_toxicity(docs, labels, max_labelled=n) for n in (20_000, 120))
+    assert [whole.score(t)[1] for _, t, _ in rows] == [cut.score(t)[1] for _, t, _ in rows] == [0] * len(rows)
+
+
 def test_maximal_segments_match_brute_force():
     import numpy as np
     random = np.random.default_rng(3)
