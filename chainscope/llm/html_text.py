@@ -28,6 +28,8 @@ STATES = {"yes": MAIN, "no": BOILERPLATE, "mixed": MIXED}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text of the page.
 UNSEEN = frozenset("head script style noscript template svg math iframe object canvas select button textarea title".split())
+#: Elements that may stand in the head; anything else ends it.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = frozenset("html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table tbody td "
                    "tfoot th thead tr ul".split())
@@ -80,7 +82,16 @@ class PageTree(HTMLParser):
             self.nodes.append(Node(parent, ("text " + ", ".join(form),), self.nodes[parent].label, text))
         self.run, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """Close a head left open, once something of the page itself begins directly in it."""
+        if self.open[-1][0] == "head":
+            self.close_from(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.end_open({"head"}, {"template"})
+        elif tag not in HEAD_CONTENT:
+            self.end_head()
         if tag in VOID:
             if tag == "br":
                 self.run.append(" ")
@@ -131,6 +142,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.run.append(data)
             self.linked += len(data) if self.links else 0

@@ -149,6 +149,19 @@ def test_page_text(spark):
         [(1, want, len(want))] * 2 + [(2, "", 0), (3, "", 0), (None, "", 0), (4, "", 0)]
 
 
+def test_a_head_left_open_ends_where_the_page_begins():
+    # Made-up pages without </head>.
+    article = "<div class=post-content><h1>A title</h1><p>First paragraph, which is long enough.</div>"
+    head = "<html><head><meta charset=utf-8><title>t</title><style>p {}</style><noscript><img src=x></noscript>"
+    model = html_text.default_model()
+    want = model.main_text(f"{head}</head><body>{article}")
+    assert want == "A title\n\nFirst paragraph, which is long enough."
+    for begin in ("<body>", "", "<noscript><body>", "<head><body>", "</head><body>"):
+        assert model.main_text(head + begin + article) == want
+    runs = lambda page: [n.text for n in html_text.PageTree(page).nodes if n.text is not None]
+    assert runs(f"{head}Plain words") == runs(f"{head}<b>Plain words</b>") == ["Plain words"]
+
+
 def test_page_model_on_pages_it_has_not_seen():
     right = total = 0
     model = html_text.default_model()
