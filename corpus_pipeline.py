@@ -30,8 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_undetermined_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in some language: those without a single letter go."""
+    """Documents written in some language: those without a single letter go. Where no document
+    names its language, there is none to compare with, and every document with a letter stays."""
     model = train_language_filter(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     kept = docs.select(*COLUMNS, F.col("text").alias("read"))
     return identify_language(kept, model, text="read").where(F.col("lang_pred") != UNDETERMINED).select(*COLUMNS)
 
