@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from chainscope.llm.texts import map_texts
 UNDETERMINED = "und"
 NGRAM = 4
 PROBES = 3
+#: Known n-grams that a text is granted when it is judged whether it is in any learned language: a
+#: few unknown words alone say little.
+GRANTED = 3
 #: n-grams of a long text that are hashed at a time.
 BLOCK = 1 << 20
 
@@ -71,12 +74,14 @@ def ngram_hashes(text: str) -> Iterator[np.ndarray]:
 @dataclass(frozen=True)
 class LanguageFilter:
     """`slots` holds one row of bitmasks per 64 languages; `false_positives` the chance that an
-    n-gram absent from a language is still reported for it; `default` the commonest language,
-    for texts none of whose n-grams is known."""
+    n-gram absent from a language is still reported for it; `coverage` the share of the n-grams of
+    a language's labelled texts that its filter holds; `default` the commonest language, for texts
+    none of whose n-grams is known."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
     false_positives: np.ndarray
+    coverage: np.ndarray
     default: str
 
     def masks(self, hashes: np.ndarray) -> np.ndarray:
@@ -87,8 +92,12 @@ class LanguageFilter:
             found &= self.slots[:, ((hashes >> np.uint64(20 * probe)) & size).astype(np.int64)]
         return found
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of the corrected counts of all languages."""
+    def predict(self, text: str | None, least_known: float = 0.0) -> tuple[str, float]:
+        """The language and its share of the corrected counts of all languages.
+
+        A text that has less than `least_known` of the known n-grams usual in its language is in
+        none.
+        """
         total, hits = 0, np.zeros(len(self.languages))
         for hashes in ngram_hashes(text or ""):
             total += len(hashes)
@@ -98,10 +107,10 @@ class LanguageFilter:
         if not self.languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         corrected = np.maximum(0.0, (hits - total * self.false_positives) / (1 - self.false_positives))
-        if not corrected.any():
-            return self.default, 0.0
-        best = int(np.argmax(corrected))
-        return self.languages[best], float(corrected[best] / corrected.sum())
+        best = int(np.argmax(corrected)) if corrected.any() else self.languages.index(self.default)
+        if corrected[best] + GRANTED < least_known * total * self.coverage[best]:
+            return UNDETERMINED, 0.0
+        return self.languages[best], float(corrected[best] / (corrected.sum() or 1.0))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,16 +155,19 @@ def train_language_filter(labelled: DataFrame, min_rate: float = 1e-5, min_ratio
             slots[i // 64, at] |= np.uint64(1 << i % 64)
     filled = np.array([np.count_nonzero(slots[i // 64] & np.uint64(1 << i % 64)) for i in range(len(languages))])
     default = min(languages, key=lambda lang: (-sizes[lang], lang)) if languages else UNDETERMINED
-    return LanguageFilter(languages, slots, (filled / slots.shape[1]) ** PROBES, default)
+    coverage = kept.groupby("lang")["rate"].sum().reindex(languages).to_numpy(float)
+    return LanguageFilter(languages, slots, (filled / slots.shape[1]) ** PROBES, coverage, default)
 
 
-def identify_language(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageFilter, text: str = "text", least_known: float = 0.0) -> DataFrame:
     """`docs` without `text` and with `lang_pred` and `score` (0 to 1) for every row.
 
     A NULL text, or one without any letter, is `und` with score 0; so is every text when the
     model has learned no language. A text of letters none of whose n-grams is known gets the
-    commonest language with score 0. Equal counts go to the first language by name. Columns of
-    `docs` named like an output are replaced.
+    commonest language with score 0. Equal counts go to the first language by name. With
+    `least_known` above 0, a text that has less than this part of the known n-grams usual in its
+    language is `und` too. Columns of `docs` named like an output are replaced.
     """
     clashing = [c for c in ("lang_pred", "score") if c in docs.columns]
-    return map_texts(docs.drop(*clashing), text, "lang_pred string, score double", lambda: model.predict)
+    return map_texts(docs.drop(*clashing), text, "lang_pred string, score double",
+                     lambda: partial(model.predict, least_known=least_known))

@@ -20,6 +20,9 @@ from chainscope.operators.lineage import write_and_reread
 from chainscope.sources.tables import table_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: The part of the known n-grams usual in its language that a document must have. Labelled documents
+#: have a fifth at the very least, random letters a hundredth.
+LEAST_KNOWN = 0.1
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,13 +33,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_undetermined_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in some language: those without a single letter go. Where no document
-    names its language, there is none to compare with, and every document with a letter stays."""
+    """Documents written in one of the languages that documents name. Those without a letter go,
+    and those of random strings, encoded data or unknown scripts; a missing language is filled in.
+    Where no document names its language, there is none to compare with, and every document with a
+    letter stays."""
     model = train_language_filter(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     kept = docs.select(*COLUMNS, F.col("text").alias("read"))
-    return identify_language(kept, model, text="read").where(F.col("lang_pred") != UNDETERMINED).select(*COLUMNS)
+    return identify_language(kept, model, text="read", least_known=LEAST_KNOWN) \
+        .where(F.col("lang_pred") != UNDETERMINED) \
+        .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+import random
+
 import corpus_pipeline
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -13,3 +16,16 @@ def test_documents_stay_when_none_names_its_language(spark):
     kept = corpus_pipeline.drop_undetermined_language(spark, docs, "")
     assert kept.columns == list(corpus_pipeline.COLUMNS)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+
+
+def test_documents_in_no_language_go_and_missing_languages_are_filled_in(spark):
+    # Made-up documents; the encoded ones are random bytes.
+    english, french = "the thing that was then here with them", "le chat est dans la maison avec nous"
+    noise = random.Random(5)
+    encoded = [base64.b64encode(noise.randbytes(600)).decode(), " ".join("".join(noise.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(50))]
+    rows = [(english, "en"), (french, "fr")] * 5 + [("that thing here", None), ("la maison est", None), ("Hm", None)]
+    rows += [(text, None) for text in (*encoded, "ያልታወቀ ጽሑፍ " * 20, "12 !?")]
+    docs = spark.createDataFrame([(i, t, lang, "web", len(t)) for i, (t, lang) in enumerate(rows)], SCHEMA)
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.drop_undetermined_language(spark, docs, "").collect()}
+    assert sorted(kept) == list(range(13))
+    assert [kept[i] for i in (0, 1, 10, 11)] == ["en", "fr", "en", "fr"]
