@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from chainscope.operators.lineage import cut_lineage
 from chainscope.operators.ranking import rank_all
 
-#: Words of the documents that one task rounds together.
-ROUNDED_WORDS = 2_000_000
+#: Words, rows and bytes of text of the documents that one task rounds together, on average.
+ROUNDED_WORDS, ROUNDED_ROWS, ROUNDED_BYTES = 2_000_000, 500_000, 64_000_000
 NEWTON_STEPS = 60
 SOLVED = ("source_size", "target", "copies")
 
@@ -67,14 +67,17 @@ def mix_sources(docs: DataFrame, most: float = 3.0, source: str = "source", size
     table gives an empty result. Columns of `docs` named like an output are replaced.
     """
     docs = docs.drop(*SOLVED).withColumn(size, F.coalesce(F.col(size), F.lit(0)).cast("bigint"))
-    sizes = cut_lineage(docs.groupBy(F.col(source).alias("_source")).agg(F.sum(size).alias("source_size")))
+    held = [F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c, kind in docs.dtypes if kind in ("string", "binary")]
+    groups = F.greatest(F.lit(1), F.ceil(F.sum(size) / ROUNDED_WORDS), F.ceil(F.count(F.lit(1)) / ROUNDED_ROWS),
+                        F.ceil(F.sum(sum(held, F.lit(0))) / ROUNDED_BYTES))
+    sizes = cut_lineage(docs.groupBy(F.col(source).alias("_source"))
+                        .agg(F.sum(size).alias("source_size"), groups.alias("_groups")))
     ranked = rank_all(sizes, [F.col("_source").asc_nulls_last()], "_rank").withColumn("weight", (F.col("_rank") - 1) % 3 + 1)
-    solved = solve_rates(capped_targets(cut_lineage(ranked), most)).select("_source", "source_size", "target", "rate")
+    solved = solve_rates(capped_targets(cut_lineage(ranked), most)).select("_source", "source_size", "target", "rate", "_groups")
 
-    groups = F.greatest(F.lit(1), F.ceil(F.col("source_size") / ROUNDED_WORDS))
     rated = docs.join(solved, docs[source].eqNullSafe(solved["_source"])).drop("_source") \
         .withColumn("_order", F.xxhash64(*[c for c, kind in docs.dtypes if "map" not in kind])) \
-        .withColumn("_group", F.pmod("_order", groups))
+        .withColumn("_group", F.pmod("_order", "_groups")).drop("_groups")
     result = StructType(docs.schema.fields + StructType.fromDDL("source_size bigint, target double, copies int").fields)
 
     def rounded(table: pa.Table) -> pa.Table:

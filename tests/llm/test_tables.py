@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import GroupedData, functions as F
 
 from chainscope.llm import fingerprints, jaccard, mixture, nearest
 
@@ -100,6 +100,22 @@ def test_mixture_meets_targets(spark):
     assert mixture.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_rounded_together_are_bounded(spark, monkeypatch):
+    # Made-up documents: many without words in one source, few long ones without spaces in another.
+    rows = [(i, "empty", None, 0) for i in range(4000)] + [(i, "unspaced", "文" * 1000, 1) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, size int")
+    monkeypatch.setattr(mixture, "ROUNDED_ROWS", 500)
+    monkeypatch.setattr(mixture, "ROUNDED_BYTES", 150_000)
+    groups = []
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda grouped, *_: groups.append(grouped.count()))
+    mixture.mix_sources(docs)
+    counts = {}
+    for row in groups[0].collect():
+        counts.setdefault(row["source"], []).append(row["count"])
+    assert len(counts["empty"]) == 8 and max(counts["empty"]) < 700
+    assert len(counts["unspaced"]) == 9 and max(counts["unspaced"]) < 80
+
+
 def test_fingerprints(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(4))
