@@ -48,15 +48,17 @@ def drop_undetermined_language(spark: SparkSession, docs: DataFrame, data_dir: s
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by a Jaccard similarity of 0.8 or more on five-word
-    n-grams: the one with the smallest id. Rows that repeat that id are reduced to one; documents
-    without an id or without words have no group and stay."""
-    groups = link_similar(docs, k=5, percent=80)
-    dropped = groups.where((F.col("component_id") != F.col("doc_id")) & F.col("component_id").isNotNull()) \
-        .select("doc_id").distinct()
-    repeated = groups.where("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    kept = docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*COLUMNS)
+    n-grams: the one with the smallest id, where a missing id comes last. Documents are told apart
+    by id and text, so different texts under one id are judged each for itself; rows that repeat
+    both are reduced to one. Documents without words have no group and stay."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.md5("text")).alias("digest"))
+    keyed = docs.select(*COLUMNS, key.alias("key"))
+    groups = link_similar(keyed, k=5, percent=80, doc_id="key").withColumnRenamed("doc_id", "key").where("n_shingles > 0")
+    dropped = groups.where(F.col("component_id") != F.col("key")).select("key").distinct()
+    repeated = groups.where(F.col("component_id") == F.col("key")).groupBy("key").count().where("count > 1")
+    kept = keyed.join(dropped, "key", "left_anti")
+    once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return kept.join(repeated, "key", "left_anti").unionByName(once).select(*COLUMNS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,3 +29,13 @@ def test_documents_in_no_language_go_and_missing_languages_are_filled_in(spark):
     kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.drop_undetermined_language(spark, docs, "").collect()}
     assert sorted(kept) == list(range(13))
     assert [kept[i] for i in (0, 1, 10, 11)] == ["en", "fr", "en", "fr"]
+
+
+def test_near_duplicates_are_judged_by_row(spark):
+    # Made-up texts without a word in common.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(1, one), (2, one), (2, two), (2, three), (2, three), (None, one), (None, four), (None, four), (None, " "), (None, " "), (3, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    want = [(1, one), (2, two), (2, three), (None, four), (None, " "), (None, " "), (3, None)]
+    assert sorted(kept, key=repr) == sorted(want, key=repr)
