@@ -10,6 +10,7 @@ from chainscope.llm.bpe import Vocabulary, decode_tokens, encode_texts, load_voc
 from chainscope.llm.html_text import extract_main_text
 from chainscope.llm.jaccard import link_similar
 from chainscope.llm.language import identify_language, train_language_filter
+from chainscope.llm.licenses import LICENSE_NAMES, LICENSE_NOTICES, scan_licenses
 from chainscope.llm.mixture import count_words, mix_sources
 from chainscope.llm.nearest import nearest_vectors
 from chainscope.llm.packing import pack_tokens
@@ -83,3 +84,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or grants, and where it names them."""
+    found = scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"), LICENSE_NAMES + LICENSE_NOTICES)
+    names = F.filter("licenses", lambda place: place["wording"] < len(LICENSE_NAMES))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+    starts = F.transform(names, lambda place: place["start"])
+    return found.select("doc_id", "n_words", F.size(names).cast("bigint").alias("n_base"),
+                        F.array_min(starts).cast("bigint").alias("first_word"), F.array_max(starts).cast("bigint").alias("last_word"),
+                        labels(names).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("licenses", lambda place: place["covered"])), F.lit(0.0)).alias("score"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -14,14 +14,14 @@ from pyspark.sql.types import StructType
 PART = 4_000_000
 
 
-def map_texts(df: DataFrame, text: str, outputs: str, make: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
-    """`df` without its `text` column and with the `outputs` (a DDL list of columns) computed
-    from each text.
+def map_text_blocks(df: DataFrame, text: str, outputs: str, make: Callable[[], Callable[[list[str | None]], Iterable[tuple]]]) -> DataFrame:
+    """`df` without its `text` column and with the `outputs` (a DDL list of columns) computed from
+    each text.
 
-    `make` runs once per task and returns the function that gives a text's output values. One
-    text is held as a Python object at a time, and results are handed on after every `PART`
-    characters, so memory depends on the longest text and not on the rows of a batch. The columns of `df` other than `text` pass through as Arrow arrays,
-    NULLs and 64-bit integers included.
+    `make` runs once per task and returns the function that gives the output values of each of a
+    list of texts. A list ends once it has `PART` characters, so memory depends on the longest
+    text and not on the rows of a batch. The columns of `df` other than `text` pass through as
+    Arrow arrays, NULLs and 64-bit integers included.
     """
     kept = [field for field in df.schema.fields if field.name != text]
     added = StructType.fromDDL(outputs).fields
@@ -31,20 +31,28 @@ def map_texts(df: DataFrame, text: str, outputs: str, make: Callable[[], Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            start, values, size = 0, [], 0
+            start, texts, size = 0, [], 0
             for row, value in enumerate(batch.column(text), 1):
-                plain = value.as_py()
-                size += len(plain or "")
-                values.append(compute(plain))
+                texts.append(value.as_py())
+                size += len(texts[-1] or "")
                 if size >= PART or row == batch.num_rows:
                     done = batch.slice(start, row - start)
-                    arrays = [pa.array(column, kind) for column, kind in zip(zip(*values), types)]
+                    arrays = [pa.array(column, kind) for column, kind in zip(zip(*compute(texts)), types)]
                     yield pa.RecordBatch.from_arrays([done.column(f.name) for f in kept] + arrays, names=names)
-                    start, values, size = row, [], 0
+                    start, texts, size = row, [], 0
 
     return df.mapInArrow(run, StructType(kept + added))
 
 
+def map_texts(df: DataFrame, text: str, outputs: str, make: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
+    """As `map_text_blocks`, with a function that takes one text."""
+    def make_blocks() -> Callable:
+        compute = make()
+        return lambda texts: map(compute, texts)
+
+    return map_text_blocks(df, text, outputs, make_blocks)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold 0 .. folds-1 of a document, from the CRC-32 of its id as text; NULL for a NULL id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
