@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from chainscope.plans import activity, contracts, miners, models, network, quality, reports, scams, steps, storage
+from chainscope.plans import accounts, activity, contracts, enriched, miners, models, network, quality, reports, scams, steps, storage
 from chainscope.operators.lineage import write_and_reread
 from chainscope.session import fresh_dir
 from chainscope.sinks import json_result, run_folder
@@ -100,6 +100,16 @@ def monthly_new_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.monthly_new_senders(_txs(spark, data_dir))
 
 
+def sender_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the senders who joined in a month still send transactions in each later month."""
+    return activity.sender_cohort_retention(_txs(spark, data_dir))
+
+
+def monthly_sender_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senders that any two months share, estimated from a stored summary of each month."""
+    return activity.sender_overlap(write_and_reread(activity.sender_summaries(_txs(spark, data_dir)), "sender-summaries"))
+
+
 def top_senders_by_value(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k sender texts with the largest exact sum of valid value."""
     return activity.top_senders_by_value(_txs(spark, data_dir), k)
@@ -337,8 +347,48 @@ def reconcile_block_tx_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_block_tx_counts(*_tables(spark, data_dir, "blocks", "txs"))
 
 
+# Addresses and clean transactions
+
+def address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address's balance: value received and sent, fees paid, and fees earned by mining."""
+    return accounts.address_balances(*_tables(spark, data_dir, "txs", "blocks"))
+
+
+def address_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address's history as sessions of activity with less than three days of silence."""
+    return accounts.address_activity_sessions(*_tables(spark, data_dir, "txs", "blocks"))
+
+
+def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean transactions table with fees, miners and marks, written by month and read back."""
+    root = fresh_dir(spark, "enriched")
+    enriched.write_enriched_transactions(
+        enriched.enrich_transactions(*_tables(spark, data_dir, "txs", "blocks", "contracts", "scams")), root)
+    return enriched.read_enriched_transactions(spark, root)
+
+
+def contract_listing_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction to a contract with the contract's listing at that time."""
+    return contracts.contract_listing_in_force(*_tables(spark, data_dir, "txs", "contracts"))
+
+
+def contracts_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of contracts that at least a hundredth of all contract users use."""
+    return contracts.contracts_used_together(*_tables(spark, data_dir, "txs", "contracts"))
+
+
 # Transfer graph
 
+def wash_trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that passed value round in a circle within a month, with their ring."""
+    return network.wash_trading_rings(*_tables(spark, data_dir, "txs", "blocks"))
+
+
+def address_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address with its core number in the transfer network."""
+    return network.address_core_numbers(_txs(spark, data_dir))
+
+
 def scam_fund_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses reached from listed scam addresses along transfers of a positive valid value, with
     the fewest hops (1..max_hops); the listed addresses themselves are left out."""
@@ -405,15 +455,11 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_run_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly counts and value ratios written as two named results of one run folder."""
+    """The monthly counts and two-decimal value ratios written as two named results of one run folder."""
     root, run_time = _report_target(spark, "run-folder")
     report = reports.time_analysis(reports.roll_up(_txs(spark, data_dir)))
     try:
-        return run_folder.write_run_folder(spark, root, run_time, {
-            "monthly_transactions": report.results["monthly_transactions"],
-            "average_transactions": run_folder.NamedResult(
-                report.results["monthly_transactions"].frame, "month_start", ["month", "value_ratio"]),
-        })
+        return run_folder.write_run_folder(spark, root, run_time, report.results)
     finally:
         report.release()
 

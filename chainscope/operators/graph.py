@@ -1,4 +1,4 @@
-"""Graph algorithms over edge DataFrames: bounded BFS, connected components, PageRank.
+"""Graph algorithms over edge DataFrames: bounded BFS, connected components, cycles, PageRank, cores.
 
 Each algorithm is a loop of joins and aggregations whose state is a DataFrame, checkpointed to
 the shared folder every round so that neither the plan nor the lineage grows with the number
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from chainscope.operators.lineage import cut_lineage
 from chainscope.session import fresh_dir
@@ -169,3 +169,76 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             _forget_table(ranks.sparkSession, table)
             return ranks.select("node", "rank")
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """The edges left when nodes without an edge in or without one out are taken away until none is left.
+    They cannot be on a cycle."""
+    left, count = edges, edges.count()
+    while count:
+        sources, targets = left.select(F.col("src").alias("dst")).distinct(), left.select(F.col("dst").alias("src")).distinct()
+        left = cut_lineage(left.join(sources, "dst", "left_semi").join(targets, "src", "left_semi").select("src", "dst"))
+        before, count = count, left.count()
+        if count == before:
+            break
+    return left
+
+
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` on a cycle of two or more nodes, with the smallest node of its component: those that
+    lead to each other along the edges (`src`, `dst`).
+
+    In every round each node learns the smallest node that leads to it and the smallest one it leads to,
+    forwards and backwards at once. Where both are the same node, it names the component. Nodes of
+    one component always learn the same, so edges between nodes that differ are dropped, and the rest
+    goes on. The smallest node left always completes its component, so the rounds end.
+    """
+    left = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    found = None
+    while not (left := _without_dead_ends(left)).isEmpty():
+        arcs = cut_lineage(left.select(F.col("src").alias("node"), F.col("dst").alias("other"), F.lit(True).alias("forward"))
+                           .unionByName(left.select(F.col("dst").alias("node"), F.col("src").alias("other"), F.lit(False).alias("forward"))))
+        labels = cut_lineage(arcs.select("node").distinct().select("node", F.col("node").alias("before"), F.col("node").alias("after")))
+        changed = True
+        while changed:
+            learned = arcs.join(labels, "node").groupBy(F.col("other").alias("node")).agg(
+                F.min(F.when(F.col("forward"), F.col("before"))).alias("new_before"),
+                F.min(F.when(~F.col("forward"), F.col("after"))).alias("new_after"))
+            before, after = F.least("before", "new_before"), F.least("after", "new_after")
+            labels = cut_lineage(labels.join(learned, "node").select(
+                "node", before.alias("before"), after.alias("after"),
+                ((before != F.col("before")) | (after != F.col("after"))).alias("changed")))
+            changed = not labels.where("changed").isEmpty()
+            labels = labels.drop("changed")
+        complete = labels.where(F.col("before") == F.col("after")).select("node", F.col("before").alias("component"))
+        found = complete if found is None else found.unionByName(complete)
+        undecided = labels.where(F.col("before") != F.col("after"))
+        ends = [undecided.select(F.col("node").alias(end), F.struct("before", "after").alias(f"of_{end}")) for end in ("src", "dst")]
+        left = cut_lineage(left.join(ends[0], "src").join(ends[1], "dst").where(F.col("of_src") == F.col("of_dst")).select("src", "dst"))
+    return edges.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0) if found is None else found
+
+
+def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` with its number of `neighbours` and its `core`: the largest k for which it belongs to a
+    set of nodes that each have k neighbours or more within the set. Edges (`a`, `b`) have no direction.
+
+    Every node starts with its number of neighbours as an upper bound. In each round it lowers the bound
+    to the largest k for which k neighbours have bounds of k or more, until no bound changes. A node
+    gets its neighbours' bounds as counts by value, so a hub is a few rows, not one for each neighbour.
+    """
+    pairs = edges.where(F.col("a") != F.col("b"))
+    arcs = cut_lineage(pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    bounds = cut_lineage(arcs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("neighbours"))
+                         .withColumn("core", F.col("neighbours")))
+    downwards = Window.partitionBy("b").orderBy(F.desc("core"))
+    changed = True
+    while changed:
+        seen = arcs.join(bounds.select(F.col("node").alias("a"), "core"), "a").groupBy("b", "core").agg(F.count(F.lit(1)).alias("n"))
+        lower = seen.withColumn("as_high", F.sum("n").over(downwards)) \
+            .groupBy(F.col("b").alias("node")).agg(F.max(F.least("core", "as_high")).alias("lower"))
+        bounds = cut_lineage(bounds.join(lower, "node").select(
+            "node", "neighbours", F.least("core", "lower").alias("core"), (F.col("lower") < F.col("core")).alias("changed")))
+        changed = not bounds.where("changed").isEmpty()
+        bounds = bounds.drop("changed")
+    return nodes.select("node").distinct().join(bounds, "node", "left") \
+        .select("node", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbours", "core")])

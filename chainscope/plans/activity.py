@@ -253,3 +253,52 @@ MONTHLY_NEW_SENDERS_SQL = """
 SELECT strftime(make_timestamp(first_ts * 1000000), '%m/%Y') AS month, count(*) AS new_senders
 FROM (SELECT from_address, min(block_timestamp) AS first_ts FROM ledger_txs GROUP BY 1) GROUP BY 1
 """
+
+
+def sender_cohort_retention(txs: DataFrame) -> DataFrame:
+    """How many of the senders who joined in a month are active in it and in each later month.
+
+    A sender's months become one short array, so the transactions are shuffled once, combined
+    to a row per task, sender and month; cohorts are then counted from a row per sender.
+    """
+    months = F.array_sort(F.collect_set(month_start("block_timestamp")))
+    joined = F.element_at("months", 1)
+    active = txs.groupBy("from_address").agg(months.alias("months")) \
+        .select(joined.alias("cohort"), F.explode("months").alias("month"))
+    later = F.months_between("month", "cohort").cast("int")
+    counts = active.groupBy("cohort", later.alias("months_later")).agg(F.count(F.lit(1)).alias("active_senders"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_senders"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).select(
+        month_label("cohort").alias("cohort_month"), "months_later", "active_senders", "cohort_size",
+        ratio("active_senders", "cohort_size").alias("retention"))
+
+
+SENDER_COHORT_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT from_address, date_trunc('month', make_timestamp(block_timestamp * 1000000)) AS month FROM ledger_txs),
+joined AS (SELECT *, min(month) OVER (PARTITION BY from_address) AS cohort FROM active),
+sizes AS (SELECT cohort, count(DISTINCT from_address) AS cohort_size FROM joined GROUP BY 1)
+SELECT strftime(cohort, '%m/%Y') AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later,
+       count(*) AS active_senders, cohort_size, count(*) / cohort_size AS retention
+FROM joined JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+
+def sender_summaries(txs: DataFrame, bits: int = 15) -> DataFrame:
+    """One theta sketch of each month's senders: at most 2^bits hashes, however many there are."""
+    return txs.groupBy(_month(txs)).agg(F.theta_sketch_agg("from_address", bits).alias("senders"))
+
+
+def sender_overlap(summaries: DataFrame) -> DataFrame:
+    """The senders that any two months share, estimated from `sender_summaries` alone. With 2^15 hashes
+    the error is about 1% of the larger month's senders.
+
+    Every month is paired with each distance to a later one, so that the pairs come from an ordinary join.
+    """
+    number = F.year("month_start") * 12 + F.month("month_start")
+    months = summaries.withColumn("number", number)
+    apart = months.withColumn("last", F.max("number").over(Window.partitionBy())).where(F.col("number") < F.col("last")) \
+        .select(F.col("month_start").alias("a"), F.col("senders").alias("of_a"), "number", F.explode(F.sequence(F.lit(1), F.col("last") - F.col("number"))).alias("apart"))
+    other = months.select(F.col("month_start").alias("b"), F.col("senders").alias("of_b"), F.col("number").alias("later"))
+    both = F.theta_sketch_estimate(F.theta_intersection("of_a", "of_b"))
+    return apart.join(other, F.col("number") + F.col("apart") == F.col("later")) \
+        .select(month_label("a").alias("month_a"), month_label("b").alias("month_b"), both.cast("double").alias("shared_senders_est"))

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from chainscope.functions.amounts import exact_decimal, parse_wei, ratio, wei_to_ether
 from chainscope.functions.text import is_present
@@ -115,8 +116,8 @@ def busiest_recipients(txs: DataFrame, k: int = 10) -> DataFrame:
 def watchlist_contract_gas(txs: DataFrame, contracts: DataFrame, watchlist: DataFrame | Sequence[str]) -> DataFrame:
     """Gas over pairs for each watch-listed address that is a contract with transactions.
 
-    The watchlist (a list of addresses or a one-column DataFrame of `address`) is a short list
-    chosen by its caller, so it is broadcast as a filter in front of both scans.
+    The watchlist is a list of addresses or a DataFrame with an `address` column, of any length: it filters
+    both scans, and Spark broadcasts it only if it measures it to be small.
     """
     if not isinstance(watchlist, DataFrame):
         watchlist = contracts.sparkSession.createDataFrame([(a,) for a in watchlist], "address string")
@@ -124,10 +125,9 @@ def watchlist_contract_gas(txs: DataFrame, contracts: DataFrame, watchlist: Data
 
 
 def _gas_of(txs: DataFrame, contracts: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Gas and pair counts over contract pairs for a short list of addresses."""
-    chosen = F.broadcast(addresses)
-    watched = contracts.join(chosen, "address", "left_semi")
-    sent = txs.join(chosen, txs["to_address"] == chosen["address"], "left_semi") \
+    """Gas and pair counts over contract pairs for chosen addresses."""
+    watched = contracts.join(addresses, "address", "left_semi")
+    sent = txs.join(addresses, txs["to_address"] == addresses["address"], "left_semi") \
         .groupBy("to_address").agg(F.count(F.lit(1)).alias("n"), F.sum("gas").alias("gas"))
     return _with_weights(sent, watched).groupBy("address").agg(
         F.sum(F.col("gas") * F.col("weight")).alias("total_gas"), F.sum(F.col("n") * F.col("weight")).alias("pairs"))
@@ -346,3 +346,59 @@ SELECT month, address, CAST(wei AS DECIMAL(38,0)) AS total_wei,
          AS share
 FROM r WHERE k = 1
 """
+
+
+def contract_listing_in_force(txs: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each transaction row to a listed contract with the flags of the contract's latest listing that is not
+    later than the transaction; NULL if there was none yet.
+
+    A contract's listings cut time into periods, the first of which has none in force. Every transaction
+    lies in exactly one period of its recipient, so an ordinary join on the address finds it, without
+    gathering the transactions of a busy contract.
+    """
+    flag = lambda name: F.max(name).alias(name)
+    listed = contracts.where(F.col("address").isNotNull()).groupBy("address", F.col("block_timestamp").alias("listed_at")) \
+        .agg(flag("is_erc20"), flag("is_erc721"))
+    dated = listed.where(F.col("listed_at").isNotNull())
+    none_yet = listed.select("address").distinct().select(
+        "address", *[F.lit(None).cast(dated.schema[c].dataType).alias(c) for c in ("listed_at", "is_erc20", "is_erc721")])
+    in_order = Window.partitionBy("address").orderBy(F.col("listed_at").asc_nulls_first())
+    periods = dated.unionByName(none_yet).withColumn("until", F.lead("listed_at").over(in_order))
+    sent = F.timestamp_seconds("block_timestamp")
+    within = (F.col("listed_at").isNull() | (F.col("listed_at") <= sent)) & (F.col("until").isNull() | (F.col("until") > sent))
+    return txs.select("hash", "block_hash", "to_address", "block_timestamp").join(periods, (F.col("to_address") == F.col("address")) & within) \
+        .select("hash", "block_hash", "to_address", "listed_at", "is_erc20", "is_erc721")
+
+
+CONTRACT_LISTING_IN_FORCE_SQL = """
+WITH listed AS (SELECT address, block_timestamp AS listed_at, bool_or(is_erc20) AS is_erc20, bool_or(is_erc721) AS is_erc721
+                FROM ledger_contracts WHERE block_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT t.hash, t.block_hash, t.to_address, l.listed_at, l.is_erc20, l.is_erc721
+FROM (SELECT *, to_timestamp(block_timestamp) AS sent FROM ledger_txs WHERE to_address IN (SELECT address FROM ledger_contracts)) t
+ASOF LEFT JOIN listed l ON l.address = t.to_address AND l.listed_at <= t.sent
+"""
+
+
+def contracts_used_together(txs: DataFrame, contracts: DataFrame, least_percent: int = 1) -> DataFrame:
+    """Sets of contracts that at least `least_percent` of all contract users use, with their lift: how much
+    more often they are used together than if senders chose each by itself.
+
+    Only contracts with that many users can be in such a set, so a sender's others are left out before its
+    contracts are gathered; there are few of them, however many contracts a sender uses.
+    """
+    uses = cut_lineage(txs.where(is_present("to_address")).select("from_address", F.col("to_address").alias("address")).distinct()
+                       .join(distinct_addresses(contracts), "address", "left_semi"))
+    n = uses.select("from_address").distinct().count()
+    least = max(1, -(-n * least_percent // 100))
+    users = cut_lineage(uses.groupBy("address").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= least))
+    baskets = cut_lineage(uses.join(users, "address").groupBy("from_address").agg(F.collect_list("address").alias("items")))
+    rows = baskets.count()
+    if not rows:
+        return txs.sparkSession.createDataFrame([], "contracts string, set_size int, senders bigint, lift double")
+    # The share lies between two whole numbers of senders, so rounding cannot change the result.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / rows, minConfidence=1.0).fit(baskets).freqItemsets \
+        .where(F.size("items") > 1).select(F.array_sort("items").alias("items"), F.col("freq").alias("senders"))
+    shares = found.select("items", "senders", F.explode("items").alias("address")).join(users, "address") \
+        .groupBy("items", "senders").agg(F.sum(F.log(F.col("users") / n)).alias("log_share"))
+    return shares.select(F.array_join("items", ",").alias("contracts"), F.size("items").alias("set_size"), "senders",
+                         (F.col("senders") / n / F.exp("log_share")).alias("lift"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -34,6 +35,7 @@ from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
 from chainscope.plans import miners as miner_plans
 from chainscope.plans import storage as storage_plans
 from chainscope.sinks.run_folder import NamedResult, describe_run_folder, write_run_folder
+from chainscope.sources.export_text import EXPORT_FILES, read_export_table
 from chainscope.sources.files import source_file_size
 
 RESULT_NAMES = [
@@ -75,11 +77,13 @@ def roll_up_recipients(txs: DataFrame) -> DataFrame:
 
 
 def time_analysis(rollup: DataFrame) -> Report:
-    """Monthly counts and value ratios from any `roll_up` of the transactions."""
+    """Monthly counts and value ratios from any `roll_up` of the transactions. Those without a time are in
+    no month, but in the number that the ratios divide by."""
     monthly = _keep(rollup.groupBy("month_start").agg(F.sum("n").alias("tx_count"), F.sum("wei").alias("wei_sum")))
     rows = monthly.select(
         "month_start", month_label("month_start").alias("month"), "tx_count",
-        ratio(F.coalesce("wei_sum", F.lit(0)), F.sum("tx_count").over(Window.partitionBy())).alias("value_ratio"))
+        ratio(F.coalesce("wei_sum", F.lit(0)), F.sum("tx_count").over(Window.partitionBy())).alias("value_ratio")) \
+        .where(F.col("month_start").isNotNull())
     text = rows.withColumn("text", format_two_decimals("value_ratio"))
     return Report(rows.select("month", "tx_count", "value_ratio"), {
         "monthly_transactions": NamedResult(rows, "month_start", ["month", "tx_count"]),
@@ -117,7 +121,7 @@ def scam_analysis(rollup: DataFrame, scams: DataFrame, k: int = 10) -> Report:
     credited = by_address.join(id_weights, "address").groupBy("scam_id") \
         .agg(F.sum(F.col("total_wei") * F.col("m")).alias("total_wei"))
     top = _keep(top_k(credited, [F.desc("total_wei"), F.asc("scam_id")], k))
-    monthly = paid.groupBy("month_start").agg(F.sum("wei").alias("total_wei")) \
+    monthly = paid.where(F.col("month_start").isNotNull()).groupBy("month_start").agg(F.sum("wei").alias("total_wei")) \
         .withColumn("month", month_label("month_start"))
     return Report(top, {
         "lucrative_scam": NamedResult(top, "rank", ["scam_id", "total_wei"]),
@@ -125,12 +129,13 @@ def scam_analysis(rollup: DataFrame, scams: DataFrame, k: int = 10) -> Report:
     }, [paid, top])
 
 
-def gas_analysis(rollup: DataFrame, contracts: DataFrame, k: int = 10, watchlist: Sequence[str] | None = None) -> Report:
+def gas_analysis(rollup: DataFrame, contracts: DataFrame, k: int = 10,
+                 watchlist: DataFrame | Sequence[str] | None = None) -> Report:
     """Contract gas per month, mean contract gas, gas of the watched addresses that are contracts
     (by default the k busiest recipients), and the monthly gas price sum, all from the rollup per
-    recipient."""
+    recipient. The watchlist is a list or a DataFrame with an `address` column, of any length."""
     pairs = rollup.join(listing_weights(contracts), rollup["to_address"] == F.col("address"))
-    monthly = pairs.groupBy("month_start").agg(F.sum(F.col("gas") * F.col("weight")).alias("total_gas")) \
+    monthly = pairs.where(F.col("month_start").isNotNull()).groupBy("month_start").agg(F.sum(F.col("gas") * F.col("weight")).alias("total_gas")) \
         .withColumn("month", month_label("month_start"))
     average = pairs.agg(F.sum(F.col("gas") * F.col("weight")).alias("g"),
                         F.sum(F.col("n") * F.col("weight")).alias("p")) \
@@ -139,9 +144,11 @@ def gas_analysis(rollup: DataFrame, contracts: DataFrame, k: int = 10, watchlist
     if watchlist is None:
         watched_addresses = top_k(rollup.where(is_present("to_address")).groupBy(F.col("to_address").alias("watched"))
                                   .agg(F.sum("n").alias("rows")), [F.desc("rows"), F.asc("watched")], k).select("watched")
+    elif isinstance(watchlist, DataFrame):
+        watched_addresses = watchlist.select(F.col("address").alias("watched"))
     else:
         watched_addresses = rollup.sparkSession.createDataFrame([(a,) for a in watchlist], "watched string")
-    watched = pairs.join(F.broadcast(watched_addresses), F.col("address") == F.col("watched"), "left_semi") \
+    watched = pairs.join(watched_addresses, F.col("address") == F.col("watched"), "left_semi") \
         .groupBy("address").agg(F.sum(F.col("gas") * F.col("weight")).alias("total_gas"))
     gas_price_sum = rollup.groupBy("month_start").agg(F.sum("gas_price").alias("gas_price_sum")) \
         .select(month_label("month_start").alias("month"), F.col("gas_price_sum").cast("decimal(38,0)"))
@@ -184,7 +191,7 @@ def data_overhead_report(spark: SparkSession, blocks: DataFrame, txs: DataFrame,
 
 
 def all_reports(txs: DataFrame, blocks: DataFrame, contracts: DataFrame, scams: DataFrame, k: int = 10,
-                watchlist: Sequence[str] | None = None) -> list[Report]:
+                watchlist: DataFrame | Sequence[str] | None = None) -> list[Report]:
     rollup = roll_up_recipients(txs)
     return [time_analysis(rollup), popular_contracts(rollup, contracts, k), active_miners(blocks, k),
             scam_analysis(rollup, scams, k), gas_analysis(rollup, contracts, k, watchlist), data_overhead(blocks)]
@@ -202,7 +209,7 @@ def publish(spark: SparkSession, report: Report, root: str, run_time: datetime.d
 
 def run_all_reports(spark: SparkSession, txs: DataFrame, blocks: DataFrame, contracts: DataFrame,
                     scams: DataFrame, root: str, run_time: datetime.datetime, resume: bool = False, k: int = 10,
-                    watchlist: Sequence[str] | None = None) -> DataFrame:
+                    watchlist: DataFrame | Sequence[str] | None = None) -> DataFrame:
     """Run the six jobs into `root/<stamp>/`; one row per result: `result_name`, `row_count`.
 
     With `resume`, results an earlier attempt committed are kept and only missing or
@@ -218,3 +225,40 @@ def run_all_reports(spark: SparkSession, txs: DataFrame, blocks: DataFrame, cont
             report.release()
     described = describe_run_folder(spark, root, run_time, RESULT_NAMES)
     return described.select(F.element_at(F.split("relative_path", "/"), -1).alias("result_name"), "row_count")
+
+
+#: Results whose figure is a mean, with the column that holds it unrounded; the others hold exact totals.
+MEANS = {"average_transactions": "value_ratio", "average_gas_used": "avg_gas"}
+
+
+def result_rows(results: dict[str, NamedResult]) -> DataFrame:
+    """The rows of all results in one table: `result_name`, `label`, and either the exact `total` or the
+    unrounded `mean`."""
+    def rows(name: str, result: NamedResult) -> DataFrame:
+        label, figure = result.columns
+        total = F.lit(None) if name in MEANS else F.col(figure)
+        mean = F.col(MEANS[name]) if name in MEANS else F.lit(None)
+        return result.frame.select(F.lit(name).alias("result_name"), F.col(label).cast("string").alias("label"),
+                                   total.cast("decimal(38,0)").alias("total"), mean.cast("double").alias("mean"))
+
+    return reduce(DataFrame.unionByName, [rows(name, result) for name, result in results.items()])
+
+
+def reports_from_exports(spark: SparkSession, text_dir: str, root: str, run_time: datetime.datetime, k: int = 10,
+                         watchlist: DataFrame | Sequence[str] | None = None) -> DataFrame:
+    """Run the six jobs straight from the four text exports in `text_dir` into `root/<stamp>/`, with the byte
+    size of the transactions export beside the fourteen results, and return `result_rows`.
+
+    An empty field is empty text, and empty addresses match each other. A field that does not parse
+    affects only the results that read it.
+    """
+    tables = [read_export_table(spark, text_dir, name) for name in EXPORT_FILES]
+    reports = all_reports(*tables, k=k, watchlist=watchlist)
+    results = {name: result for report in reports for name, result in report.results.items()}
+    size = source_file_size(spark, f"{text_dir.rstrip('/')}/{EXPORT_FILES['ledger_txs']}").withColumn("order", F.lit(0))
+    try:
+        write_run_folder(spark, root, run_time, results | {"transactions_file_size": NamedResult(size, "order", ["file_bytes"])})
+        return cut_lineage(result_rows(results))
+    finally:
+        for report in reports:
+            report.release()

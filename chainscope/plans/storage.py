@@ -37,7 +37,7 @@ HEX_PAYLOAD_BITS_SQL = "SELECT number, " + ", ".join(
     f"CAST(CASE WHEN {c} IS NOT NULL THEN greatest(length({c}) - 2, 0) * 4 END AS BIGINT) AS {c}" for c in HEX_FIELDS) + \
     " FROM (SELECT DISTINCT ON (number) * FROM ledger_blocks)"
 
-_HEX_BODY = r"^(0x)?[0-9a-fA-F]*$"
+_HEX_BODY = r"^(0x)?[0-9a-fA-F]*\z"
 
 
 def hex_field_audit(blocks: DataFrame) -> DataFrame:

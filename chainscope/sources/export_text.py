@@ -96,10 +96,10 @@ def check_lines(lines: DataFrame, target: T.StructType, min_fields: int,
     return lines.select("line", *parsed, reason.alias("reason"))
 
 
-def read_by_position(lines: DataFrame, header: str, fields: list[tuple[str, int, T.DataType]], min_fields: int,
+def read_by_position(lines: DataFrame, header: str, fields: list[tuple[str, int, T.DataType]],
                      wei_fields: Iterable[str] = ()) -> DataFrame:
-    """The chosen fields of every non-header line that has `min_fields` fields, typed; a value that
-    does not parse is NULL, so counts include its row."""
+    """The chosen fields of every non-header line, typed. A value that does not parse, or that a short
+    line lacks, is NULL, so every line stays a row and counts."""
     wei_fields = set(wei_fields)
     split = split_fields()
     values = []
@@ -107,7 +107,7 @@ def read_by_position(lines: DataFrame, header: str, fields: list[tuple[str, int,
         raw = F.get(split, position)
         value = parse_wei(raw) if name in wei_fields else _parse(raw, data_type)
         values.append(value.cast(data_type).alias(name))
-    return drop_header_lines(lines, header).where(F.size(split) >= min_fields).select(*values)
+    return drop_header_lines(lines, header).select(*values)
 
 
 # Fields each report job reads from the exports, by position.
@@ -121,34 +121,32 @@ SCAM_FIELDS = [("scam_id", 0, T.LongType()), ("address", 6, T.StringType())]
 
 
 def read_transaction_fields(lines: DataFrame) -> DataFrame:
-    return read_by_position(lines, schemas.header_line(schemas.TRANSACTIONS), TRANSACTION_FIELDS, 12, ["value"])
+    return read_by_position(lines, schemas.header_line(schemas.TRANSACTIONS), TRANSACTION_FIELDS, ["value"])
 
 
 def read_block_fields(lines: DataFrame) -> DataFrame:
-    return read_by_position(lines, schemas.header_line(schemas.BLOCKS), BLOCK_FIELDS, 13)
+    return read_by_position(lines, schemas.header_line(schemas.BLOCKS), BLOCK_FIELDS)
 
 
 def read_contract_fields(lines: DataFrame) -> DataFrame:
-    return read_by_position(lines, schemas.header_line(schemas.CONTRACTS), CONTRACT_FIELDS, 1)
+    return read_by_position(lines, schemas.header_line(schemas.CONTRACTS), CONTRACT_FIELDS)
 
 
 def read_scam_fields(lines: DataFrame) -> DataFrame:
-    return read_by_position(lines, schemas.header_line(schemas.SCAM_LISTINGS), SCAM_FIELDS, 7)
+    return read_by_position(lines, schemas.header_line(schemas.SCAM_LISTINGS), SCAM_FIELDS)
 
 
-#: Each table's file in a folder of text exports, and how many fields a line must have.
-EXPORT_FILES = {"ledger_txs": ("transactions.csv", 12), "ledger_blocks": ("blocks.csv", 13),
-                "ledger_contracts": ("contracts.csv", 1), "scam_listings": ("scams.csv", 7)}
+#: Each table's file in a folder of text exports.
+EXPORT_FILES = {"ledger_txs": "transactions.csv", "ledger_blocks": "blocks.csv", "ledger_contracts": "contracts.csv",
+                "scam_listings": "scams.csv"}
 
 
 def read_export_table(spark: SparkSession, text_dir: str, name: str) -> DataFrame:
     """A table straight from its text export, with the columns and types of the Parquet table, so
-    that every analysis takes either. Shorter lines than the analyses need are left out."""
-    file, min_fields = EXPORT_FILES[name]
+    that every analysis takes either. Fields that a short line lacks are NULL."""
     schema = schemas.TABLES[name]
-    lines = read_export_lines(spark, f"{text_dir.rstrip('/')}/{file}")
-    return read_by_position(lines, schemas.header_line(schema), [(f.name, i, f.dataType) for i, f in enumerate(schema)],
-                            min_fields)
+    lines = read_export_lines(spark, f"{text_dir.rstrip('/')}/{EXPORT_FILES[name]}")
+    return read_by_position(lines, schemas.header_line(schema), [(f.name, i, f.dataType) for i, f in enumerate(schema)])
 
 
 def ingest_export(lines: DataFrame, header: str, target: T.StructType, min_fields: int, out_dir: str,

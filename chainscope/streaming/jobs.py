@@ -186,3 +186,25 @@ def read_ingested_transactions(spark: SparkSession, output: str) -> DataFrame:
     stored = T.StructType([*schemas.TYPED_TRANSACTIONS.fields, T.StructField(OUTCOME, T.StringType())])
     return spark.read.schema(stored).parquet(output).where(F.col(OUTCOME) == TYPED) \
         .select(*schemas.TYPED_TRANSACTIONS.fieldNames())
+
+
+def confirmed_transactions_stream(spark: SparkSession, landing: str, blocks_landing: str, checkpoint: str, output: str,
+                                  trigger_once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Each (hash, block_hash) passed on once, as soon as both the transaction and its block have arrived.
+
+    Either may come first and be any time late, so both sides are kept as state and none of it expires;
+    only the columns passed on are kept. Copies are dropped before the join.
+    """
+    txs = read_landing(spark, landing, schemas.TRANSACTIONS) \
+        .select("hash", "block_hash", "block_number", "from_address", "to_address", "value").dropDuplicates(["hash", "block_hash"])
+    blocks = read_landing(spark, blocks_landing, schemas.BLOCKS) \
+        .select("number", F.col("hash").alias("of_block"), "miner").dropDuplicates(["number"])
+    confirmed = txs.join(blocks, (F.col("block_number") == F.col("number")) & (F.col("block_hash") == F.col("of_block"))) \
+        .drop("number", "of_block")
+    writer = confirmed.writeStream.outputMode("append").format("parquet").option("path", output)
+    return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
+
+
+def read_confirmed_transactions(spark: SparkSession, output: str) -> DataFrame:
+    fields = "hash string, block_hash string, block_number bigint, from_address string, to_address string, value string, miner string"
+    return spark.read.schema(fields).parquet(output)

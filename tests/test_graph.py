@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict, deque
 
 import duckdb
 
 from chainscope import jobs, schemas
+from chainscope.operators import graph
 from chainscope.plans import network
 from tests.conftest import ODD_DIR as ODD, tx_row
 
@@ -118,3 +120,63 @@ def test_graph_jobs_with_hubs_split_out_are_unchanged(spark, monkeypatch):
     assert set(split) == set(base)
     assert max(abs(split[k] - base[k]) / base[k] for k in base) < 1e-9
     assert sorted(map(tuple, jobs.scam_fund_trace(spark, ODD).collect())) == trace
+
+
+def _reachable(edges, start):
+    """Nodes that one or more edges lead to."""
+    found, waiting = set(), [start]
+    while waiting:
+        node = waiting.pop()
+        for src, dst in edges:
+            if src == node and dst not in found:
+                found.add(dst)
+                waiting.append(dst)
+    return found
+
+
+def test_strongly_connected_components_equal_mutual_reachability(spark):
+    # A chain into a cycle, a cycle of cycles, a loop, and random edges between 25 other nodes.
+    random.seed(6)
+    edges = [(1, 2), (2, 3), (3, 4), (4, 2), (4, 5), (5, 6), (7, 7), (10, 11), (11, 12), (12, 10), (12, 13), (13, 11)]
+    edges += [(random.randint(20, 44), random.randint(20, 44)) for _ in range(45)]
+    leads = {node: _reachable(edges, node) for edge in edges for node in edge}
+    rings = {node: min(other for other in leads[node] if node in leads[other]) for node in leads
+             if any(other != node and node in leads[other] for other in leads[node])}
+    table = spark.createDataFrame(edges + edges[:5], "src int, dst int")
+    assert {r.node: r.component for r in graph.strongly_connected_components(table).collect()} == rings
+    assert graph.strongly_connected_components(table.where("src = 1")).count() == 0
+
+
+def test_rings_of_each_month(spark):
+    # Made-up transfers: a circle within January 2018, one that only closes in February, and two to the sender itself.
+    january, february = 1514764800, 1517443200
+    rows = [("b", "c", "5", january), ("c", "a", "7", january + 5), ("a", "b", "+2", january), ("a", "b", "1", january), ("a", "x", "9", january),
+            ("d", "e", "1", january), ("e", "d", "1", february), ("e", "e", "3", february), ("a", "a", "4", january),
+            ("f", "g", "1", january), ("g", "f", "0", january), ("f", "", "1", january), ("", "f", "1", january)]
+    txs = spark.createDataFrame([tx_row(to, value, 21000, 1, ts, from_address=sender, hash=f"0x{i}") for i, (sender, to, value, ts) in enumerate(rows)],
+                                schemas.TRANSACTIONS)
+    got = {(r.month, r.address): (r.ring, int(r.sent_wei), int(r.received_wei))
+           for r in network.wash_trading_rings(txs, spark.createDataFrame([], schemas.BLOCKS)).collect()}
+    assert got == {("01/2018", "a"): ("a", 7, 11), ("01/2018", "b"): ("a", 5, 3), ("01/2018", "c"): ("a", 7, 5), ("02/2018", "e"): ("e", 3, 3)}
+
+
+def test_core_numbers_equal_repeated_peeling(spark):
+    random.seed(8)
+    rows = [(f"n{random.randint(0, 30)}", f"n{int(random.triangular(0, 60, 0))}", "1") for _ in range(260)]
+    rows += [("lonely", "lonely", "1"), ("lonely", None, "1"), ("lonely", "", "1"), *rows[:20]]
+    near = defaultdict(set)
+    for a, b, _ in rows:
+        near[a].update({b} - {a, None, ""})
+        if b:
+            near[b].update({a} - {b})
+    core, left, k = {}, {node: set(others) for node, others in near.items()}, 0
+    while left:
+        if weak := [node for node, others in left.items() if len(others) <= k]:
+            for node in weak:
+                core[node] = k
+                for other in left.pop(node):
+                    left.get(other, set()).discard(node)
+        else:
+            k += 1
+    got = {r.address: (r.neighbours, r.core) for r in network.address_core_numbers(_txs(spark, rows)).collect()}
+    assert got == {node: (len(others), core[node]) for node, others in near.items()}
