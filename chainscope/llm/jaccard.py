@@ -282,9 +282,10 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 80, doc_id: str = "
     ends = neighbours.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     groups = cut_lineage(connected_components(ends, neighbours))
 
-    members = sets.select("digest", "n_shingles", "elements") \
-        .join(groups.select(F.col("node").alias("digest"), F.col("component").alias("group")), "digest") \
-        .groupBy("digest", "group").agg(F.first("n_shingles").alias("n"), F.first("elements").alias("elements"))
+    # Copies of a text become one row before the join, so a text with many copies fills no task.
+    once = sets.where(F.col("digest").isNotNull()).groupBy("digest") \
+        .agg(F.first("n_shingles").alias("n"), F.first("elements").alias("elements"))
+    members = once.join(groups.select(F.col("node").alias("digest"), F.col("component").alias("group")), "digest")
     members = cut_lineage(members)
     blocks = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))

@@ -164,7 +164,6 @@ def nearest_vectors(table: DataFrame, query_condition, k: int = 5, recall: float
     visits = _calibrated_visits(indexed, by_hash.limit(calibration).toArrow(), tree, k, recall)
 
     queries = rows.where(query_condition(F.col("id"))).groupBy("id").agg(F.min("vector").alias("vector"))
-    query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
     def add_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,17 +171,18 @@ def nearest_vectors(table: DataFrame, query_condition, k: int = 5, recall: float
                 if batch.num_rows else []
             yield batch.append_column("leaf", pa.array(order, pa.list_(pa.int32())))
 
-    # Leaves in blocks of rows; a query meets all blocks of a leaf, each together with the other
-    # queries of its own block.
-    leaf_blocks = indexed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-    sequence = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    asked = queries.mapInArrow(add_visits, "id bigint, vector array<double>, leaf array<int>") \
-        .select("id", "vector", F.explode("leaf").alias("leaf")).join(leaf_blocks, "leaf") \
-        .select("id", "vector", "leaf", sequence(F.col("blocks")).alias("block"),
-                F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("query_block"))
+    # The rows of a leaf and the queries that visit it, both in blocks; every two blocks meet. A leaf that no
+    # query visits is not sent anywhere.
+    asking = cut_lineage(queries.mapInArrow(add_visits, "id bigint, vector array<double>, leaf array<int>"))
+    in_blocks = lambda size: F.ceil(F.count(F.lit(1)) / size).cast("int")
+    leaf_blocks = cut_lineage(indexed.groupBy("leaf").agg(in_blocks(BLOCK_VECTORS).alias("blocks")).join(
+        asking.select(F.explode("leaf").alias("leaf")).groupBy("leaf").agg(in_blocks(BLOCK_QUERIES).alias("query_blocks")), "leaf"))
+    sequence = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own_block = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    asked = asking.select("id", "vector", F.explode("leaf").alias("leaf")).join(leaf_blocks, "leaf") \
+        .select("id", "vector", "leaf", sequence("blocks").alias("block"), own_block("query_blocks").alias("query_block"))
     searched = indexed.join(leaf_blocks, "leaf") \
-        .select("id", "vector", "leaf", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
-                sequence(F.lit(query_blocks)).alias("query_block"))
+        .select("id", "vector", "leaf", own_block("blocks").alias("block"), sequence("query_blocks").alias("query_block"))
 
     def compare(query: pa.Table, among: pa.Table) -> pa.Table:
         found = []

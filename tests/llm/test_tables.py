@@ -80,6 +80,23 @@ def test_nearest_vectors(spark):
     assert nearest.nearest_vectors(table.limit(0), lambda i: i % 50 == 0).count() == 0
 
 
+def test_vectors_meet_only_the_queries_that_visit_their_leaf(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(40, 8))
+    rows = [(i, (centres[i % 40] + rng.normal(scale=0.05, size=8)).tolist()) for i in range(2000)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    search = lambda: sorted(map(tuple, nearest.nearest_vectors(table, lambda i: i % 2 == 0, calibration=20).collect()))
+    whole = search()
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 10)
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 30)
+    sent = []
+    cogroup = GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda own, other: sent.append(other.count()) or cogroup(own, other))
+    assert search() == whole
+    # 1000 queries make 100 blocks, of which a vector would meet every one if leaves were not told apart.
+    assert sum(r["count"] for r in sent[0].collect()) < 30 * 2000
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None, ""]), rng.choice([None, 0, 1, 7, 30, 400])) for i in range(3000)]
