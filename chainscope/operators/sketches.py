@@ -1,44 +1,12 @@
-"""Heavy hitters in one pass with mergeable Misra-Gries summaries.
-
-Each partition keeps at most k counters while it streams through its rows (counts of each
-Arrow batch are computed vectorised, then folded into the counters); when more than k items
-are held, the (k+1)-th largest count is subtracted from all and non-positive counters dropped.
-A summary undercounts every item by at most n/(k+1) for its n rows, and summaries merge by
-adding counts, so the merged estimate of an item is within N/(k+1) below its true count
-(Agarwal et al., "Mergeable Summaries", 2012). Only k rows per partition are shuffled, however
-many distinct items there are.
-"""
+"""Heavy hitters in one pass, from frequent-item sketches that tasks merge."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from chainscope.operators.lineage import cut_lineage
-from chainscope.operators.matching import attach_scalar
-
-_SUMMARY_SCHEMA = "item string, n bigint, total bigint"
-
-
-def _summarize(column: str, counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            counts = values[values.notna() & (values != "")].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"item": summary.index.astype(str), "n": summary.values.astype("int64")})
-        out["total"] = 0
-        yield pd.concat([out, pd.DataFrame({"item": [None], "n": [0], "total": [total]})], ignore_index=True)
-    return run
+from chainscope.functions.text import is_present
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
@@ -46,16 +14,12 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     estimated count within `error` x N of the true count; items under support - error are
     never returned. N counts every row, NULL and empty included.
 
-    The counters are sized so the undercount is at most error/2 x N; cutting at
-    support - error/2 then keeps every item at or above `support` and none below
-    support - error.
+    A sketch that tracks m items is off by 3.5 / m of the rows at most, which is kept to half of `error`;
+    cutting at support - error / 2 then keeps every item at or above `support` and none below support - error.
     """
-    counters = int(2 / error) + 1
-    summaries = df.select(column).mapInPandas(_summarize(column, counters), _SUMMARY_SCHEMA)
-    # Stored once: the total and the candidates would each scan the rows otherwise.
-    merged = cut_lineage(summaries.groupBy("item").agg(F.sum("n").alias("est"), F.sum("total").alias("total")))
-    total = merged.where(F.col("item").isNull()).select(F.col("total").alias("rows"))
-    candidates = merged.where(F.col("item").isNotNull())
-    threshold = F.lit(support - error / 2) * F.col("rows")
-    return attach_scalar(candidates, total).where(F.col("est") >= threshold) \
-        .select(F.col("item").alias(column), F.col("est").cast("double").alias("est_rows"))
+    most, tracked = math.ceil(1 / (support - error)), math.ceil(7 / error)
+    text = F.when(is_present(column), F.col(column))
+    sketch = df.select(text.alias("item")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(item, {most}, {tracked}) FILTER (WHERE item IS NOT NULL)").alias("top"))
+    return sketch.select("rows", F.inline("top")).where(F.col("count") >= F.lit(support - error / 2) * F.col("rows")) \
+        .select(F.col("item").alias(column), F.col("count").cast("double").alias("est_rows"))

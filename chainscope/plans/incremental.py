@@ -1,8 +1,7 @@
-"""Keeping tables current by merging export batches instead of recomputing all history.
+"""Keeping tables current by adding export batches instead of recomputing all history.
 
-Both jobs merge one batch at a time into a `CommittedTable`: each merge publishes atomically
-with the batch's id, and a batch whose id is already recorded is skipped, so replaying batches
-after a restart changes nothing.
+Each batch is stored by itself (see `chainscope.sinks.batches`), so adding one costs as much as the batch is
+large, and delivering it again after a restart changes nothing. Reading combines the batches.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import types as T
 from chainscope import schemas
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import month_label, month_start
-from chainscope.operators.merge import CommittedTable
+from chainscope.sinks.batches import read_batches, write_batch
 
 MONTHLY_TOTALS = T.StructType([
     T.StructField("month_start", T.DateType()),
@@ -22,55 +21,32 @@ MONTHLY_TOTALS = T.StructType([
 ])
 
 
-def monthly_totals_table(spark: SparkSession, root: str) -> CommittedTable:
-    return CommittedTable(spark, root, MONTHLY_TOTALS)
-
-
-def merge_monthly_totals(table: CommittedTable, batch_id: str, batch: DataFrame) -> bool:
-    """Add a batch's monthly row counts and exact valid wei to the table; False if the batch
-    was merged before. The table holds one row per month, so each merge rewrites it whole."""
-    log = table.commit_log()
-    if batch_id in {r.batch_id for r in log}:
-        return False
-    delta = batch.groupBy(month_start("block_timestamp").alias("month_start")).agg(
+def merge_monthly_totals(root: str, batch_id: int, batch: DataFrame) -> bool:
+    """Add a batch's monthly row counts and exact valid wei to the table at `root`; False if the batch
+    was merged before."""
+    totals = batch.groupBy(month_start("block_timestamp").alias("month_start")).agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.coalesce(F.sum(parse_wei("value")), F.lit(0)).cast(schemas.WEI).alias("total_wei"))
-    merged = table.read(log).unionByName(delta).groupBy("month_start").agg(
-        F.sum("tx_count").cast("bigint").alias("tx_count"), F.sum("total_wei").cast(schemas.WEI).alias("total_wei"))
-    table.commit(merged, batch_id, log=log)
-    return True
-
+    return write_batch(totals, root, batch_id)
 
-def read_monthly_totals(table: CommittedTable) -> DataFrame:
-    return table.read().select(month_label("month_start").alias("month"), "tx_count", "total_wei")
 
+def read_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    totals = read_batches(spark, root, MONTHLY_TOTALS).groupBy("month_start").agg(
+        F.sum("tx_count").alias("tx_count"), F.sum("total_wei").cast(schemas.WEI).alias("total_wei"))
+    return totals.select(month_label("month_start").alias("month"), "tx_count", "total_wei")
 
-BLOCK_GROUP = "block_group"
-KEYED_TRANSACTIONS = T.StructType([*schemas.TRANSACTIONS.fields, T.StructField(BLOCK_GROUP, T.LongType())])
 
+def upsert_transactions(root: str, batch_id: int, batch: DataFrame) -> bool:
+    """Add a batch keyed by (hash, block_hash) to the table at `root`: its rows replace those of earlier
+    batches, which have smaller ids. False if the batch was merged before."""
+    return write_batch(batch.dropDuplicates(["hash", "block_hash"]), root, batch_id)
 
-def transactions_table(spark: SparkSession, root: str) -> CommittedTable:
-    """Transactions keyed by (hash, block_hash), partitioned by ranges of block numbers."""
-    return CommittedTable(spark, root, KEYED_TRANSACTIONS, partition_by=BLOCK_GROUP)
 
+def read_upserted_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The row of the latest batch for each (hash, block_hash).
 
-def upsert_transactions(table: CommittedTable, batch_id: str, batch: DataFrame, group_width: int = 100_000) -> bool:
-    """Merge a batch keyed by (hash, block_hash): matching rows are replaced, others inserted.
-
-    Only the block-number ranges the batch touches are rewritten; rows of other ranges stay in
-    the versions that wrote them. Returns False if the batch was merged before.
+    The latest batch is found on the keys alone; the wide rows, which carry call data, are shuffled once.
     """
-    log = table.commit_log()
-    if batch_id in {r.batch_id for r in log}:
-        return False
-    keyed = batch.withColumn(BLOCK_GROUP, F.floor(F.col("block_number") / F.lit(group_width)).cast("bigint")) \
-        .dropDuplicates(["hash", "block_hash"])
-    groups = [r[0] for r in keyed.select(BLOCK_GROUP).distinct().collect()]
-    current = table.read(log).where(F.col(BLOCK_GROUP).isin(groups))
-    kept = current.join(keyed.select("hash", "block_hash"), ["hash", "block_hash"], "left_anti")
-    table.commit(kept.unionByName(keyed), batch_id, [str(g) for g in groups], log=log)
-    return True
-
-
-def read_transactions_table(table: CommittedTable) -> DataFrame:
-    return table.read().select(*schemas.TRANSACTIONS.fieldNames())
+    rows = read_batches(spark, root, schemas.TRANSACTIONS)
+    latest = rows.groupBy("hash", "block_hash").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["hash", "block_hash", "batch_id"], "left_semi").select(*schemas.TRANSACTIONS.fieldNames())

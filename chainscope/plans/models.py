@@ -80,11 +80,12 @@ def address_features(txs: DataFrame) -> DataFrame:
     ).na.fill(0.0, FEATURES)
 
 
-def scam_address_classifier(txs: DataFrame, scams: DataFrame, seed: int = 5) -> DataFrame:
+def scam_address_classifier(txs: DataFrame, scams: DataFrame, seed: int = 5, max_others: int = 1_000_000) -> DataFrame:
     """Score every recipient address in [0, 1] by how much it behaves like a listed scam.
 
     Labels: 1 for an exact scam-listing address text. Gradient-boosted trees are trained on
-    the addresses outside the held-out endings, with the rare positive class up-weighted. The
+    the addresses outside the held-out endings, with the rare positive class up-weighted. Of
+    addresses that are not listed, about `max_others` at most are trained on, chosen by a hash. The
     features are stored once for the class weights, every pass of the fit, and the scoring.
     """
     listed = scams.where(F.col("address").isNotNull()).select("address").distinct() \
@@ -92,6 +93,9 @@ def scam_address_classifier(txs: DataFrame, scams: DataFrame, seed: int = 5) ->
     data = cut_lineage(address_features(txs).join(listed, "address", "left").na.fill(0.0, ["label"]))
     held_out = F.substring("address", -1, 1).isin(list(HELD_OUT_ENDINGS))
     train = data.where(~held_out)
+    others = train.agg(F.count_if(F.col("label") == 0.0).alias("others"))
+    share = F.pmod(F.xxhash64("address"), F.lit(1_000_000)) * F.col("others") / 1_000_000
+    train = attach_scalar(train, others).where((F.col("label") == 1.0) | (share < max_others)).drop("others")
     balance = train.agg((F.count(F.lit(1)) / F.greatest(F.sum("label"), F.lit(1.0)) - 1).alias("pos_weight"))
     train = attach_scalar(train, balance).withColumn(
         "weight", F.when(F.col("label") == 1.0, F.col("pos_weight")).otherwise(F.lit(1.0)))

@@ -30,3 +30,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into `path` committed (its `_SUCCESS` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching `pattern` into which a Spark write committed."""
+    fs, p = _hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(p) or [])

@@ -26,9 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from chainscope import schemas
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import month_label, month_start
+from chainscope.operators.lineage import write_and_reread
 from chainscope.operators.matching import distinct_addresses
+from chainscope.sinks.batches import read_batches, write_batch
 from chainscope.sources.export_text import OUTCOME, QUARANTINE, TYPED, check_lines, drop_header_lines
-from chainscope.sources.files import path_exists, write_committed
 
 DEFAULT_INTERVAL = "30 seconds"
 
@@ -63,17 +64,11 @@ class Changelog:
         self.keys = list(keys)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch_id={batch_id}"
-        if write_committed(df.sparkSession, target):
-            return
-        df.write.mode("overwrite").parquet(target)
+        write_batch(df, self.path, batch_id)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The newest row of every key across all committed micro-batches."""
-        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        rows = spark.read.schema(full).parquet(self.path)
+        rows = read_batches(spark, self.path, schema)
         values = [c for c in schema.fieldNames() if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
         return newest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -98,9 +93,10 @@ def read_monthly_tx_count(spark: SparkSession, output: str) -> DataFrame:
 
 def contract_value_stream(spark: SparkSession, landing: str, contracts: DataFrame, checkpoint: str,
                           output: str, trigger_once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Running transaction count and exact value per contract (stream joined to a fixed table)."""
+    """Running transaction count and exact value per contract (stream joined to a fixed table, which is
+    made distinct and stored once)."""
     txs = read_landing(spark, landing, schemas.TRANSACTIONS)
-    addresses = distinct_addresses(contracts)
+    addresses = write_and_reread(distinct_addresses(contracts), "contract-addresses")
     totals = txs.join(addresses, txs["to_address"] == addresses["address"]).groupBy("address").agg(
         F.count(F.lit(1)).alias("tx_count"), F.sum(parse_wei("value")).alias("total_wei"))
     log = Changelog(output, ["address"])
@@ -127,20 +123,15 @@ def miner_totals_stream(spark: SparkSession, landing: str, checkpoint: str, outp
         .dropDuplicates(["number"])
 
     def write_increments(df: DataFrame, batch_id: int) -> None:
-        target = f"{output.rstrip('/')}/batch_id={batch_id}"
-        if write_committed(df.sparkSession, target):
-            return
-        df.groupBy("miner").agg(F.count(F.lit(1)).alias("blocks"), F.sum("size").alias("total_bytes")) \
-            .write.mode("overwrite").parquet(target)
+        increments = df.groupBy("miner").agg(F.count(F.lit(1)).alias("blocks"), F.sum("size").alias("total_bytes"))
+        write_batch(increments, output, batch_id)
 
     writer = blocks.writeStream.outputMode("append").foreachBatch(write_increments)
     return _run(_start(writer, checkpoint, trigger_once, interval), trigger_once)
 
 
 def read_miner_totals(spark: SparkSession, output: str) -> DataFrame:
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], "miner string, blocks bigint, total_bytes bigint")
-    increments = spark.read.schema("miner string, blocks bigint, total_bytes bigint, batch_id bigint").parquet(output)
+    increments = read_batches(spark, output, T.StructType.fromDDL("miner string, blocks bigint, total_bytes bigint"))
     return increments.groupBy("miner").agg(F.sum("blocks").alias("blocks"), F.sum("total_bytes").alias("total_bytes"))
 
 
