@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from chainscope.plans import accounts, activity, contracts, enriched, miners, models, network, quality, reports, scams, steps, storage
+from chainscope.plans import accounts, activity, calls, contracts, enriched, miners, models, network, quality, reports, scams, steps, storage
 from chainscope.operators.lineage import write_and_reread
 from chainscope.session import fresh_dir
 from chainscope.sinks import json_result, run_folder
@@ -359,6 +359,11 @@ def address_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.address_activity_sessions(*_tables(spark, data_dir, "txs", "blocks"))
 
 
+def monthly_wealth_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unequally balances are spread over addresses at each month's end."""
+    return accounts.monthly_wealth_concentration(*_tables(spark, data_dir, "txs", "blocks"))
+
+
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean transactions table with fees, miners and marks, written by month and read back."""
     root = fresh_dir(spark, "enriched")
@@ -377,6 +382,16 @@ def contracts_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.contracts_used_together(*_tables(spark, data_dir, "txs", "contracts"))
 
 
+def call_data_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that calls to contracts act on, such as recipients of tokens."""
+    return calls.call_data_addresses(*_tables(spark, data_dir, "txs", "blocks"))
+
+
+def sandwiched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract calls that another sender enclosed between two of its own in the same block."""
+    return calls.sandwiched_transactions(*_tables(spark, data_dir, "txs", "blocks", "contracts"))
+
+
 # Transfer graph
 
 def wash_trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,6 +469,12 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                                    root, run_time)
 
 
+def restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published figure beside the same from tables without repeated and orphaned rows."""
+    root, run_time = _report_target(spark, "restated")
+    return reports.restated_reports(spark, *_tables(spark, data_dir, "txs", "blocks", "contracts", "scams"), root, run_time)
+
+
 def write_run_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly counts and two-decimal value ratios written as two named results of one run folder."""
     root, run_time = _report_target(spark, "run-folder")

@@ -31,9 +31,12 @@ from chainscope.operators.lineage import cut_lineage
 from chainscope.operators.matching import listing_weights
 from chainscope.operators.ranking import top_k
 from chainscope.plans import contracts as contract_plans
+from chainscope.plans import activity
 from chainscope.plans.activity import DUCKDB_MONTH, DUCKDB_WEI
 from chainscope.plans import miners as miner_plans
+from chainscope.plans import scams as scam_plans
 from chainscope.plans import storage as storage_plans
+from chainscope.plans.quality import CANONICAL_TRANSACTIONS_SQL, canonical_transactions
 from chainscope.sinks.run_folder import NamedResult, describe_run_folder, write_run_folder
 from chainscope.sources.export_text import EXPORT_FILES, read_export_table
 from chainscope.sources.files import source_file_size
@@ -262,3 +265,61 @@ def reports_from_exports(spark: SparkSession, text_dir: str, root: str, run_time
     finally:
         for report in reports:
             report.release()
+
+
+def restated_reports(spark: SparkSession, txs: DataFrame, blocks: DataFrame, contracts: DataFrame, scams: DataFrame,
+                     root: str, run_time: datetime.datetime, k: int = 10) -> DataFrame:
+    """Every figure of the reports beside the same from clean tables, whose results are written into
+    `root/<stamp>/`. Clean are the canonical transactions, and blocks, contracts and listings without repeats.
+    A figure that only one of the runs has is NULL for the other."""
+    published = all_reports(txs, blocks, contracts, scams, k)
+    clean = all_reports(canonical_transactions(txs, blocks), blocks.dropDuplicates(["number"]), contracts.dropDuplicates(["address"]),
+                        scams.dropDuplicates(["scam_id", "address"]), k)
+    of = lambda reports: {name: result for report in reports for name, result in report.results.items()}
+
+    def figures(results: dict[str, NamedResult], name: str) -> DataFrame:
+        # A contract that is listed several times is ranked several times, with the same total.
+        return result_rows(results).groupBy("result_name", "label").agg(F.max("total").alias(f"{name}_total"), F.max("mean").alias(f"{name}_mean"))
+
+    try:
+        write_run_folder(spark, root, run_time, of(clean))
+        both = figures(of(published), "published").join(figures(of(clean), "clean"), ["result_name", "label"], "full")
+        return cut_lineage(both.select("result_name", "label", "published_total", "clean_total", "published_mean", "clean_mean"))
+    finally:
+        for report in published + clean:
+            report.release()
+
+
+def results_sql(k: int = 10, watched: str = contract_plans.WATCHLIST_CONTRACT_GAS_SQL, **tables: str) -> str:
+    """Reference SQL for `result_rows`, with other names for some of the tables."""
+    def rows(name: str, sql: str, label: str, total: str = "NULL", mean: str = "NULL") -> str:
+        return f"SELECT '{name}' AS result_name, CAST({label} AS VARCHAR) AS label, CAST({total} AS DECIMAL(38,0)) AS total, " \
+               f"CAST({mean} AS DOUBLE) AS mean FROM ({sql})"
+
+    sql = " UNION ALL ".join([
+        rows("monthly_transactions", activity.MONTHLY_TX_COUNT_SQL, "month", "tx_count"),
+        rows("average_transactions", activity.MONTHLY_VALUE_OVER_TOTAL_COUNT_SQL, "month", mean="value_ratio"),
+        rows("top_10_popular_services", contract_plans.TOP_CONTRACTS_BY_VALUE_SQL.replace("LIMIT 10", f"LIMIT {k}"), "address", "total_wei"),
+        rows("top_10_active_miners", miner_plans.TOP_MINERS_BY_SIZE_SQL.replace("LIMIT 10", f"LIMIT {k}"), "miner", "total_bytes"),
+        rows("lucrative_scam", scam_plans.TOP_SCAMS_BY_VALUE_SQL.replace("LIMIT 10", f"LIMIT {k}"), "scam_id", "total_wei"),
+        rows("scam_time", scam_plans.MONTHLY_SCAM_VALUE_SQL, "month", "total_wei"),
+        rows("contract_gas_used", contract_plans.MONTHLY_CONTRACT_GAS_SQL, "month", "total_gas"),
+        rows("average_gas_used", contract_plans.AVG_CONTRACT_GAS_SQL, "'gas_used'", mean="avg_gas"),
+        rows("popular_gas_used", watched, "address", "total_gas"),
+        f"SELECT field, field, CAST(bits AS DECIMAL(38,0)), CAST(NULL AS DOUBLE) FROM ({storage_plans.BLOCK_HEX_OVERHEAD_SQL})",
+    ])
+    for name, other in tables.items():
+        sql = sql.replace(name, other)
+    return sql
+
+
+RESTATED_REPORTS_SQL = f"""
+WITH clean_txs AS ({CANONICAL_TRANSACTIONS_SQL}), clean_blocks AS (SELECT DISTINCT ON (number) * FROM ledger_blocks),
+clean_contracts AS (SELECT DISTINCT ON (address) * FROM ledger_contracts),
+clean_listings AS (SELECT DISTINCT ON (scam_id, address) * FROM scam_listings),
+published AS (SELECT result_name, label, max(total) AS total, max(mean) AS mean FROM ({results_sql()}) GROUP BY 1, 2),
+clean AS (SELECT result_name, label, max(total) AS total, max(mean) AS mean FROM ({results_sql(
+    ledger_txs="clean_txs", ledger_blocks="clean_blocks", ledger_contracts="clean_contracts", scam_listings="clean_listings")}) GROUP BY 1, 2)
+SELECT result_name, label, p.total AS published_total, c.total AS clean_total, p.mean AS published_mean, c.mean AS clean_mean
+FROM published p FULL JOIN clean c USING (result_name, label)
+"""

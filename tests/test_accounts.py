@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainscope import jobs, schemas
-from chainscope.plans import accounts, activity, contracts, enriched
+from chainscope.plans import accounts, activity, calls, contracts, enriched
 from chainscope.sources import tables
 from tests.conftest import DATA_ROOT, ODD_DIR, block_row, tx_row
 
@@ -120,3 +120,34 @@ def test_sender_overlap_from_full_sketches(spark):
         F.when(F.col("id") < 200_000, F.lit(JANUARY)), F.when(F.col("id") >= 100_000, F.lit(JANUARY + 40 * DAY))))).alias("block_timestamp"))
     only, = activity.sender_overlap(activity.sender_summaries(rows)).collect()
     assert (only.month_a, only.month_b) == ("01/2018", "02/2018") and only.shared_senders_est == pytest.approx(100_000, abs=10_000)
+
+
+def test_addresses_in_call_data(spark):
+    # Made-up call data: an address named twice, a number, a word cut short, and data of another form.
+    word = lambda digits: digits.rjust(64, "0")
+    someone, other = "AB" * 20, "12" * 20
+    data = [f"0xA9059CBB{word(someone)}{word('ff')}{word(someone)}", f"0xa9059cbb{word(someone.lower())}{word(other)}", f"0x11111111{word(other)}00",
+            f"0x22222222{word(other)[:-1]}", "0x", f"0x22222222{word(other)}x", None]
+    rows = [tx_row("c", "0", 1, 1, JANUARY, from_address=f"s{min(i, 1)}", hash=f"h{i}", input=d) for i, d in enumerate(data)]
+    rows += [tx_row(None, "0", 1, 1, JANUARY, hash="h9", input=data[0])]
+    got = calls.call_data_addresses(spark.createDataFrame(rows, schemas.TRANSACTIONS), spark.createDataFrame([], schemas.BLOCKS))
+    assert {tuple(r) for r in got.collect()} == {("c", "0x" + "ab" * 20, 2, 2, 1), ("c", "0x" + other, 2, 1, 2)}
+
+
+def test_sandwiched_calls(spark):
+    sent = [("r", 1, 9), ("r", 2, 5), ("v", 3, 7), ("w", 4, 3), ("r", 5, 1), ("r", 6, 1), ("v", 7, 1)]
+    rows = [tx_row("c", "0", 1, price, JANUARY, from_address=sender, hash=f"h{at}", transaction_index=at) for sender, at, price in sent]
+    rows += [tx_row("d", "0", 1, 1, JANUARY, from_address="r", hash="h8", transaction_index=8), tx_row("c", "0", 1, 1, JANUARY, hash="h9", block_hash="0xb2")]
+    got = calls.sandwiched_transactions(spark.createDataFrame(rows, schemas.TRANSACTIONS), spark.createDataFrame([], schemas.BLOCKS),
+                                        _contracts(spark, [("c", None, None, None)] * 2))
+    assert {(r.hash, r.victim, r.runner, r.front_hash, r.back_hash, r.outbid) for r in got.collect()} == {
+        ("h3", "v", "r", "h2", "h5", False), ("h4", "w", "r", "h2", "h5", True), ("h4", "w", "v", "h3", "h7", True),
+        ("h5", "r", "v", "h3", "h7", True), ("h6", "r", "v", "h3", "h7", True)}
+
+
+def test_wealth_at_each_months_end(spark):
+    # "a" is paid in January, pays nothing on in February, and gives all away in March.
+    rows = [("x", "a", "100", JANUARY), ("x", "b", "300", JANUARY), ("a", "b", "100", JANUARY + 70 * DAY)]
+    txs = _txs(spark, rows).withColumn("gas_price", F.lit(0).cast("bigint"))
+    got = [tuple(r) for r in accounts.monthly_wealth_concentration(txs, spark.createDataFrame([], schemas.BLOCKS)).collect()]
+    assert sorted(got) == [("01/2018", 2, 400, 0.75, 0.25), ("02/2018", 2, 400, 0.75, 0.25), ("03/2018", 1, 400, 1.0, 0.0)]
