@@ -24,7 +24,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from chainscope.llm.texts import map_texts
+from chainscope.llm.texts import kept, map_texts
 
 #: Words, and words with punctuation, whose tokens a worker remembers at a time.
 REMEMBERED = 600_000
@@ -183,17 +183,10 @@ class Encoder:
         return b"".join(struct.pack("<I", added[p]) if i % 2 else self._plain(p) for i, p in enumerate(pieces))
 
 
-#: The encoder that this process used last, by the digest of its vocabulary.
-_latest: dict[str, Encoder] = {}
-
-
 def latest_encoder(vocabulary: Vocabulary) -> Encoder:
     """This process's encoder for a vocabulary: a task goes on with the words that earlier tasks of
     the same worker have merged."""
-    if vocabulary.digest not in _latest:
-        _latest.clear()
-        _latest[vocabulary.digest] = Encoder(vocabulary)
-    return _latest[vocabulary.digest]
+    return kept(vocabulary.digest, lambda: Encoder(vocabulary))
 
 
 class Decoder:
@@ -228,7 +221,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
         return encoded
 
     clashing = [c for c in ("token_ids", "n_tokens") if c in docs.columns]
-    return map_texts(docs.drop(*clashing), text, "token_ids binary, n_tokens bigint", make)
+    return map_texts(docs.drop(*clashing), text, "token_ids binary, n_tokens bigint", make, keeps=vocabulary.digest)
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -237,4 +230,4 @@ def decode_tokens(tokens: DataFrame, vocabulary: Vocabulary, token_ids: str = "t
         decoder = Decoder(vocabulary)
         return lambda ids: (ids, decoder.decode(ids or b""))
 
-    return map_texts(tokens.drop("decoded"), token_ids, f"`{token_ids}` binary, decoded string", make)
+    return map_texts(tokens.drop("decoded"), token_ids, f"`{token_ids}` binary, decoded string", make, keeps=vocabulary.digest)

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from chainscope.llm.texts import map_texts
+from chainscope.llm.texts import forget_kept, map_texts
 
 UNDETERMINED = "und"
 NGRAM = 4
@@ -29,7 +29,7 @@ PROBES = 3
 #: Known n-grams that a text is granted when it is judged whether it is in any learned language: a
 #: few unknown words alone say little.
 GRANTED = 3
-#: n-grams of a long text that are hashed at a time.
+#: n-grams that are hashed and counted at a time.
 BLOCK = 1 << 20
 
 
@@ -114,17 +114,26 @@ class LanguageFilter:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, ngram, n) rows of a batch: its n-grams counted before they are shuffled."""
-    for batch in batches:
-        found: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            found.setdefault(lang, []).extend(ngram_hashes(text.as_py()))
+    """(lang, ngram, n) rows: n-grams counted before they are shuffled, `BLOCK` of them at a time."""
+    def counted(found: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for lang, parts in found.items():
             grams, counts = np.unique(np.concatenate(parts), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)],
                 names=["lang", "ngram", "n"])
 
+    forget_kept()
+    found, size = {}, 0
+    for batch in batches:
+        for lang, text in zip(batch.column("lang"), batch.column("text")):
+            for hashes in ngram_hashes(text.as_py()):
+                found.setdefault(lang.as_py(), []).append(hashes)
+                size += len(hashes)
+                if size >= BLOCK:
+                    yield from counted(found)
+                    found, size = {}, 0
+    yield from counted(found)
+
 
 def train_language_filter(labelled: DataFrame, min_rate: float = 1e-5, min_ratio: float = 0.25) -> LanguageFilter:
     """Learn the filter from `labelled` (columns `text`, `lang`; rows with a NULL are left out).
