@@ -18,13 +18,14 @@ import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from chainscope.llm.texts import map_texts
-from chainscope.operators.lineage import cut_lineage
+from chainscope.llm.texts import forget_kept, map_texts
+from chainscope.operators.lineage import cut_lineage, write_and_reread
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that serve as priors, shortest first.
@@ -33,8 +34,14 @@ PREFIXES = (4, 5, 6, 7)
 PRIOR = 2.0
 #: What each token costs, and the largest score of a token.
 COST, HIGHEST = 0.5, 6.0
-#: Words whose scores a task remembers at a time.
+#: The evidence in a text without any word that is said more often in toxic texts, and the most that one passage gives.
+LEAST_EVIDENCE, MOST_EVIDENCE = -5.0, 10.0
+#: Words that a task counts, or whose scores it remembers, at a time.
 REMEMBERED = 200_000
+#: Parts of the labelled documents, each of which is scored without its own counts when the model is fitted,
+#: and the columns that count words in the clean and toxic texts of each.
+FOLDS = 3
+COUNTS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
 
 
 def _words(text: str) -> list[str]:
@@ -121,12 +128,12 @@ class ToxicityModel:
         return len(words), maximal_segments(np.fromiter(map(self._scores.__getitem__, words), float, len(words)))
 
     def evidence(self, n: int, sums: list[float]) -> tuple[float, float]:
-        """How far the best segment, and all significant ones together, exceed clean text."""
+        """How far the best segment, and all better ones together, exceed the best of clean text of this length.
+        The first is negative where clean text usually has a better one."""
         if not sums:
-            return 0.0, 0.0
+            return LEAST_EVIDENCE, 0.0
         normal = [self.rate * s - math.log(max(self.scale * n, 1e-9)) for s in sums]
-        limit = -math.log(self.significance)
-        return math.log1p(max(0.0, max(normal))), math.log1p(sum(x for x in normal if x >= limit))
+        return min(max(*normal, LEAST_EVIDENCE), MOST_EVIDENCE), math.log1p(sum(x for x in normal if x > 0))
 
     def probability(self, evidence: tuple[float, float]) -> float:
         a, b, c = self.curve
@@ -140,23 +147,48 @@ class ToxicityModel:
         return p, int(p >= 0.5), [x for x in found if x[2] >= limit]
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(feature, clean, toxic) rows: the words and word beginnings of a batch, counted."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, counts) rows: how often a word is in clean and in toxic texts of each fold."""
+    def counted(words: dict[str, list[int]]) -> pa.RecordBatch:
+        columns = zip(*words.values()) if words else [()] * len(COUNTS)
+        return pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), *[pa.array(c, pa.int64()) for c in columns]],
+                                          names=["feature", *COUNTS])
+
+    forget_kept()
+    words: dict[str, list[int]] = {}
     for batch in batches:
-        words: dict[str, list[int]] = {}
-        for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text")):
+        for fold, toxic, text in zip(batch.column("fold").to_pylist(), batch.column("toxic").to_pylist(), batch.column("text")):
             for word in _words(text.as_py()):
-                words.setdefault(word, [0, 0])[toxic] += 1
-        found: dict[str, list[int]] = {}
-        for word, counts in words.items():
-            for feature in (*_stems(word), word):
-                total = found.setdefault(feature, [0, 0])
-                total[0] += counts[0]
-                total[1] += counts[1]
-        clean, toxic = zip(*found.values()) if found else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array(clean, pa.int64()), pa.array(toxic, pa.int64())],
-            names=["feature", "clean", "toxic"])
+                if word not in words:
+                    words[word] = [0] * len(COUNTS)
+                words[word][2 * fold + toxic] += 1
+            if len(words) >= REMEMBERED:
+                yield counted(words)
+                words = {}
+    yield counted(words)
+
+
+def count_features(labelled: DataFrame) -> DataFrame:
+    """`COUNTS` of every word and word beginning (`feature`) of labelled texts (`fold`, `toxic`, `text`)."""
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    words = labelled.select("fold", "toxic", "text").mapInArrow(_count_words, "feature string, " + ", ".join(f"{c} bigint" for c in COUNTS)) \
+        .groupBy("feature").agg(*sums)
+    beginnings = [F.when(F.length("feature") >= k, F.concat(F.substring("feature", 1, k), F.lit("*"))) for k in PREFIXES]
+    return words.select(F.explode(F.array_compact(F.array("feature", *beginnings))).alias("feature"), *COUNTS) \
+        .groupBy("feature").agg(*sums)
+
+
+def _most_telling(features: DataFrame, most: int) -> DataFrame:
+    """About `most` rows with the highest `telling`. They are cut off between two steps of a hundredth on a
+    logarithmic scale, so that counts for each step suffice and nothing is sorted."""
+    features = features.withColumn("step", F.floor(100 * F.log(F.greatest("telling", F.lit(1e-6)))))
+    cut, total = None, 0
+    for step, n in sorted(features.groupBy("step").count().collect(), reverse=True):
+        total += n
+        if total > most and cut is not None:
+            break
+        cut = step
+    return features.where(F.col("step") >= F.lit(cut)).select("feature", *COUNTS)
 
 
 def _fit_extremes(best: np.ndarray, lengths: np.ndarray) -> tuple[float, float]:
@@ -197,16 +229,18 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return tuple(float(v) for v in w)
 
 
-def labelled_sample(labels: DataFrame, max_labelled: int = 20_000, doc_id: str = "doc_id",
-                    label: str = "toxic") -> DataFrame:
+def labelled_once(labels: DataFrame, doc_id: str = "doc_id", label: str = "toxic") -> DataFrame:
+    """One row (`doc_id`, `toxic`) for each labelled document. One labelled more than once is toxic if any
+    of its labels says so."""
+    return labels.where(F.col(doc_id).isNotNull() & F.col(label).isin(0, 1)) \
+        .groupBy(F.col(doc_id).alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("toxic"))
+
+
+def labelled_sample(labels: DataFrame, max_labelled: int) -> DataFrame:
     """At most `max_labelled` labelled documents (`doc_id`, `toxic`, `weight`), half of them toxic if
     there are that many, chosen by a hash of the id, so that the same ones are chosen every time.
-    `weight` is how many labelled documents of its kind each one stands for.
-
-    A document labelled more than once is toxic if any of its labels says so.
-    """
-    once = labels.where(F.col(doc_id).isNotNull() & F.col(label).isin(0, 1)) \
-        .groupBy(F.col(doc_id).alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("toxic"))
+    `weight` is how many labelled documents of its kind each one stands for."""
+    once = labelled_once(labels)
     half = lambda value: once.where(F.col("toxic") == value) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled // 2)
     stands_for = F.greatest(F.lit(1.0), F.count(F.lit(1)) / F.lit(max_labelled // 2))
@@ -218,35 +252,44 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
                    doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Learn the model from the documents that `labels` (`doc_id`, `toxic`) marks.
 
-    It is fitted on a sample of at most `max_labelled` labelled documents and keeps the
-    `max_features` words and word beginnings that tell most, so the sample's ids and the model
-    are small enough to send to every task whatever the size of the corpus. The sample is weighted
-    back to the share of toxic documents among all labelled ones, so a score means the same at
-    every size. Without labelled documents of both kinds, every text scores 0.
+    Words are counted in all of them, and the `max_features` words and word beginnings that tell most
+    are kept. What segment scores mean is then fitted to at most `max_labelled` of the documents, each
+    scored without the counts of its own fold, as a new document would be. They are weighted back to the share
+    of toxic documents among all labelled ones, so a score means the same at every size. Without
+    labelled documents of both kinds, every text scores 0.
     """
-    chosen = labelled_sample(labels, max_labelled)
-    sample = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
-        .join(F.broadcast(chosen), "doc_id").select("toxic", "weight", "text")
-    counts = sample.select("toxic", "text").mapInArrow(_count_features, "feature string, clean bigint, toxic bigint") \
-        .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    counts = counts.withColumn("is_word", ~F.col("feature").endswith("*"))
-    totals = counts.where("is_word").agg(F.sum("clean"), F.sum("toxic")).first()
-    if not totals[0] or not totals[1]:
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                        F.pmod(F.xxhash64(F.col(doc_id)), F.lit(FOLDS)).cast("int").alias("fold"))
+    # Stored, the labels have a known size: short ones are broadcast, so that no text is shuffled.
+    counts = cut_lineage(count_features(texts.join(write_and_reread(labelled_once(labels), "labelled"), "doc_id")))
+    is_word = ~F.col("feature").endswith("*")
+    totals = np.array(counts.where(is_word).agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in COUNTS]).first(), np.int64).reshape(FOLDS, 2)
+    of_kind = [sum(map(F.col, COUNTS[kind::2])) for kind in (0, 1)]
+    if not totals.sum(axis=0).all():
         return ToxicityModel({}, (1, 1), curve=(-60.0, 0.0, 0.0))
-    expected = (F.col("clean") + F.col("toxic")) * F.lit(totals[1] / (totals[0] + totals[1]))
-    telling = F.abs(F.col("toxic") - expected) / F.sqrt(expected)
-    kept = counts.where(F.col("clean") + F.col("toxic") >= 3).orderBy(telling.desc(), "feature") \
-        .limit(max_features).select("feature", "clean", "toxic").toPandas()
-    model = ToxicityModel(dict(zip(kept["feature"], zip(kept["clean"].tolist(), kept["toxic"].tolist()))),
-                          (int(totals[0]), int(totals[1])))
-
-    def scan() -> Callable:
+    expected = (of_kind[0] + of_kind[1]) * F.lit(float(totals[:, 1].sum() / totals.sum()))
+    telling = F.abs(of_kind[1] - expected) / F.sqrt(expected)
+    kept = _most_telling(counts.where(of_kind[0] + of_kind[1] >= 3).withColumn("telling", telling), max_features).toPandas()
+    by_fold = kept[COUNTS].to_numpy(np.int64).reshape(-1, FOLDS, 2)
+
+    def without(fold: int | None) -> ToxicityModel:
+        """The model from all folds but one."""
+        used = [i for i in range(FOLDS) if i != fold]
+        known = by_fold[:, used].sum(axis=1)
+        clean, toxic = np.maximum(1, totals[used].sum(axis=0)).tolist()
+        return ToxicityModel({f: (a, b) for f, (a, b) in zip(kept["feature"], known.tolist()) if a or b}, (clean, toxic))
+
+    def scan(model: ToxicityModel) -> Callable:
         def scanned(value: str | None) -> tuple[int, list[float]]:
             n, found = model.segments(value or "")
             return n, [s for _, _, s in found]
-        return scanned
+        return lambda: scanned
 
-    scans = cut_lineage(map_texts(sample, "text", "n int, sums array<double>", scan))
+    sample = cut_lineage(texts.join(F.broadcast(labelled_sample(labels, max_labelled)), "doc_id").select("fold", "toxic", "weight", "text"))
+    # One fold after the other, so that the driver holds one model at a time.
+    scans = reduce(DataFrame.unionByName, [
+        cut_lineage(map_texts(sample.where(F.col("fold") == fold), "text", "n int, sums array<double>", scan(without(fold)))) for fold in range(FOLDS)])
+    model = without(None)
     clean = scans.where("toxic = 0 and n > 0").select("n", F.coalesce(F.array_max("sums"), F.lit(0.0)).alias("best")).toPandas()
     model.rate, model.scale = _fit_extremes(clean["best"].to_numpy(), clean["n"].to_numpy(float))
     rows = scans.mapInArrow(_measure_evidence(replace(model, counts={}, _scores=None)),
