@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import random
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -39,3 +41,28 @@ def test_near_duplicates_are_judged_by_row(spark):
     kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
     want = [(1, one), (2, two), (2, three), (None, four), (None, " "), (None, " "), (3, None)]
     assert sorted(kept, key=repr) == sorted(want, key=repr)
+
+
+def test_the_remaining_stages_keep_what_they_should(spark, scratch):
+    # Made-up documents: every sixth one insults somebody, and some have no text.
+    plain = "some plain words about nothing at all and more of them".split()
+    texts = [" ".join(plain[i % 7:] + (["vile", "grotesque", "vermin"] if i % 6 == 0 else []) + plain) for i in range(120)] + [None, "", " "]
+    docs = spark.createDataFrame([(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate(texts)], SCHEMA)
+    spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(120)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+
+    clean = corpus_pipeline.drop_toxic(spark, docs, scratch)
+    assert clean.columns == list(corpus_pipeline.COLUMNS)
+    assert sorted(r["doc_id"] for r in clean.collect()) == [i for i in range(123) if i % 6 or i >= 120]
+
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "")
+    copies = {}
+    for r in mixed.collect():
+        copies[r["doc_id"]] = copies.get(r["doc_id"], 0) + 1
+    # Source b weighs twice as much as a, and documents without words are taken once.
+    words = {name: sum(n * len((texts[i] or "").split()) for i, n in copies.items() if "ab"[i % 2] == name) for name in "ab"}
+    assert max(copies.values()) <= 3 and words["b"] == pytest.approx(2 * words["a"], rel=0.05)
+    assert [copies[i] for i in (120, 121, 122)] == [1, 1, 1]
+
+    tokens = {r["doc_id"]: r for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert len(tokens) == 123 and all(len(r["token_ids"]) == 4 * r["n_tokens"] for r in tokens.values())
+    assert tokens[1]["n_tokens"] > 0 and tokens[120]["n_tokens"] == tokens[121]["n_tokens"] == 0
