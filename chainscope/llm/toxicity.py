@@ -71,8 +71,9 @@ class TokenScores(dict):
         odds = 1.0
         for feature in (*_stems(word), word):
             in_clean, in_toxic = self.counts.get(feature, (0, 0))
-            share = odds * toxic / (odds * toxic + clean)
-            a, b = in_toxic + PRIOR * share, in_clean + PRIOR * (1 - share)
+            # The prior's clean part is not taken as 1 less the toxic one: that is 0 for words said only in many toxic texts.
+            said = odds * toxic + clean
+            a, b = in_toxic + PRIOR * odds * toxic / said, in_clean + PRIOR * clean / said
             odds = (a / toxic) / (b / clean)
         self[word] = score = min(HIGHEST, math.log(odds)) - COST
         return score

@@ -117,6 +117,13 @@ def test_toxicity_means_the_same_when_the_sample_is_cut(spark):
     assert [whole.score(t)[1] for _, t, _ in rows] == [cut.score(t)[1] for _, t, _ in rows] == [0] * len(rows)
 
 
+def test_word_said_only_in_very_many_toxic_texts_has_a_score():
+    # Made-up counts: no clean text has the word or any of its beginnings.
+    counts = {feature: (0, 100_000) for feature in ("vermins", "verm*", "vermi*", "vermin*", "vermins*")}
+    scores = toxicity.TokenScores(counts, (20_000_000, 3_000_000))
+    assert scores["vermins"] == toxicity.HIGHEST - toxicity.COST
+
+
 def test_maximal_segments_match_brute_force():
     import numpy as np
     random = np.random.default_rng(3)
