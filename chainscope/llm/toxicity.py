@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from chainscope.llm.texts import forget_kept, map_texts
-from chainscope.operators.lineage import cut_lineage, write_and_reread
+from chainscope.operators.lineage import cut_lineage
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that serve as priors, shortest first.
@@ -38,6 +38,8 @@ COST, HIGHEST = 0.5, 6.0
 LEAST_EVIDENCE, MOST_EVIDENCE = -5.0, 10.0
 #: Words that a task counts, or whose scores it remembers, at a time.
 REMEMBERED = 200_000
+#: Bits of the map that tells which documents may have a label: 4 MB.
+MAP_BITS = 1 << 25
 #: Parts of the labelled documents, each of which is scored without its own counts when the model is fitted,
 #: and the columns that count words in the clean and toxic texts of each.
 FOLDS = 3
@@ -237,6 +239,22 @@ def labelled_once(labels: DataFrame, doc_id: str = "doc_id", label: str = "toxic
         .groupBy(F.col(doc_id).alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("toxic"))
 
 
+def with_labels(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The `texts` whose `doc_id` is `labelled`, with the other columns of both.
+
+    Texts are shuffled to meet their labels. A map of hashed ids, sent to every task, first drops nearly all
+    texts without one. It never drops a labelled text, however many there are; the join is exact.
+    """
+    at = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(MAP_BITS)) + 1
+    bits = labelled.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("_part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits"))
+    place = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = texts.withColumn("_part", F.bitmap_bucket_number(at)).join(F.broadcast(bits), "_part") \
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("_part", "_bits")
+    return likely.join(labelled.hint("merge"), "doc_id")
+
+
 def labelled_sample(labels: DataFrame, max_labelled: int) -> DataFrame:
     """At most `max_labelled` labelled documents (`doc_id`, `toxic`, `weight`), half of them toxic if
     there are that many, chosen by a hash of the id, so that the same ones are chosen every time.
@@ -261,8 +279,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                         F.pmod(F.xxhash64(F.col(doc_id)), F.lit(FOLDS)).cast("int").alias("fold"))
-    # Stored, the labels have a known size: short ones are broadcast, so that no text is shuffled.
-    counts = cut_lineage(count_features(texts.join(write_and_reread(labelled_once(labels), "labelled"), "doc_id")))
+    counts = cut_lineage(count_features(with_labels(texts, labelled_once(labels))))
     is_word = ~F.col("feature").endswith("*")
     totals = np.array(counts.where(is_word).agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in COUNTS]).first(), np.int64).reshape(FOLDS, 2)
     of_kind = [sum(map(F.col, COUNTS[kind::2])) for kind in (0, 1)]

@@ -117,6 +117,15 @@ def test_toxicity_means_the_same_when_the_sample_is_cut(spark):
     assert [whole.score(t)[1] for _, t, _ in rows] == [cut.score(t)[1] for _, t, _ in rows] == [0] * len(rows)
 
 
+def test_only_labelled_texts_are_shuffled_to_their_labels(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in [None, *range(4000), 7]], "doc_id bigint, text string")
+    labelled = spark.createDataFrame([(i, i % 2) for i in range(0, 5000, 50)], "doc_id int, toxic int")
+    found = toxicity.with_labels(texts, labelled)
+    assert sorted(map(tuple, found.collect())) == [(i, f"text {i}", i % 2) for i in range(0, 4000, 50)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 2 and "getbit" in plan
+
+
 def test_word_said_only_in_very_many_toxic_texts_has_a_score():
     # Made-up counts: no clean text has the word or any of its beginnings.
     counts = {feature: (0, 100_000) for feature in ("vermins", "verm*", "vermi*", "vermin*", "vermins*")}
