@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from chainscope.llm.texts import forget_kept, map_texts
 from chainscope.operators.lineage import cut_lineage
+from chainscope.operators.matching import mark_likely
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that serve as priors, shortest first.
@@ -38,8 +39,6 @@ COST, HIGHEST = 0.5, 6.0
 LEAST_EVIDENCE, MOST_EVIDENCE = -5.0, 10.0
 #: Words that a task counts, or whose scores it remembers, at a time.
 REMEMBERED = 200_000
-#: Bits of the map that tells which documents may have a label: 4 MB.
-MAP_BITS = 1 << 25
 #: Parts of the labelled documents, each of which is scored without its own counts when the model is fitted,
 #: and the columns that count words in the clean and toxic texts of each.
 FOLDS = 3
@@ -245,13 +244,8 @@ def with_labels(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     Texts are shuffled to meet their labels. A map of hashed ids, sent to every task, first drops nearly all
     texts without one. It never drops a labelled text, however many there are; the join is exact.
     """
-    at = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(MAP_BITS)) + 1
-    bits = labelled.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("_part")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits"))
-    place = F.bitmap_bit_position(at)
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    likely = texts.withColumn("_part", F.bitmap_bucket_number(at)).join(F.broadcast(bits), "_part") \
-        .where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("_part", "_bits")
+    key = F.xxhash64(F.col("doc_id").cast("string"))
+    likely = mark_likely(texts, key, labelled.select(key.alias("key")), "_likely").where("_likely").drop("_likely")
     return likely.join(labelled.hint("merge"), "doc_id")
 
 

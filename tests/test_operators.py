@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from chainscope.operators.matching import mark_likely
 from chainscope.operators.quantiles import exact_group_quantile
 from chainscope.operators.ranking import rank_all, top_k
 
@@ -40,3 +41,11 @@ def test_exact_quantile_with_a_dominant_group(spark):
             groups.setdefault(g, []).append(v)
         want = {g: sorted(vs)[math.ceil(q * len(vs)) - 1] for g, vs in groups.items()}
         assert got == want
+
+
+def test_mark_likely_marks_every_listed_key_and_few_others(spark):
+    rows = spark.range(20_000).withColumn("text", F.col("id").cast("string"))
+    keys = rows.where("id % 100 = 7").select(F.xxhash64("text").alias("key"))
+    marked = {r["id"] for r in mark_likely(rows, F.xxhash64("text"), keys, "marked").where("marked").collect()}
+    assert {i for i in range(20_000) if i % 100 == 7} <= marked and len(marked) < 210
+    assert mark_likely(rows, F.xxhash64("text"), keys.limit(0), "marked").where("not marked").count() == 20_000
