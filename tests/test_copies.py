@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chainscope import schemas
-from chainscope.plans import quality
+from chainscope.plans import enriched, quality
 from tests.conftest import block_row, tx_row
 
 
@@ -28,3 +28,10 @@ def test_only_transactions_in_several_blocks_are_matched_to_blocks(spark):
     kept = quality.canonical_transactions(_txs(spark, ROWS), _blocks(spark, "known"))
     assert sorted((r["hash"], r["block_hash"]) for r in kept.collect()) == [("0x1", "known"), ("0x2", "orphan"), ("0x3", "known"), ("0x4", "known")]
     assert "Union" in _written_plan(kept)
+
+
+def test_enriched_transactions_match_only_disputed_ones_to_blocks(spark):
+    listed = spark.createDataFrame([("0xc", None, None, None, None)], schemas.CONTRACTS)
+    rows = enriched.enrich_transactions(_txs(spark, ROWS), _blocks(spark, "known"), listed, spark.createDataFrame([], schemas.SCAM_LISTINGS))
+    assert sorted((r["hash"], r["to_contract"], r["to_scam"]) for r in rows.collect()) == [(f"0x{i}", True, False) for i in range(1, 5)]
+    assert "Union" in _written_plan(rows)
