@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chainscope import schemas
-from chainscope.plans import enriched, quality
+from chainscope.plans import calls, enriched, quality
 from tests.conftest import block_row, tx_row
 
 
@@ -35,3 +35,10 @@ def test_enriched_transactions_match_only_disputed_ones_to_blocks(spark):
     rows = enriched.enrich_transactions(_txs(spark, ROWS), _blocks(spark, "known"), listed, spark.createDataFrame([], schemas.SCAM_LISTINGS))
     assert sorted((r["hash"], r["to_contract"], r["to_scam"]) for r in rows.collect()) == [(f"0x{i}", True, False) for i in range(1, 5)]
     assert "Union" in _written_plan(rows)
+
+
+def test_sandwiched_transactions_match_only_disputed_ones_to_blocks(spark):
+    listed = spark.createDataFrame([("0xc", None, None, None, None)], schemas.CONTRACTS)
+    found = calls.sandwiched_transactions(_txs(spark, ROWS), _blocks(spark, "known"), listed)
+    assert [(r["hash"], r["runner"], r["front_hash"], r["back_hash"]) for r in found.collect()] == [("0x3", "0xa", "0x1", "0x4")]
+    assert "Union" in _written_plan(found)
