@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from chainscope import schemas
 from chainscope.functions.amounts import parse_wei
 from chainscope.functions.time import month_label, month_start
+from chainscope.operators.matching import mark_likely
 from chainscope.sinks.batches import read_batches, write_batch
 
 MONTHLY_TOTALS = T.StructType([
@@ -45,8 +46,15 @@ def upsert_transactions(root: str, batch_id: int, batch: DataFrame) -> bool:
 def read_upserted_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The row of the latest batch for each (hash, block_hash).
 
-    The latest batch is found on the keys alone; the wide rows, which carry call data, are shuffled once.
+    Most keys are in one batch only, and their rows are read as they are. Those in several are found by 64-bit
+    digests of the keys, and only their rows are shuffled to find the latest.
     """
-    rows = read_batches(spark, root, schemas.TRANSACTIONS)
-    latest = rows.groupBy("hash", "block_hash").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["hash", "block_hash", "batch_id"], "left_semi").select(*schemas.TRANSACTIONS.fieldNames())
+    rows = read_batches(spark, root, schemas.TRANSACTIONS).where(F.col("hash").isNotNull() & F.col("block_hash").isNotNull())
+    key = F.xxhash64("hash", "block_hash")
+    several = rows.select(key.alias("key"), "batch_id").groupBy("key") \
+        .agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).where("first < last").select("key")
+    marked = mark_likely(rows, key, several, "_several")
+    replaced = marked.where("_several")
+    latest = replaced.groupBy("hash", "block_hash").agg(F.max("batch_id").alias("batch_id"))
+    return marked.where("not _several").unionByName(replaced.join(latest, ["hash", "block_hash", "batch_id"], "left_semi").select(*marked.columns)) \
+        .select(*schemas.TRANSACTIONS.fieldNames())

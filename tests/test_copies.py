@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chainscope import schemas
-from chainscope.plans import calls, enriched, quality
+from chainscope.plans import calls, enriched, incremental, quality
 from tests.conftest import block_row, tx_row
 
 
@@ -42,3 +42,11 @@ def test_sandwiched_transactions_match_only_disputed_ones_to_blocks(spark):
     found = calls.sandwiched_transactions(_txs(spark, ROWS), _blocks(spark, "known"), listed)
     assert [(r["hash"], r["runner"], r["front_hash"], r["back_hash"]) for r in found.collect()] == [("0x3", "0xa", "0x1", "0x4")]
     assert "Union" in _written_plan(found)
+
+
+def test_only_rows_in_several_batches_are_shuffled_for_the_latest(spark, scratch):
+    incremental.upsert_transactions(scratch, 1, _txs(spark, [("0x1", "b", 1, "0xc", 1, 0, "0xa"), ("0x2", "b", 1, "0xc", 1, 0, "0xa")]))
+    incremental.upsert_transactions(scratch, 2, _txs(spark, [("0x1", "b", 1, "0xc", 9, 0, "0xa"), ("0x3", "b", 1, "0xc", 3, 0, "0xa")]))
+    table = incremental.read_upserted_transactions(spark, scratch)
+    assert sorted((r["hash"], r["gas_price"]) for r in table.collect()) == [("0x1", 9), ("0x2", 1), ("0x3", 3)]
+    assert "Union" in _written_plan(table)
