@@ -22,8 +22,9 @@ def _row_digest(columns: list[str]) -> Column:
 def store_export(txs: DataFrame, root: str, digits: int = 2) -> None:
     """Store an export under a new folder `root`: its rows without copies, and the digests of its ranges. A
     range is the hashes that begin with the same `digits` hex digits."""
-    rows = txs.dropDuplicates(KEYS).withColumn(RANGE, F.substring("hash", 1, 2 + digits))
-    rows.repartitionByRange(RANGE, "hash").write.partitionBy(RANGE).parquet(f"{root}/rows")
+    # Dealt out by range and hash, copies are in one task already, so the rows are shuffled once.
+    dealt = txs.withColumn(RANGE, F.substring("hash", 1, 2 + digits)).repartitionByRange(RANGE, "hash")
+    dealt.dropDuplicates([RANGE, *KEYS]).write.partitionBy(RANGE).option("compression", "zstd").parquet(f"{root}/rows")
     stored = _read_rows(txs.sparkSession, root)
     stored.groupBy(RANGE).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_digest(schemas.TRANSACTIONS.fieldNames()).cast("decimal(38,0)")).alias("digest")) \
         .write.parquet(f"{root}/digests")

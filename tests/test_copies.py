@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chainscope import schemas
-from chainscope.plans import calls, enriched, incremental, quality
+from chainscope.plans import calls, comparison, enriched, incremental, quality
 from tests.conftest import block_row, tx_row
 
 
@@ -50,3 +50,13 @@ def test_only_rows_in_several_batches_are_shuffled_for_the_latest(spark, scratch
     table = incremental.read_upserted_transactions(spark, scratch)
     assert sorted((r["hash"], r["gas_price"]) for r in table.collect()) == [("0x1", 9), ("0x2", 1), ("0x3", 3)]
     assert "Union" in _written_plan(table)
+
+
+def test_copies_of_an_export_are_stored_once_after_one_shuffle(spark, scratch, monkeypatch):
+    plans = []
+    partition_by = type(spark.range(0).write).partitionBy
+    monkeypatch.setattr(type(spark.range(0).write), "partitionBy", lambda writer, *columns: plans.append(
+        writer._df._jdf.queryExecution().executedPlan().toString()) or partition_by(writer, *columns))
+    comparison.store_export(_txs(spark, ROWS * 3).repartition(5), f"{scratch}/export")
+    assert spark.read.parquet(f"{scratch}/export/rows").count() == 5
+    assert plans[0].count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plans[0]
