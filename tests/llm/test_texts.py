@@ -123,7 +123,7 @@ def test_only_labelled_texts_are_shuffled_to_their_labels(spark):
     found = toxicity.with_labels(texts, labelled)
     assert sorted(map(tuple, found.collect())) == [(i, f"text {i}", i % 2) for i in range(0, 4000, 50)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join Inner") == 2 and "getbit" in plan
+    assert plan.count("Join LeftOuter") == plan.count("Join Inner") == 1 and "getbit" in plan
 
 
 def test_word_said_only_in_very_many_toxic_texts_has_a_score():
