@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import pickle
 import struct
 import unicodedata
 from collections.abc import Callable
@@ -24,7 +25,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from chainscope.llm.texts import kept, map_texts
+from chainscope.llm.texts import kept, limit_batches, map_texts
 
 #: Words, and words with punctuation, whose tokens a worker remembers at a time.
 REMEMBERED = 600_000
@@ -183,10 +184,10 @@ class Encoder:
         return b"".join(struct.pack("<I", added[p]) if i % 2 else self._plain(p) for i, p in enumerate(pieces))
 
 
-def latest_encoder(vocabulary: Vocabulary) -> Encoder:
+def latest_encoder(digest: str, pickled: bytes) -> Encoder:
     """This process's encoder for a vocabulary: a task goes on with the words that earlier tasks of
-    the same worker have merged."""
-    return kept(vocabulary.digest, lambda: Encoder(vocabulary))
+    the same worker have merged. Only the first one unpacks the vocabulary."""
+    return kept(digest, lambda: Encoder(pickle.loads(pickled)))
 
 
 class Decoder:
@@ -211,9 +212,12 @@ class Decoder:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """`docs` without `text` and with `token_ids` (binary: 32-bit little-endian integers) and
     `n_tokens`. A NULL text counts as empty and has no tokens; columns of `docs` named like an
-    output are replaced."""
+    output are replaced. Limits the session's Arrow batches, see `limit_batches`."""
+    limit_batches(docs.sparkSession)
+    digest, pickled = vocabulary.digest, pickle.dumps(vocabulary)
+
     def make() -> Callable:
-        encoder = latest_encoder(vocabulary)
+        encoder = latest_encoder(digest, pickled)
 
         def encoded(value: str | None) -> tuple[bytes, int]:
             ids = encoder.encode(value or "")
@@ -221,7 +225,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
         return encoded
 
     clashing = [c for c in ("token_ids", "n_tokens") if c in docs.columns]
-    return map_texts(docs.drop(*clashing), text, "token_ids binary, n_tokens bigint", make, keeps=vocabulary.digest)
+    return map_texts(docs.drop(*clashing), text, "token_ids binary, n_tokens bigint", make, keeps=digest)
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,21 @@ def forget_kept(but: str = "") -> None:
         del _kept[name]
 
 
+#: Rows of whole texts that Spark hands to a task at a time.
+BATCH_ROWS = 1_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session's Arrow batches hold `BATCH_ROWS` rows at most; a lower limit stays.
+
+    An executor and its Python worker both hold a batch, the worker also the one before it. With 10,000
+    whole texts in each, batches take more memory than all else that a worker needs.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 #: Characters of text after which a task hands on its results.
 PART = 4_000_000
 

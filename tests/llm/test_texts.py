@@ -6,10 +6,11 @@ import json
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from chainscope.llm import bpe, chat, html_text, language, packing, toxicity
+from chainscope.llm import bpe, chat, html_text, language, packing, texts, toxicity
 
 # Made-up texts: empty, without letters, very long, with control characters and other scripts.
 ODD_TEXTS = [None, "", "  \n", "123 !?", "word " * 20_000, "x" * 5_000, "I'm <|endoftext|> here", "ΑΣ ΣΑΣ É é İ ß",
@@ -40,6 +41,12 @@ def test_tokens_equal_the_library(odd, vocabulary, library):
         sorted((struct.pack(f"<{len(ids)}I", *ids), len(ids), library.decode(ids, skip_special_tokens=False)) for ids in want)
 
 
+def test_encoding_holds_few_texts_at_a_time(spark, odd, vocabulary):
+    bpe.encode_texts(odd, vocabulary)
+    batches = spark.range(0, 5_000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n bigint")
+    assert [r["n"] for r in batches.collect()] == [texts.BATCH_ROWS] * 5
+
+
 def test_long_words_merge_like_short_ones(vocabulary):
     encoder = bpe.Encoder(vocabulary)
     for word in ("thethatanding", "aaaaaaaaaaa", "überraschend", "a"):
