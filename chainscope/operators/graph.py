@@ -14,6 +14,7 @@ where one side is an aggregate computed in the join's own stage.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -22,6 +23,16 @@ from chainscope.operators.lineage import cut_lineage
 from chainscope.session import fresh_dir
 
 
+def _bucketed(df: DataFrame, key: str, label: str) -> tuple[DataFrame, str]:
+    """`df` stored once as a table bucketed by `key` in the shared folder, and the table's name. Joins and
+    aggregations on `key` do not shuffle it again."""
+    spark = df.sparkSession
+    name = f"chainscope_{label}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).sortBy(key) \
+        .option("path", fresh_dir(spark, label)).saveAsTable(name)
+    return spark.table(name), name
+
+
 def _by_source(edges: DataFrame) -> tuple[DataFrame, str]:
     """Distinct edges stored once as a table bucketed by `src` in the shared folder.
 
@@ -29,12 +40,8 @@ def _by_source(edges: DataFrame) -> tuple[DataFrame, str]:
     side is shuffled, never the edges themselves. Edges are dealt out by bucket before they are
     written, so each bucket is one file.
     """
-    spark = edges.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"chainscope_edges_{uuid.uuid4().hex[:12]}"
-    edges.select("src", "dst").repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src") \
-        .option("path", fresh_dir(spark, "edges")).saveAsTable(name)
-    return spark.table(name), name
+    buckets = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _bucketed(edges.select("src", "dst").repartition(buckets, "src"), "src", "edges")
 
 
 def _forget_table(spark, name: str) -> None:
@@ -66,6 +73,28 @@ def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, str]
     return ordinary, hub_edges, hubs, name
 
 
+def _numbered(nodes: DataFrame, edges: DataFrame, *ends: str) -> tuple[DataFrame, DataFrame]:
+    """(each `node` once with its `id`; `edges` with ids instead of nodes in the columns `ends`).
+
+    Rounds then move 8 bytes for a node and not its text. An id is a 64-bit hash, so edges get theirs without
+    a join. Should two nodes have the same one, all are hashed anew with another seed. `nodes` must hold
+    every node of the edges.
+    """
+    nodes = cut_lineage(nodes.select("node").distinct())
+    total = nodes.count()
+    for seed in itertools.count():
+        ids = nodes.select("node", F.xxhash64(F.lit(seed), "node").alias("id"))
+        if ids.select("id").distinct().count() == total:
+            return ids, edges.select(*[F.xxhash64(F.lit(seed), end).alias(end) for end in ends])
+
+
+def _sent_along(edges: DataFrame, hub_edges: DataFrame, hubs: DataFrame, sent: DataFrame) -> DataFrame:
+    """What each source sends (`sent`: `src` and other columns) at the `dst` of each of its edges, for edges
+    from `_split_hubs`."""
+    hub_sent = F.broadcast(sent.join(F.broadcast(hubs), "src", "left_semi"))
+    return edges.join(sent, "src").drop("src").unionByName(hub_edges.join(hub_sent, "src").drop("src"))
+
+
 def bounded_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     """Shortest hop count (1..max_hops) from any source to every reachable non-source node.
 
@@ -140,34 +169,32 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     raises rather than returning an unconverged result. Hub sources are handled apart from the
     bucketed edges (see `_split_hubs`).
     """
-    nodes = nodes.select("node").distinct()
+    ids, edges = _numbered(nodes, edges, "src", "dst")
     edges, hub_edges, hubs, table = _split_hubs(edges)
-    out_degree = edges.unionByName(hub_edges).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+    out_degree = edges.unionByName(hub_edges).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
+    n = float(ids.count())
     # One row per node: its out-degree (NULL when dangling) and its current rank.
-    ranks = cut_lineage(nodes.join(out_degree, "node", "left").select("node", "deg"))
-    n = float(ranks.count())
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    ranks, stored = _bucketed(ids.select("id").join(out_degree, "id", "left").select("id", "deg", F.lit(1.0 / n).alias("rank")), "id", "ranks")
     dangling = ranks.where(F.col("deg").isNull()).count() / n
     for _ in range(max_rounds):
-        sent = ranks.where(F.col("deg").isNotNull()) \
-            .select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
-        hub_sent = F.broadcast(sent.join(F.broadcast(hubs), "src", "left_semi"))
-        flows = edges.join(sent, "src").select("dst", "share") \
-            .unionByName(hub_edges.join(hub_sent, "src").select("dst", "share"))
-        received = flows.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
+        sent = ranks.where(F.col("deg").isNotNull()).select(F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
+        received = _sent_along(edges, hub_edges, hubs, sent).groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
         base = ((1.0 - damping) + damping * dangling) / n
-        new_ranks = cut_lineage(ranks.join(received, "node", "left").select(
-            "node", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old")))
+        new_ranks, new_stored = _bucketed(ranks.join(received, "id", "left").select(
+            "id", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old")), "id", "ranks")
         # One pass over the new ranks gives the stopping test and the next round's dangling mass.
         stats = new_ranks.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
-        ranks = new_ranks.drop("old")
+        _forget_table(ranks.sparkSession, stored)
+        ranks, stored = new_ranks.drop("old"), new_stored
         dangling = stats["dangling"]
         if stats["change"] is None or stats["change"] <= tolerance:
-            _forget_table(ranks.sparkSession, table)
-            return ranks.select("node", "rank")
+            result = cut_lineage(ids.join(ranks, "id").select("node", "rank"))
+            for name in (table, stored):
+                _forget_table(ranks.sparkSession, name)
+            return result
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
 
 

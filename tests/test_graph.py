@@ -122,6 +122,21 @@ def test_graph_jobs_with_hubs_split_out_are_unchanged(spark, monkeypatch):
     assert sorted(map(tuple, jobs.scam_fund_trace(spark, ODD).collect())) == trace
 
 
+def _stored_types(monkeypatch, spark):
+    """The column types of each table that is stored from now on."""
+    types, writer = [], type(spark.range(0).write)
+    save = writer.saveAsTable
+    monkeypatch.setattr(writer, "saveAsTable", lambda self, *args, **options: types.append({t for _, t in self._df.dtypes}) or save(self, *args, **options))
+    return types
+
+
+def test_rounds_of_pagerank_move_no_address_texts(spark, monkeypatch):
+    types = _stored_types(monkeypatch, spark)
+    ranks = network.address_pagerank(_txs(spark, [("a", "b", "1"), ("b", "a", "1")])).collect()
+    assert {r.address: round(r.rank, 9) for r in ranks} == {"a": 0.5, "b": 0.5}
+    assert types and not any("string" in found for found in types)
+
+
 def _reachable(edges, start):
     """Nodes that one or more edges lead to."""
     found, waiting = set(), [start]
