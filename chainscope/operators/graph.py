@@ -253,19 +253,25 @@ def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     to the largest k for which k neighbours have bounds of k or more, until no bound changes. A node
     gets its neighbours' bounds as counts by value, so a hub is a few rows, not one for each neighbour.
     """
+    ids, edges = _numbered(nodes, edges, "a", "b")
     pairs = edges.where(F.col("a") != F.col("b"))
-    arcs = cut_lineage(pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    bounds = cut_lineage(arcs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("neighbours"))
-                         .withColumn("core", F.col("neighbours")))
-    downwards = Window.partitionBy("b").orderBy(F.desc("core"))
+    arcs, hub_arcs, hubs, table = _split_hubs(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+                                              .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
+    bounds, stored = _bucketed(arcs.unionByName(hub_arcs).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
+                               .withColumn("core", F.col("neighbours")), "id", "bounds")
+    downwards = Window.partitionBy("dst").orderBy(F.desc("core"))
     changed = True
     while changed:
-        seen = arcs.join(bounds.select(F.col("node").alias("a"), "core"), "a").groupBy("b", "core").agg(F.count(F.lit(1)).alias("n"))
+        seen = _sent_along(arcs, hub_arcs, hubs, bounds.select(F.col("id").alias("src"), "core")) \
+            .groupBy("dst", "core").agg(F.count(F.lit(1)).alias("n"))
         lower = seen.withColumn("as_high", F.sum("n").over(downwards)) \
-            .groupBy(F.col("b").alias("node")).agg(F.max(F.least("core", "as_high")).alias("lower"))
-        bounds = cut_lineage(bounds.join(lower, "node").select(
-            "node", "neighbours", F.least("core", "lower").alias("core"), (F.col("lower") < F.col("core")).alias("changed")))
-        changed = not bounds.where("changed").isEmpty()
-        bounds = bounds.drop("changed")
-    return nodes.select("node").distinct().join(bounds, "node", "left") \
-        .select("node", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbours", "core")])
+            .groupBy(F.col("dst").alias("id")).agg(F.max(F.least("core", "as_high")).alias("lower"))
+        new_bounds, new_stored = _bucketed(bounds.join(lower, "id").select(
+            "id", "neighbours", F.least("core", "lower").alias("core"), (F.col("lower") < F.col("core")).alias("changed")), "id", "bounds")
+        changed = not new_bounds.where("changed").isEmpty()
+        _forget_table(bounds.sparkSession, stored)
+        bounds, stored = new_bounds.drop("changed"), new_stored
+    result = cut_lineage(ids.join(bounds, "id", "left").select("node", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbours", "core")]))
+    for name in (table, stored):
+        _forget_table(result.sparkSession, name)
+    return result

@@ -137,6 +137,13 @@ def test_rounds_of_pagerank_move_no_address_texts(spark, monkeypatch):
     assert types and not any("string" in found for found in types)
 
 
+def test_rounds_of_core_numbers_move_no_address_texts(spark, monkeypatch):
+    types = _stored_types(monkeypatch, spark)
+    cores = network.address_core_numbers(_txs(spark, [("a", "b", "1"), ("b", "a", "1")])).collect()
+    assert {tuple(r) for r in cores} == {("a", 1, 1), ("b", 1, 1)}
+    assert types and not any("string" in found for found in types)
+
+
 def _reachable(edges, start):
     """Nodes that one or more edges lead to."""
     found, waiting = set(), [start]
