@@ -30,6 +30,11 @@ def test_only_transactions_in_several_blocks_are_matched_to_blocks(spark):
     assert "Union" in _written_plan(kept)
 
 
+def test_transactions_without_copies_are_not_shuffled(spark):
+    kept = quality.canonical_transactions(_txs(spark, ROWS), _blocks(spark, "known"))
+    assert _written_plan(kept).startswith("Union")  # nothing after both parts are put together, such as a search for copies in all rows
+
+
 def test_enriched_transactions_match_only_disputed_ones_to_blocks(spark):
     listed = spark.createDataFrame([("0xc", None, None, None, None)], schemas.CONTRACTS)
     rows = enriched.enrich_transactions(_txs(spark, ROWS), _blocks(spark, "known"), listed, spark.createDataFrame([], schemas.SCAM_LISTINGS))
