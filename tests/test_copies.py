@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from chainscope import schemas
 from chainscope.plans import calls, comparison, enriched, incremental, quality
 from tests.conftest import block_row, tx_row
@@ -49,6 +51,12 @@ def test_sandwiched_transactions_match_only_disputed_ones_to_blocks(spark):
     assert "Union" in _written_plan(found)
 
 
+def test_calls_without_copies_are_not_shuffled_to_find_copies(spark):
+    listed = spark.createDataFrame([("0xc", None, None, None, None)], schemas.CONTRACTS)
+    found = _written_plan(calls.sandwiched_transactions(_txs(spark, ROWS), _blocks(spark, "known"), listed))
+    assert not re.search(r"Aggregate \[hash#\d+, block_hash#\d+\]", found.split("Union")[0])
+
+
 def test_only_rows_in_several_batches_are_shuffled_for_the_latest(spark, scratch):
     incremental.upsert_transactions(scratch, 1, _txs(spark, [("0x1", "b", 1, "0xc", 1, 0, "0xa"), ("0x2", "b", 1, "0xc", 1, 0, "0xa")]))
     incremental.upsert_transactions(scratch, 2, _txs(spark, [("0x1", "b", 1, "0xc", 9, 0, "0xa"), ("0x3", "b", 1, "0xc", 3, 0, "0xa")]))
