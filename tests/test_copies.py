@@ -57,6 +57,31 @@ def test_calls_without_copies_are_not_shuffled_to_find_copies(spark):
     assert not re.search(r"Aggregate \[hash#\d+, block_hash#\d+\]", found.split("Union")[0])
 
 
+def _shuffled_rows(plan, column):
+    """Rows that the shuffles of an executed plan wrote with a column of this name."""
+    named = plan.nodeName() == "Exchange" and re.search(rf"\b{column}#", plan.output().mkString(" "))
+    children = plan.children()
+    return (plan.metrics().apply("shuffleRecordsWritten").value() if named else 0) + sum(_shuffled_rows(children.apply(i), column) for i in range(children.size()))
+
+
+def test_only_calls_beside_a_repeated_sender_are_shuffled(spark):
+    enclosed = [row for row in ROWS if row[0] in ("0x1", "0x3", "0x4") and row[1] == "known"]
+    alone = [(f"0x{i}", f"b{i}", i, "0xc", 1, 0, "0xa") for i in range(10, 60)]
+    listed = spark.createDataFrame([("0xc", None, None, None, None)], schemas.CONTRACTS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = calls.sandwiched_transactions(_txs(spark, enclosed + alone), _blocks(spark, "known"), listed)
+        assert [r["hash"] for r in found.collect()] == ["0x3"]
+        # Three calls of one block, once to meet the contracts and once to meet each other.
+        assert _shuffled_rows(found._jdf.queryExecution().executedPlan(), "from_address") == 6
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_only_rows_in_several_batches_are_shuffled_for_the_latest(spark, scratch):
     incremental.upsert_transactions(scratch, 1, _txs(spark, [("0x1", "b", 1, "0xc", 1, 0, "0xa"), ("0x2", "b", 1, "0xc", 1, 0, "0xa")]))
     incremental.upsert_transactions(scratch, 2, _txs(spark, [("0x1", "b", 1, "0xc", 9, 0, "0xa"), ("0x3", "b", 1, "0xc", 3, 0, "0xa")]))
